@@ -94,7 +94,9 @@ def histogram(df: DataFrame, col: str, bins: int, name: str = "rows") -> DataFra
     k0 = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
     binned = attach_one_row(data, span).withColumn("_k", k0.cast("int"))
     # Correct float rounding against the edges themselves.
-    binned = binned.withColumn("_k", F.when(F.col("_v") < edge(F.col("_k")), F.col("_k") - 1)
+    flat = F.col("_hi") == F.col("_lo")
+    binned = binned.withColumn("_k", F.when(flat, F.col("_k"))
+                               .when(F.col("_v") < edge(F.col("_k")), F.col("_k") - 1)
                                .when((F.col("_v") >= edge(F.col("_k") + 1)) & (F.col("_k") < bins - 1), F.col("_k") + 1)
                                .otherwise(F.col("_k")))
     counts = binned.groupBy("_k").agg(F.count(F.lit(1)).alias(name))

@@ -286,3 +286,94 @@ EXPERIMENT_PLAN_AVG_USERS_SQL = """
 SELECT avg(u) AS avg_daily_users FROM (
   SELECT session_date, count(DISTINCT user_id) AS u FROM app_sessions WHERE test_group IS NULL GROUP BY session_date)
 """
+
+
+# ------------------------------------------------------------- load and report
+
+def session_rules() -> dict:
+    """Validation rules of a raw session row: name -> condition a valid row meets."""
+    return {
+        "ids_and_times_present": (F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
+                                  & F.col("session_date").isNotNull() & F.col("session_start_ts").isNotNull()),
+        "page_counter_at_least_one": F.col("page_counter") >= 1,
+        "registration_flag_is_0_or_1": F.col("registration_flag").isin(0, 1),
+        "test_group_is_null_a_or_b": F.col("test_group").isNull() | F.col("test_group").isin("A", "B"),
+        "install_not_after_session": (F.col("install_date").isNull()
+                                      | (F.col("install_date") <= F.col("session_date"))),
+        "start_on_session_date": F.to_date(F.col("session_start_ts")) == F.col("session_date"),
+    }
+
+
+def validate_sessions(sessions: DataFrame) -> DataFrame:
+    """Add ``failed_rules``: the names of the rules a row breaks (empty when valid)."""
+    failed = [F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in session_rules().items()]
+    return sessions.withColumn("failed_rules", F.array_compact(F.array(*failed)))
+
+
+def valid_sessions(sessions: DataFrame) -> DataFrame:
+    """Valid rows, whole-row repeats collapsed, with the 0/1 good-session flag."""
+    checked = validate_sessions(sessions)
+    valid = checked.where(F.size("failed_rules") == 0).select(*SESSION_COLUMNS).distinct()
+    return valid.withColumn("good_session", threshold_flag("page_counter", GOOD_PAGES).cast("int"))
+
+
+def app_sessions_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validated distinct sessions with the good-session flag."""
+    return valid_sessions(_sessions(spark, base_dir))
+
+
+def run_app_sessions_load(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Job: read sessions with the declared schema, write rows that break a rule to
+    ``out_dir/quarantine`` (with the broken rules) and valid distinct sessions to
+    ``out_dir/sessions`` partitioned by session_date; a rerun replaces both."""
+    from quarry.plans._jobs import write_table
+
+    sessions = _sessions(spark, base_dir)
+    quarantine = validate_sessions(sessions).where(F.size("failed_rules") > 0).withColumn(
+        "failed_rules", F.array_join("failed_rules", ","))
+    write_table(quarantine, f"{out_dir}/quarantine")
+    write_table(valid_sessions(sessions), f"{out_dir}/sessions", partition_by=["session_date"])
+    return spark.read.parquet(f"{out_dir}/sessions")
+
+
+def _section(df: DataFrame, section: str, item, value) -> DataFrame:
+    item_col = F.lit(item) if isinstance(item, str) and not item.startswith("col:") else F.col(item[4:])
+    return df.select(F.lit(section).alias("section"), item_col.cast("string").alias("item"),
+                     F.col(value).cast("double").alias("value"))
+
+
+def ab_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole A/B test as one long table: (section, item, value)."""
+    sessions = _sessions(spark, base_dir)
+    hist, test, first = history(sessions), test_rows(sessions), first_test_day(sessions)
+    plan_row = plan(hist)
+    balance = arm_balance(first)
+    traffic = daily_sessions_test(test)
+    z = proportion_z_test(test, "test_group", is_good(), "A", "B")
+    lift = good_rate_lift(test)
+    parts = [
+        _section(daily_users(hist), "history_daily_users", "col:session_date", "users"),
+        _section(daily_good_rate(hist), "history_good_rate", "col:session_date", "good_rate"),
+        _section(plan_row, "plan", "sample_per_arm", "sample_per_arm"),
+        _section(plan_row, "plan", "avg_daily_users", "avg_daily_users"),
+        _section(plan_row, "plan", "days_two_arms", "days_two_arms"),
+        _section(balance, "first_day_balance", "diff_pct", "diff_pct"),
+        _section(overlap_users(test).agg(F.count(F.lit(1)).alias("n")), "overlap", "users_in_both_arms", "n"),
+        _section(traffic, "daily_sessions_test", "levene_p", "levene_p"),
+        _section(traffic, "daily_sessions_test", "t_p", "t_p"),
+        _section(z, "good_session_z_test", "z", "z"),
+        _section(z, "good_session_z_test", "p_value", "p_value"),
+        _section(lift, "good_session_lift", "lift", "lift"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+APP_SESSIONS_LOAD_SQL = """
+SELECT DISTINCT *, CASE WHEN page_counter >= 4 THEN 1 ELSE 0 END AS good_session FROM app_sessions
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND session_date IS NOT NULL AND session_start_ts IS NOT NULL
+  AND page_counter >= 1 AND registration_flag IN (0, 1) AND (test_group IS NULL OR test_group IN ('A', 'B'))
+  AND (install_date IS NULL OR install_date <= session_date) AND CAST(session_start_ts AS DATE) = session_date
+"""

@@ -462,3 +462,53 @@ DAILY_BUYERS_EXACT_SQL = """
 SELECT created_dt_msk, count(*) AS orders, count(DISTINCT user_id) AS buyers
 FROM ticket_orders GROUP BY created_dt_msk
 """
+
+
+# ------------------------------------------------------------- jobs and report
+
+def run_ticket_orders_clean(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Job: read the three tables with declared schemas, write the clean table to
+    ``out_dir/clean`` partitioned by created_dt_msk and the rows kept after each
+    trimming and deduplication stage to ``out_dir/stages``; return the stage counts.
+    Both outputs are replaced as a whole, so a rerun after a stop leaves no duplicates."""
+    from quarry.operators.quality import row_attrition
+    from quarry.plans._jobs import write_table
+
+    orders, shows, rates = _tables(spark, base_dir)
+    write_table(clean_orders(orders, shows, rates), f"{out_dir}/clean", partition_by=["created_dt_msk"])
+    write_table(row_attrition(clean_order_stages(orders)), f"{out_dir}/stages")
+    return spark.read.parquet(f"{out_dir}/stages")
+
+
+def ticket_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole ticket-sales analysis as one long table: (section, item, value).
+
+    The clean table feeds every section, so it is materialised once for the report.
+    """
+    clean = ticket_orders_clean(spark, base_dir).persist()
+    fall = autumn(clean)
+
+    def section(df: DataFrame, name: str, item, value: str) -> DataFrame:
+        return df.select(F.lit(name).alias("section"), F.col(item).cast("string").alias("item"),
+                         F.col(value).cast("double").alias("value"))
+
+    by_type = daily_kpis(fall.withColumn("day_type", day_type("created_dt_msk")), "day_type")
+    parts = [
+        section(season_shares(clean).where(F.col("segment") == "event_type_main")
+                .withColumn("item", F.concat_ws(":", "season", "value")), "season_type_share", "item", "share"),
+        section(price_season_change(clean), "ticket_price_change_pct", "event_type_main", "change_pct"),
+        section(daily_kpis(fall, "created_dt_msk"), "autumn_daily_orders", "created_dt_msk", "orders"),
+        section(by_type, "autumn_orders_per_user", "day_type", "orders_per_user"),
+        section(region_shares(fall).where(F.col("rank_by_orders") <= 5), "top_region_order_share", "region_name",
+                "order_share"),
+        section(partner_shares(fall).where(F.col("rank_by_revenue") <= 5), "top_partner_revenue_share",
+                "service_name", "revenue_share"),
+        section(device_orders_test(fall).withColumn("item", F.lit("orders_per_device")), "device_rank_test_p",
+                "item", "p_value"),
+        section(device_gap_test(fall).withColumn("item", F.lit("days_between_orders")), "device_rank_test_p",
+                "item", "p_value"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -309,3 +309,16 @@ SELECT district, count(*) AS n, avg(middle_avg_bill) AS mean,
        quantile_cont(middle_avg_bill, 0.25) AS q25, quantile_cont(middle_avg_bill, 0.5) AS median,
        quantile_cont(middle_avg_bill, 0.75) AS q75, max(middle_avg_bill) AS max
 FROM clean WHERE middle_avg_bill IS NOT NULL AND district IS NOT NULL GROUP BY district""")
+
+VENUE_SEAT_HISTOGRAM_SQL = _on_clean("""
+, s AS (SELECT CAST(seats AS DOUBLE) AS v FROM clean WHERE seats IS NOT NULL),
+r AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 70 AS w FROM s),
+k0 AS (SELECT v, lo, hi, w, CASE WHEN hi = lo THEN 0 ELSE least(greatest(floor((v - lo) / w), 0), 69) END AS k
+       FROM s, r),
+k1 AS (SELECT CASE WHEN hi = lo THEN k WHEN v < lo + k * w THEN k - 1 WHEN v >= lo + (k + 1) * w AND k < 69 THEN k + 1 ELSE k END AS k
+       FROM k0),
+c AS (SELECT k, count(*) AS venues FROM k1 GROUP BY k),
+g AS (SELECT CAST(range AS INTEGER) AS k FROM range(70))
+SELECT CAST(g.k + 1 AS INTEGER) AS bin, r.lo + g.k * r.w AS bin_lo, r.lo + (g.k + 1) * r.w AS bin_hi,
+       coalesce(c.venues, 0) AS venues
+FROM g CROSS JOIN r LEFT JOIN c ON c.k = g.k""")
