@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators._util import as_list, attach_by_key, attach_one_row, safe_div
+from quarry.session import materialize
 
 DEFAULT_BUCKETS = 128
 
@@ -51,7 +52,7 @@ def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column |
         for name in counts:
             always = always & (F.col(name) >= 0)
         splits = distinct_values.groupBy(*by).agg(
-            F.percentile_approx(F.when(always, F.col(value)), probs, 10000).alias("_splits"))
+            F.percentile_approx(F.when(always, F.col(value)), probs, max(100, 8 * buckets)).alias("_splits"))
         bucketed = attach_by_key(distinct_values, splits, by).withColumn(
             "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col(value)))).drop("_splits")
 
@@ -78,14 +79,43 @@ def _prob_label(p: float) -> str:
     return ("p" + repr(float(p))).replace(".", "_").replace("-", "m")
 
 
+# Largest number of distinct values per group for which Spark's in-memory exact
+# percentile (a value -> count map per group and task) is used.
+IN_MEMORY_MAX_DISTINCT = 1_000_000
+
+
+def max_distinct_per_group(df: DataFrame, value: str, by=None) -> int:
+    """An upper estimate (HyperLogLog, 2% error, bounded memory) of the largest number
+    of distinct non-null values in any group. One small job."""
+    by = as_list(by)
+    data = df.where(F.col(value).isNotNull())
+    per_group = data.groupBy(*by).agg(F.approx_count_distinct(value, 0.02).alias("_d"))
+    top = per_group.agg(F.max("_d")).collect()[0][0]
+    return int(top or 0)
+
+
+def choose_method(df: DataFrame, value: str, by=None, method: str = "auto") -> str:
+    if method != "auto":
+        return method
+    bound = max_distinct_per_group(df, value, by)
+    return "in_memory" if bound * 1.05 <= IN_MEMORY_MAX_DISTINCT else "distributed"
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, method: str = "auto") -> DataFrame:
     """Exact quantiles per group: one row per group and p, columns ``(*by, p, value)``.
 
     The p quantile of n sorted values x_0..x_{n-1} is x_k + (x_{k+1} - x_k)·f at position
     p·(n-1) = k + f. Groups without a non-null value produce no row.
+
+    ``method``: 'distributed' ranks through :func:`ranked_values` and never holds a group
+    in one task; 'in_memory' uses Spark's exact ``percentile``, which keeps a map of a
+    group's distinct values; 'auto' takes 'in_memory' only when a HyperLogLog estimate
+    proves every group has at most ``IN_MEMORY_MAX_DISTINCT`` distinct values.
     """
     by = as_list(by)
+    if choose_method(df, value, by, method) == "in_memory":
+        return _in_memory_quantiles(df, value, probs, by)
     ranked = ranked_values(df, value, by, buckets=buckets)
     targets = F.array(*[F.lit(float(p)) for p in probs])
 
@@ -112,11 +142,21 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
     return picked.select(*by, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("value"))
 
 
+def _in_memory_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: list[str]) -> DataFrame:
+    data = df.where(F.col(value).isNotNull())
+    for k in by:
+        data = data.where(F.col(k).isNotNull())
+    targets = [float(p) for p in probs]
+    arr = data.groupBy(*by).agg(F.percentile(F.col(value).cast("double"), targets).alias("_q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in targets]).alias("p"), F.col("_q").alias("value"))
+    return arr.select(*by, F.inline(pairs)).select(*by, "p", F.col("value").cast("double").alias("value"))
+
+
 def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by=None,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int = DEFAULT_BUCKETS, method: str = "auto") -> DataFrame:
     """Exact quantiles per group as named columns, e.g. ``{'q1': .25, 'q3': .75}``."""
     by = as_list(by)
-    long = exact_quantiles(df, value, list(probs.values()), by, buckets)
+    long = exact_quantiles(df, value, list(probs.values()), by, buckets, method)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name)
             for name, p in probs.items()]
     return long.groupBy(*by).agg(*aggs)
@@ -178,11 +218,14 @@ def trim_by_quantile(df: DataFrame, value: str, q: float, by=None, floor=None,
     """Keep rows with ``floor <= value < quantile_q(value)`` of their group.
 
     The bound is strict and computed over all non-null values of the group before the
-    floor applies. Rows with a null value (or group key) are dropped.
+    floor applies. Rows with a null value (or group key) are dropped. The bounds are
+    computed eagerly (one job) and broadcast: there is one row per group.
     """
     by = as_list(by)
-    bound = quantile_columns(df, value, {"_bound": q}, by, buckets)
-    kept = attach_by_key(df, bound, by)
+    # The bounds (one row per group) are written once to the shared folder, so the trimmed table's plan reads a small table instead of repeating the
+    # quantile computation wherever the result is used.
+    bound = materialize(quantile_columns(df, value, {"_bound": q}, by, buckets), "quantile-bounds")
+    kept = attach_by_key(df, F.broadcast(bound), by)
     cond = F.col(value) < F.col("_bound")
     if floor is not None:
         cond = cond & (F.col(value) >= F.lit(floor))

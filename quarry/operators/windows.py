@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 
 def time_bucket(ts: str, seconds: int = 3600) -> Column:
-    """An order-preserving bucket of a timestamp: whole ``seconds`` since the epoch."""
-    return F.floor(F.unix_micros(F.to_timestamp(F.col(ts))) / F.lit(seconds * 1_000_000))
+    """An order-preserving bucket of a wall-clock timestamp: whole ``seconds`` since
+    1970-01-01 00:00 on the same clock, independent of the session time zone."""
+    c = F.col(ts)
+    wall_seconds = (F.unix_date(F.to_date(c)).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+                    + F.second(c))
+    return F.floor(wall_seconds / F.lit(seconds))
 
 
 def previous_value(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,

@@ -59,3 +59,13 @@ def _is_context_subdir(path: str) -> bool:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared directory for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` once as a Parquet table in a new folder under the shared directory
+    and return the table read back: one job, and the lineage is cut there. Meant for
+    small intermediate results reused by a larger plan."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

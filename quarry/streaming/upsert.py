@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from quarry.operators.clean import dedup_keep_first
 from quarry.session import shared_dir
 from quarry.sources.schemas import SCHEMAS
 from quarry.streaming.common import overwrite_partitions, read_deliveries, read_if_exists, run_to_completion, touched_values
@@ -23,8 +22,10 @@ ORDER_COLUMNS = SCHEMAS["ticket_orders"].fieldNames()
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    ranked = df.withColumn("_neg_version", -F.unix_micros(F.to_timestamp(F.col(version))))
-    return dedup_keep_first(ranked, [key], ["_neg_version"]).drop("_neg_version")
+    """The row with the largest ``version`` per key; rows equal in key and version are
+    identical, so any of them will do. An aggregate, so hot keys combine map-side."""
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(key).agg(F.max_by(row, F.col(version)).alias("_row")).select("_row.*")
 
 
 def run_order_upsert(spark: SparkSession, source: str, out_dir: str, buckets: int = 64,
