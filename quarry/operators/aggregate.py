@@ -114,3 +114,72 @@ def group_vs_overall(df: DataFrame, group: Sequence[str], value: str, name: str
     per = df.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), F.avg(value).alias(name))
     tot = df.agg(F.avg(value).alias(overall))
     return attach_one_row(per, tot).withColumn("diff", F.col(name) - F.col(overall))
+
+
+def group_summary(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
+    """Several named aggregates per group in one pass (count, distinct, sum, mean, ...)."""
+    return df.groupBy(*as_list(keys)).agg(*[a.alias(n) for n, a in aggs.items()])
+
+
+def group_having(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column], predicate: Column) -> DataFrame:
+    """``group_summary`` followed by a filter on the aggregates."""
+    return group_summary(df, keys, aggs).where(predicate)
+
+
+def global_summary(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
+    """Whole-table aggregates as one row."""
+    return df.agg(*[a.alias(n) for n, a in aggs.items()])
+
+
+def conditional_distinct_rate(df: DataFrame, keys: Sequence[str], id_col: str, predicate: Column,
+                              name: str = "rate") -> DataFrame:
+    """Distinct ids meeting ``predicate`` over all distinct ids, per group; null when no
+    id meets it (a day with no registered user has no rate)."""
+    per = df.groupBy(*as_list(keys)).agg(F.count_distinct(id_col).alias("ids"),
+                                         F.count_distinct(F.when(predicate, F.col(id_col))).alias("matching"))
+    return per.withColumn(name, F.when(F.col("matching") > 0, safe_div(F.col("matching"), F.col("ids"))))
+
+
+def aggregate_of_aggregates(df: DataFrame, inner_keys: Sequence[str], inner: dict[str, Column],
+                            outer_keys: Sequence[str], outer: dict[str, Column]) -> DataFrame:
+    """Aggregate per inner group, then aggregate those results per outer group (e.g. the
+    mean of daily users, or the unweighted mean of per-company rates by size band)."""
+    first = group_summary(df, inner_keys, inner)
+    return group_summary(first, outer_keys, outer)
+
+
+def period_change(df: DataFrame, keys: Sequence[str], period: str, base, target, value: str,
+                  name: str = "change_pct") -> DataFrame:
+    """Per group: mean of ``value`` in the base and target periods and the percent change
+    (target - base) / base × 100; null when a mean is missing or the base is 0."""
+    x = df.where(F.col(period).isin(base, target))
+    means = x.groupBy(*as_list(keys)).agg(
+        F.avg(F.when(F.col(period) == F.lit(base), F.col(value))).alias("base_mean"),
+        F.avg(F.when(F.col(period) == F.lit(target), F.col(value))).alias("target_mean"))
+    return means.withColumn(name, F.try_divide(F.col("target_mean") - F.col("base_mean"), F.col("base_mean")) * 100)
+
+
+def activity_kpis(df: DataFrame, period, user: str, order: str | None, value: str) -> DataFrame:
+    """Orders (distinct ``order`` ids, or rows when None), distinct users, orders per user
+    and mean ``value`` per period."""
+    orders = F.count(F.lit(1)) if order is None else F.count_distinct(order)
+    per = df.groupBy(period).agg(orders.alias("orders"), F.count_distinct(user).alias("users"),
+                                 F.avg(value).alias("mean_value"))
+    return per.withColumn("orders_per_user", safe_div(F.col("orders"), F.col("users")))
+
+
+def sort_rows(df: DataFrame, keys: Sequence) -> DataFrame:
+    """Sort by ``keys`` (names, or ``(name, 'desc')``) with missing values last."""
+    order = []
+    for k in keys:
+        name, direction = (k, "asc") if isinstance(k, str) else k
+        order.append(F.col(name).desc_nulls_last() if direction == "desc" else F.col(name).asc_nulls_last())
+    return df.orderBy(*order)
+
+
+def head_tail(df: DataFrame, n: int, order_by: Sequence, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows under an explicit order; a distributed top-n."""
+    keys = [(k, "asc") if isinstance(k, str) else k for k in order_by]
+    if last:
+        keys = [(k, "asc" if d == "desc" else "desc") for k, d in keys]
+    return sort_rows(df, keys).limit(n)

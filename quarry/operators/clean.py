@@ -88,3 +88,27 @@ def split_entity(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     values are all null, and collapse equal projections (null equals null)."""
     part = df.select(*cols)
     return part.where(~all_null(cols)).distinct()
+
+
+def fill_missing(df: DataFrame, values: dict) -> DataFrame:
+    """Fill nulls with sentinels per column (e.g. -1 or '')."""
+    return df.na.fill(values)
+
+
+def sentinel_to_null(df: DataFrame, sentinels: dict) -> DataFrame:
+    """The inverse of :func:`fill_missing`: turn sentinel values back into null."""
+    return df.withColumns({c: F.nullif(F.col(c), F.lit(v)) for c, v in sentinels.items()})
+
+
+def dedup_normalized(df: DataFrame, text_keys: Sequence[str], order_by: Sequence) -> DataFrame:
+    """Keep the first row per lower-cased text key (Unicode lower case); other text is
+    compared as stored."""
+    keyed = df.withColumns({f"_norm_{k}": F.lower(F.col(k)) for k in text_keys})
+    kept = dedup_keep_first(keyed, [f"_norm_{k}" for k in text_keys], order_by)
+    return kept.drop(*[f"_norm_{k}" for k in text_keys])
+
+
+def filter_first_period(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` equals its minimum (the first day of a test, for example)."""
+    first = df.agg(F.min(col).alias("_first"))
+    return df.crossJoin(F.broadcast(first)).where(F.col(col) == F.col("_first")).drop("_first")

@@ -18,7 +18,7 @@ from quarry.operators.quantiles import DEFAULT_BUCKETS, group_median, ranked_val
 
 
 def mann_whitney_u(df: DataFrame, sample: str, value: str, first, second, by=None,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | str = DEFAULT_BUCKETS) -> DataFrame:
     """One-sided Mann-Whitney U test that sample ``first`` tends to be greater.
 
     Mid-ranks over the pooled values, U = R1 - n1(n1+1)/2, tie-corrected variance

@@ -72,3 +72,44 @@ def key_overlap(left: DataFrame, left_key: str, right: DataFrame, right_key: str
         (F.col("right_keys") - F.col("both")).alias("right_only"),
         safe_div(F.col("both"), F.col("left_keys")).alias("left_share"),
         safe_div(F.col("both"), F.col("right_keys")).alias("right_share"))
+
+
+def join_left_suffixed(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
+                       suffixes: tuple[str, str] = ("_x", "_y"), how: str = "left") -> DataFrame:
+    """Join on differently named keys; columns present on both sides get suffixes."""
+    clash = (set(left.columns) & set(right.columns))
+    lren = {c: c + suffixes[0] for c in clash}
+    rren = {c: c + suffixes[1] for c in clash}
+    lk, rk = lren.get(left_on, left_on), rren.get(right_on, right_on)
+    l2, r2 = left.withColumnsRenamed(lren), right.withColumnsRenamed(rren)
+    return l2.join(r2, l2[lk] == r2[rk], how)
+
+
+def intersect_keys(left: DataFrame, left_key: str, right: DataFrame, right_key: str, name: str = "key") -> DataFrame:
+    """Distinct non-null keys present on both sides."""
+    a = left.select(F.col(left_key).alias(name)).where(F.col(name).isNotNull())
+    b = right.select(F.col(right_key).alias(name)).where(F.col(name).isNotNull())
+    return a.intersect(b)
+
+
+def key_overlap_many(tables: dict[str, tuple[DataFrame, str]], main: str | None = None) -> DataFrame:
+    """Judge a join key across several tables in one shuffle on the key.
+
+    Output: one row per combination of tables that share keys (``tables`` = the sorted
+    names joined by '+'), with ``keys`` = distinct non-null keys present in exactly those
+    tables and, when ``main`` is given, ``share_of_main`` = keys / distinct keys of main.
+    """
+    names = list(tables)
+    parts = [df.select(F.col(key).alias("_k"), *[F.lit(int(n == name)).alias(f"_in_{n}") for n in names])
+             for name, (df, key) in tables.items()]
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    member = tagged.where(F.col("_k").isNotNull()).groupBy("_k").agg(*[F.max(f"_in_{n}").alias(n) for n in names])
+    combo = F.concat_ws("+", *[F.when(F.col(n) == 1, F.lit(n)) for n in names])
+    counts = member.groupBy(combo.alias("tables"), *names).agg(F.count(F.lit(1)).alias("keys"))
+    if main is None:
+        return counts.select("tables", "keys")
+    total = member.agg(F.count_if(F.col(main) == 1).alias("_main"))
+    return counts.crossJoin(total).select("tables", "keys", F.try_divide(F.col("keys").cast("double"),
+                                                                         F.col("_main")).alias("share_of_main"))

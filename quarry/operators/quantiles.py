@@ -24,7 +24,7 @@ DEFAULT_BUCKETS = 128
 
 
 def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column | None] | None = None,
-                  below: Sequence[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  below: Sequence[str] | None = None, buckets: int | str = DEFAULT_BUCKETS) -> DataFrame:
     """One row per group and distinct non-null ``value``.
 
     ``counts`` maps an output name to a row condition (None = every row). For each name
@@ -35,6 +35,11 @@ def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column |
     by = as_list(by)
     counts = counts or {"n": None}
     below = list(below) if below is not None else list(counts)
+    if buckets == "auto":
+        # With few distinct values per group a single bucket (a window over at most
+        # IN_MEMORY_MAX_DISTINCT rows per group) needs no split points.
+        small = max_distinct_per_group(df, value, by) * 1.05 <= IN_MEMORY_MAX_DISTINCT
+        buckets = 1 if small else DEFAULT_BUCKETS
     data = df.where(F.col(value).isNotNull())
     for k in by:
         data = data.where(F.col(k).isNotNull())

@@ -30,8 +30,15 @@ def _is_missing_path(error: AnalysisException) -> bool:
     return condition() == "PATH_NOT_FOUND"
 
 
-def load_named_tables(spark: SparkSession, base_dir: str, names: list[str]):
-    """Load each named table, tolerating only tables that do not exist.
+def read_csv_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read ``<base_dir>/<name>.csv`` (a file or folder of header CSV files) with the
+    table's declared schema."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("escape", '"')
+            .csv(f"{base_dir.rstrip('/')}/{name}.csv"))
+
+
+def load_named_tables(spark: SparkSession, base_dir: str, names: list[str], fmt: str = "parquet"):
+    """Load each named table (Parquet or header CSV), tolerating only tables that do not exist.
 
     Returns ``(tables, missing, report)``: the loaded DataFrames by name, the names
     that were not found, and a lazy report with one row per requested name
@@ -42,7 +49,7 @@ def load_named_tables(spark: SparkSession, base_dir: str, names: list[str]):
     parts = []
     for position, name in enumerate(names, start=1):
         try:
-            df = read_table(spark, base_dir, name)
+            df = read_csv_table(spark, base_dir, name) if fmt == "csv" else read_table(spark, base_dir, name)
         except AnalysisException as error:
             if not _is_missing_path(error):
                 raise
