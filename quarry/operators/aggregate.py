@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators._util import as_list, attach_one_row, safe_div
+from quarry.operators._util import as_list, attach_by_key, attach_one_row, safe_div
 
 
 def value_counts(df: DataFrame, col: str, name: str = "rows", share: str = "share") -> DataFrame:
@@ -77,14 +77,18 @@ def pivot_counts(df: DataFrame, index: Sequence[str], column: str, values: dict[
                                  for n, v in values.items()])
 
 
-def histogram(df: DataFrame, col: str, bins: int, name: str = "rows") -> DataFrame:
-    """Equal-width histogram over [min, max] of ``col``; the last bin includes the max.
+def histogram(df: DataFrame, col: str, bins: int, name: str = "rows", by=None) -> DataFrame:
+    """Equal-width histogram over [min, max] of ``col`` (per group with ``by``); the
+    last bin includes the max.
 
     Every bin 1..bins is returned, empty ones with 0. Bin edges are lo + k·width and a
     value on an edge belongs to the upper bin. When max = min every value is in bin 1.
     """
-    data = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_v"))
-    span = data.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    by = as_list(by)
+    data = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_v"))
+    for k in by:
+        data = data.where(F.col(k).isNotNull())
+    span = data.groupBy(*by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
 
     def edge(k: Column) -> Column:
@@ -92,17 +96,18 @@ def histogram(df: DataFrame, col: str, bins: int, name: str = "rows") -> DataFra
 
     raw = F.floor(F.try_divide(F.col("_v") - F.col("_lo"), width))
     k0 = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
-    binned = attach_one_row(data, span).withColumn("_k", k0.cast("int"))
+    # The span table has one row per group.
+    binned = attach_by_key(data, F.broadcast(span), by).withColumn("_k", k0.cast("int"))
     # Correct float rounding against the edges themselves.
     flat = F.col("_hi") == F.col("_lo")
     binned = binned.withColumn("_k", F.when(flat, F.col("_k"))
                                .when(F.col("_v") < edge(F.col("_k")), F.col("_k") - 1)
                                .when((F.col("_v") >= edge(F.col("_k") + 1)) & (F.col("_k") < bins - 1), F.col("_k") + 1)
                                .otherwise(F.col("_k")))
-    counts = binned.groupBy("_k").agg(F.count(F.lit(1)).alias(name))
-    grid = attach_one_row(df.sparkSession.range(bins).select(F.col("id").cast("int").alias("_k")), span)
-    return (grid.join(counts, on="_k", how="left")
-            .select((F.col("_k") + 1).cast("int").alias("bin"), edge(F.col("_k")).alias("bin_lo"),
+    counts = binned.groupBy(*by, "_k").agg(F.count(F.lit(1)).alias(name))
+    grid = span.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("_k"))
+    return (grid.join(counts, on=[*by, "_k"], how="left")
+            .select(*by, (F.col("_k") + 1).cast("int").alias("bin"), edge(F.col("_k")).alias("bin_lo"),
                     edge(F.col("_k") + 1).alias("bin_hi"),
                     F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))
 

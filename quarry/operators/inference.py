@@ -120,13 +120,16 @@ def proportion_z_test(df: DataFrame, sample: str, success: Column, a="A", b="B")
     return out.withColumn("p_value", 2 * normal_sf(F.abs(F.col("z"))))
 
 
-def kde_density(df: DataFrame, value: str, by=None, points: int = 200, clip=(None, None)) -> DataFrame:
+def kde_density(df: DataFrame, value: str, by=None, points: int = 200, clip=(None, None),
+                prebin: float | None = None) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth h = s·n^(-1/5), per group.
 
     The grid has ``points`` equally spaced points from max(min - 3h, clip_lo) to
     min(max + 3h, clip_hi); the clip bounds only the grid, all values count, nothing
     is renormalised. Values are first reduced to (group, value, count), so the cost is
-    distinct values x grid points. Groups with n < 2 or s = 0 give no rows.
+    distinct values x grid points. With ``prebin`` = f, values are first rounded to
+    multiples of f·h, which bounds the cost by range / (f·h) per group at an error of
+    order f in the density; the default is exact. Groups with n < 2 or s = 0 give no rows.
     """
     by = as_list(by)
     data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
@@ -145,6 +148,10 @@ def kde_density(df: DataFrame, value: str, by=None, points: int = 200, clip=(Non
                         "_glo", "_ghi")
     grid = grid.select(*by, "_n", "_h", F.col("point").cast("int"),
                        (F.col("_glo") + (F.col("_ghi") - F.col("_glo")) * F.col("point") / (points - 1)).alias("hours"))
+    if prebin is not None:
+        step = stats.select(*by, (F.col("_h") * float(prebin)).alias("_step"))
+        data = attach_by_key(data, step, by).withColumn(
+            "_x", F.round(F.col("_x") / F.col("_step")) * F.col("_step")).drop("_step")
     counted = data.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
     # The grid is groups x points rows; the join fans each distinct value out to its group's grid.
     joined = attach_by_key(counted, grid, by)

@@ -8,16 +8,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "quarry",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "quarry",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution coalesces small shuffles and splits skewed join partitions;
     the session time zone is pinned so date arithmetic on naive timestamps is stable.
+    Shuffle partitions default to 8 on a local master; on a cluster the cluster's value
+    applies (size it to the shuffled bytes / ~200 MB and let adaptive execution merge
+    small partitions).
     """
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = 8
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        # Without a master the one given by spark-submit or the cluster is used.
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -110,3 +110,30 @@ def test_csv_tables_by_name(spark, tmp_path):
     tables, missing, report = load_named_tables(spark, str(tmp_path), ["acquisitions", "fund"], fmt="csv")
     assert missing == ["fund"] and tables["acquisitions"].count() == 2
     assert {r.table_name: r.rows for r in report.collect()} == {"acquisitions": 2, "fund": None}
+
+
+def test_histogram_per_group(spark):
+    from quarry.operators.aggregate import histogram
+
+    df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("a", 5.0), ("b", 1.0), (None, 3.0)], "g string, v double")
+    got = {(r.g, r.bin): r.rows for r in histogram(df, "v", 2, by="g").collect()}
+    assert got == {("a", 1): 1, ("a", 2): 2, ("b", 1): 1, ("b", 2): 0}
+
+
+def test_prebinned_density_is_close(spark):
+    import random
+
+    from quarry.operators.inference import kde_density
+
+    rng = random.Random(4)
+    df = spark.createDataFrame([("c", rng.gauss(10, 3)) for _ in range(2000)], "g string, v double")
+    exact = {r.point: r.density for r in kde_density(df, "v", "g").collect()}
+    approx = {r.point: r.density for r in kde_density(df, "v", "g", prebin=0.01).collect()}
+    peak = max(exact.values())
+    assert all(abs(exact[p] - approx[p]) < 0.01 * peak for p in exact)
+
+
+def test_cli_lists_jobs():
+    from quarry.__main__ import JOBS
+
+    assert "ticket-orders-clean" in JOBS and "ticket-orders-upsert" in JOBS
