@@ -47,22 +47,24 @@ def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column |
             for name, cond in counts.items()]
     distinct_values = data.groupBy(*by, value).agg(*aggs)
 
+    # Every branch below reads all count columns through this (always true) condition,
+    # so column pruning leaves the distinct-value subtree identical in each branch and
+    # its shuffle, with everything upstream, runs once and is reused.
+    always = F.lit(True)
+    for name in counts:
+        always = always & (F.col(name) >= 0)
     if buckets <= 1:
         bucketed = distinct_values.withColumn("_bucket", F.lit(0))
     else:
         probs = [i / buckets for i in range(1, buckets)]
-        # Reading every count column keeps this subtree identical to the one joined below,
-        # so the distinct-value shuffle is computed once and reused.
-        always = F.lit(True)
-        for name in counts:
-            always = always & (F.col(name) >= 0)
         splits = distinct_values.groupBy(*by).agg(
             F.percentile_approx(F.when(always, F.col(value)), probs, max(100, 8 * buckets)).alias("_splits"))
         bucketed = attach_by_key(distinct_values, splits, by).withColumn(
             "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col(value)))).drop("_splits")
 
     # Per-bucket totals are tiny (groups x buckets); their prefix sums give each bucket's offset.
-    bucket_totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(n).alias(f"_bt_{n}") for n in below])
+    bucket_totals = bucketed.groupBy(*by, "_bucket").agg(
+        *[F.sum(F.when(always, F.col(n))).alias(f"_bt_{n}") for n in below])
 
     in_bucket = Window.partitionBy(*by, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     for name in below:
