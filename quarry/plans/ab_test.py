@@ -377,3 +377,17 @@ WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND session_date IS NOT NUL
   AND page_counter >= 1 AND registration_flag IN (0, 1) AND (test_group IS NULL OR test_group IN ('A', 'B'))
   AND (install_date IS NULL OR install_date <= session_date) AND CAST(session_start_ts AS DATE) = session_date
 """
+
+
+def daily_sessions_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct sessions and users per test day and arm: the daily samples behind the
+    traffic t-test, for monitoring the split."""
+    test = test_rows(_sessions(spark, base_dir))
+    return test.groupBy("session_date", "test_group").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct("user_id").alias("users"))
+
+
+DAILY_SESSIONS_BY_ARM_SQL = """
+SELECT session_date, test_group, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users
+FROM app_sessions WHERE test_group IS NOT NULL GROUP BY session_date, test_group
+"""

@@ -11,7 +11,7 @@ from quarry.functions.flags import size_band
 from quarry.operators._util import safe_div
 from quarry.operators.aggregate import rank_rows, value_counts
 from quarry.operators.clean import dedup_keep_first, split_entity
-from quarry.operators.joins import key_overlap
+from quarry.operators.joins import key_overlap, key_overlap_many
 from quarry.operators.quality import row_attrition
 from quarry.operators.quantiles import exact_quantiles, iqr_fences, quantile_columns
 from quarry.plans._jobs import write_table
@@ -354,3 +354,28 @@ FROM ({FUNDED_COMPANY_BASE_SQL.strip()}) WHERE funding_rounds IS NOT NULL GROUP
 FUNDING_QUANTILES_SQL = " UNION ALL ".join(
     f"SELECT CAST({p} AS DOUBLE) AS p, quantile_cont(funding_total, {p}) AS value "
     f"FROM ({FUNDED_COMPANY_BASE_SQL.strip()}) WHERE funding_total IS NOT NULL" for p in FUNDING_PROBS)
+
+
+def company_key_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge company_id as the key joining companies, staff and acquisitions: distinct
+    keys found in each combination of the three tables and their share of the
+    companies' keys, in one shuffle on the key."""
+    return key_overlap_many({
+        "companies": (_read(spark, base_dir, "company_rounds"), "company_id"),
+        "people": (_read(spark, base_dir, "people"), "company_id"),
+        "acquisitions": (_read(spark, base_dir, "acquisitions"), "acquired_company_id"),
+    }, main="companies")
+
+
+COMPANY_KEY_OVERLAP_SQL = """
+WITH k AS (
+  SELECT company_id AS k, 1 AS c, 0 AS p, 0 AS a FROM company_rounds WHERE company_id IS NOT NULL
+  UNION ALL SELECT company_id, 0, 1, 0 FROM people WHERE company_id IS NOT NULL
+  UNION ALL SELECT acquired_company_id, 0, 0, 1 FROM acquisitions WHERE acquired_company_id IS NOT NULL),
+m AS (SELECT k, max(c) AS c, max(p) AS p, max(a) AS a FROM k GROUP BY k),
+t AS (SELECT count(*) FILTER (WHERE c = 1) AS main FROM m)
+SELECT concat_ws('+', CASE WHEN c = 1 THEN 'companies' END, CASE WHEN p = 1 THEN 'people' END,
+                 CASE WHEN a = 1 THEN 'acquisitions' END) AS tables,
+       count(*) AS keys, CASE WHEN any_value(t.main) > 0 THEN count(*) / any_value(t.main) END AS share_of_main
+FROM m, t GROUP BY c, p, a
+"""

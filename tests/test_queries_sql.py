@@ -20,7 +20,7 @@ CASES = [
     (ab_test, "app_sessions_load"), (ab_test, "history_daily_users"), (ab_test, "history_page_depth"),
     (ab_test, "history_good_session_rate"), (ab_test, "heaviest_user_sessions"),
     (ab_test, "first_day_arm_balance"), (ab_test, "arm_overlap_users"), (ab_test, "arm_covariate_balance"),
-    (ab_test, "good_session_lift"), (ab_test, "session_number_check"),
+    (ab_test, "good_session_lift"), (ab_test, "session_number_check"), (ab_test, "daily_sessions_by_arm"),
     (games, "games_clean"), (games, "games_null_profile"), (games, "games_distinct_values"),
     (games, "games_copy_count"), (games, "games_row_attrition"), (games, "games_sales_impute"),
     (games, "games_score_bands"), (games, "games_top_platforms"), (games, "games_schema_profile"),
@@ -31,6 +31,7 @@ CASES = [
     (startups, "acquired_company_overlap"), (startups, "token_price_acquisitions"),
     (startups, "token_sale_funding_fences"), (startups, "category_funding_spread"),
     (startups, "rounds_by_status"), (startups, "funding_rounds_mix"), (startups, "funding_quantiles"),
+    (startups, "company_key_overlap"),
     (venues, "venues_clean"), (venues, "venue_bill_midpoints"), (venues, "venue_case_duplicates"),
     (venues, "venue_category_mix"), (venues, "venue_chain_share"), (venues, "venue_seats_by_category"),
     (venues, "venue_seat_histogram"), (venues, "venue_seat_boxplot"), (venues, "venue_district_rating"),
