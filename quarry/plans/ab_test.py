@@ -347,6 +347,8 @@ def ab_test_report(spark: SparkSession, base_dir: str) -> DataFrame:
     sessions = _sessions(spark, base_dir)
     hist, test, first = history(sessions), test_rows(sessions), first_test_day(sessions)
     plan_row = plan(hist)
+    # Sections below read the (raw, declared-schema) sessions directly: every one of them
+    # is a single aggregate, so Spark reads only the columns each needs.
     balance = arm_balance(first)
     traffic = daily_sessions_test(test)
     z = proportion_z_test(test, "test_group", is_good(), "A", "B")

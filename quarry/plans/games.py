@@ -136,9 +136,12 @@ def games_sample_rows(spark: SparkSession, base_dir: str, n: int = 5, seed: int
 
 
 def games_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole catalogue job as one long table: (section, item, value)."""
+    """The whole catalogue job as one long table: (section, item, value). The clean
+    catalogue is written once to the shared folder and the sections read it."""
+    from quarry.session import materialize
+
     raw = _games(spark, base_dir)
-    clean = clean_games(raw)
+    clean = materialize(clean_games(raw), "games-report-clean")
     parts = [
         attrition(raw).select(F.lit("row_attrition").alias("section"), F.col("stage").alias("item"),
                               F.col("rows").cast("double").alias("value")),

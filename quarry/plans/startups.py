@@ -211,9 +211,12 @@ def funding_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def funding_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole funding job as one long table: (section, item, value)."""
+    """The whole funding job as one long table: (section, item, value). The funded
+    company base is written once to the shared folder and the sections read it."""
+    from quarry.session import materialize
+
     company_rounds = _read(spark, base_dir, "company_rounds")
-    base = funded(companies(company_rounds))
+    base = materialize(funded(companies(company_rounds)), "funding-report-base")
     people, education = _read(spark, base_dir, "people"), _read(spark, base_dir, "education")
     parts = [
         startup_tables_load(spark, base_dir).select(

@@ -483,9 +483,12 @@ def run_ticket_orders_clean(spark: SparkSession, base_dir: str, out_dir: str) ->
 def ticket_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole ticket-sales analysis as one long table: (section, item, value).
 
-    The clean table feeds every section, so it is materialised once for the report.
+    The clean table feeds every section, so it is written once to the shared folder and
+    every section reads that table.
     """
-    clean = ticket_orders_clean(spark, base_dir).persist()
+    from quarry.session import materialize
+
+    clean = materialize(ticket_orders_clean(spark, base_dir), "ticket-sales-report-clean")
     fall = autumn(clean)
 
     def section(df: DataFrame, name: str, item, value: str) -> DataFrame:

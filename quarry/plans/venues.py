@@ -186,8 +186,11 @@ def venue_bill_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venue_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole venue job as one long table: (section, item, value)."""
-    clean = venues_clean(spark, base_dir)
+    """The whole venue job as one long table: (section, item, value). The clean table is
+    written once to the shared folder and every section reads it."""
+    from quarry.session import materialize
+
+    clean = materialize(venues_clean(spark, base_dir), "venue-report-clean")
     parts = [
         value_counts(clean, "category", name="venues").select(
             F.lit("category_share").alias("section"), F.col("category").alias("item"), F.col("share").alias("value")),

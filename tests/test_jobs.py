@@ -69,3 +69,20 @@ def test_cleaning_jobs_write_and_rerun_replaces(spark, data_root, tmp_path):
     split = startups.run_company_round_split(spark, base, f"{out}/startups")
     assert split.where(F.col("stage") == "distinct_companies").collect()[0].rows == \
         startups.company_round_split(spark, base).count()
+
+
+def test_reports_agree_with_their_queries(spark, data_root):
+    base = f"{data_root}/odd"
+    report = games.games_report(spark, base)
+    assert report.columns == ["section", "item", "value"]
+    tops = {r.item: r.value for r in report.where(F.col("section") == "top_platform").collect()}
+    assert tops == {r.platform: float(r.games) for r in games.games_top_platforms(spark, base).collect()}
+    sales = tickets.ticket_sales_report(spark, base)
+    orders = {r.item: r.value for r in sales.where(F.col("section") == "autumn_daily_orders").collect()}
+    assert orders == {str(r.created_dt_msk): float(r.orders) for r in tickets.autumn_daily_kpis(spark, base).collect()}
+    sections = {r.section for r in venues.venue_market_report(spark, base).select("section").distinct().collect()}
+    assert {"category_share", "rating_phik", "median_seats"} <= sections
+    funding = {r.section for r in startups.funding_report(spark, base).select("section").distinct().collect()}
+    assert {"table_rows", "funding_quantile", "mean_rounds"} <= funding
+    ab = {r.item for r in ab_test.ab_test_report(spark, base).where(F.col("section") == "plan").collect()}
+    assert ab == {"sample_per_arm", "avg_daily_users", "days_two_arms"}
