@@ -101,6 +101,24 @@ def max_distinct_per_group(df: DataFrame, value: str, by=None) -> int:
     return int(top or 0)
 
 
+def choose_methods(df: DataFrame, specs: Sequence[tuple[str, object]]) -> list[str]:
+    """The quantile method for several ``(value, by)`` pairs from one job. Distinct
+    counts over ``df`` also bound those of any subset of its rows, so the result holds
+    for later filtered versions of ``df`` too."""
+    parts = []
+    for i, (value, by) in enumerate(specs):
+        by = as_list(by)
+        per_group = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
+            F.approx_count_distinct(value, 0.02).alias("_d"))
+        parts.append(per_group.agg(F.max("_d").alias("d")).select(F.lit(i).alias("i"), "d"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r.i: int(r.d or 0) for r in union.collect()}
+    return ["in_memory" if found.get(i, 0) * 1.05 <= IN_MEMORY_MAX_DISTINCT else "distributed"
+            for i in range(len(specs))]
+
+
 def choose_method(df: DataFrame, value: str, by=None, method: str = "auto") -> str:
     if method != "auto":
         return method
@@ -221,7 +239,7 @@ def boxplot_stats(df: DataFrame, value: str, by=None, whisker: float = 1.5,
 
 
 def trim_by_quantile(df: DataFrame, value: str, q: float, by=None, floor=None,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int = DEFAULT_BUCKETS, method: str = "auto") -> DataFrame:
     """Keep rows with ``floor <= value < quantile_q(value)`` of their group.
 
     The bound is strict and computed over all non-null values of the group before the
@@ -231,7 +249,7 @@ def trim_by_quantile(df: DataFrame, value: str, q: float, by=None, floor=None,
     by = as_list(by)
     # The bounds (one row per group) are written once to the shared folder, so the trimmed table's plan reads a small table instead of repeating the
     # quantile computation wherever the result is used.
-    bound = materialize(quantile_columns(df, value, {"_bound": q}, by, buckets), "quantile-bounds")
+    bound = materialize(quantile_columns(df, value, {"_bound": q}, by, buckets, method), "quantile-bounds")
     kept = attach_by_key(df, F.broadcast(bound), by)
     cond = F.col(value) < F.col("_bound")
     if floor is not None:

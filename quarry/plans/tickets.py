@@ -18,7 +18,9 @@ from quarry.operators.clean import dedup_keep_first
 from quarry.operators.inference import mann_whitney_u
 from quarry.operators.joins import convert_currency, filter_to_span, join_left
 from quarry.operators.quality import nested_copy_counts
-from quarry.operators.quantiles import approx_quantiles, boxplot_stats, describe_numeric, trim_by_quantile
+from quarry.operators.quantiles import (
+    approx_quantiles, boxplot_stats, choose_methods, describe_numeric, trim_by_quantile,
+)
 from quarry.operators.windows import previous_value, time_bucket
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
@@ -41,8 +43,9 @@ def _tables(spark: SparkSession, base_dir: str):
 def trim_orders(orders: DataFrame, q: float = 0.99) -> DataFrame:
     """Revenue outliers per currency (keep 0 <= revenue < q-quantile), then ticket
     outliers over the kept rows (keep tickets_count < q-quantile)."""
-    by_revenue = trim_by_quantile(orders, "revenue", q, by="currency_code", floor=0)
-    return trim_by_quantile(by_revenue, "tickets_count", q)
+    revenue_method, tickets_method = choose_methods(orders, [("revenue", "currency_code"), ("tickets_count", None)])
+    by_revenue = trim_by_quantile(orders, "revenue", q, by="currency_code", floor=0, method=revenue_method)
+    return trim_by_quantile(by_revenue, "tickets_count", q, method=tickets_method)
 
 
 def drop_repeated_orders(orders: DataFrame) -> DataFrame:
