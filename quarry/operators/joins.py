@@ -93,7 +93,7 @@ def intersect_keys(left: DataFrame, left_key: str, right: DataFrame, right_key:
 
 
 def key_overlap_many(tables: dict[str, tuple[DataFrame, str]], main: str | None = None) -> DataFrame:
-    """Judge a join key across several tables in one shuffle on the key.
+    """Assess a join key across several tables in one shuffle on the key.
 
     Output: one row per combination of tables that share keys (``tables`` = the sorted
     names joined by '+'), with ``keys`` = distinct non-null keys present in exactly those

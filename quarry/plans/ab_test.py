@@ -16,6 +16,7 @@ from quarry.operators._util import attach_one_row, safe_div
 from quarry.operators.aggregate import value_counts
 from quarry.operators.inference import levene_and_t_test, proportion_z_test, sample_size_per_arm
 from quarry.operators.windows import ordinal_within_key, time_bucket
+from quarry.plans._jobs import write_table
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
 
@@ -197,7 +198,7 @@ def session_number_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_numbers(_sessions(spark, base_dir))
 
 
-# ---------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 HISTORY_DAILY_USERS_SQL = """
 SELECT session_date, count(DISTINCT user_id) AS users,
@@ -326,8 +327,6 @@ def run_app_sessions_load(spark: SparkSession, base_dir: str, out_dir: str) -> D
     """Job: read sessions with the declared schema, write rows that break a rule to
     ``out_dir/quarantine`` (with the broken rules) and valid distinct sessions to
     ``out_dir/sessions`` partitioned by session_date; a rerun replaces both."""
-    from quarry.plans._jobs import write_table
-
     sessions = _sessions(spark, base_dir)
     quarantine = validate_sessions(sessions).where(F.size("failed_rules") > 0).withColumn(
         "failed_rules", F.array_join("failed_rules", ","))

@@ -25,7 +25,7 @@ def table_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union([key_audit(read_table(spark, base_dir, t), t) for t in SOURCE_TABLES])
 
 
-# ---------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 TABLE_NULL_PROFILE_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS missing, "

@@ -13,6 +13,7 @@ from quarry.operators.clean import impute_group_mean
 from quarry.operators.quality import copy_count, distinct_values, null_profile, row_attrition, schema_profile
 from quarry.operators.sampling import sample_rows
 from quarry.plans._jobs import write_table
+from quarry.session import materialize
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
 
@@ -138,8 +139,6 @@ def games_sample_rows(spark: SparkSession, base_dir: str, n: int = 5, seed: int
 def games_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole catalogue job as one long table: (section, item, value). The clean
     catalogue is written once to the shared folder and the sections read it."""
-    from quarry.session import materialize
-
     raw = _games(spark, base_dir)
     clean = materialize(clean_games(raw), "games-report-clean")
     parts = [
@@ -167,7 +166,7 @@ def run_games_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     return spark.read.parquet(f"{out_dir}/games_row_attrition")
 
 
-# ---------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 _NUM = "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') " \
        "THEN CAST(trim({c}) AS DOUBLE) END"

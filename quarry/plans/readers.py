@@ -62,7 +62,7 @@ def reader_hours_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_readers(_readers(spark, base_dir))
 
 
-# ---------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 READER_HOURS_DEDUP_SQL = """
 SELECT puid, rec_no, city, hours FROM reader_hours QUALIFY row_number() OVER (PARTITION BY puid ORDER BY rec_no) = 1

@@ -15,6 +15,7 @@ from quarry.operators.joins import key_overlap, key_overlap_many
 from quarry.operators.quality import row_attrition
 from quarry.operators.quantiles import exact_quantiles, iqr_fences, quantile_columns
 from quarry.plans._jobs import write_table
+from quarry.session import materialize
 from quarry.sources.schemas import COMPANY_COLUMNS, ROUND_COLUMNS
 from quarry.sources.tables import load_named_tables, read_table
 
@@ -213,8 +214,6 @@ def funding_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def funding_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole funding job as one long table: (section, item, value). The funded
     company base is written once to the shared folder and the sections read it."""
-    from quarry.session import materialize
-
     company_rounds = _read(spark, base_dir, "company_rounds")
     base = materialize(funded(companies(company_rounds)), "funding-report-base")
     people, education = _read(spark, base_dir, "people"), _read(spark, base_dir, "education")
@@ -250,7 +249,7 @@ def run_company_round_split(spark: SparkSession, base_dir: str, out_dir: str) ->
     return spark.read.parquet(f"{out_dir}/split_report")
 
 
-# ---------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 _COMPANY = ", ".join(COMPANY_COLUMNS)
 _ROUND = ", ".join(ROUND_COLUMNS)
@@ -360,7 +359,7 @@ FUNDING_QUANTILES_SQL = " UNION ALL ".join(
 
 
 def company_key_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Judge company_id as the key joining companies, staff and acquisitions: distinct
+    """Assess company_id as the key joining companies, staff and acquisitions: distinct
     keys found in each combination of the three tables and their share of the
     companies' keys, in one shuffle on the key."""
     return key_overlap_many({

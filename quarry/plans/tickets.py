@@ -17,13 +17,15 @@ from quarry.operators.aggregate import pivot_counts, rank_rows, segment_shares,
 from quarry.operators.clean import dedup_keep_first
 from quarry.operators.inference import mann_whitney_u
 from quarry.operators.joins import convert_currency, filter_to_span, join_left
-from quarry.operators.quality import nested_copy_counts
+from quarry.operators.quality import nested_copy_counts, row_attrition
 from quarry.operators.quantiles import (
     approx_quantiles, boxplot_stats, choose_methods, describe_numeric, trim_by_quantile,
 )
 from quarry.operators.windows import previous_value, time_bucket
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
+from quarry.plans._jobs import write_table
+from quarry.session import materialize
 
 ORDER_COLUMNS = SCHEMAS["ticket_orders"].fieldNames()
 SHOW_COLUMNS = [c for c in SCHEMAS["shows"].fieldNames() if c != "event_id"]
@@ -289,7 +291,7 @@ def order_gap_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_gaps(read_table(spark, base_dir, "ticket_orders"))
 
 
-# ---------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 CLEAN_TICKET_ORDERS_SQL = """
 WITH rq AS (
@@ -474,9 +476,6 @@ def run_ticket_orders_clean(spark: SparkSession, base_dir: str, out_dir: str) ->
     ``out_dir/clean`` partitioned by created_dt_msk and the rows kept after each
     trimming and deduplication stage to ``out_dir/stages``; return the stage counts.
     Both outputs are replaced as a whole, so a rerun after a stop leaves no duplicates."""
-    from quarry.operators.quality import row_attrition
-    from quarry.plans._jobs import write_table
-
     orders, shows, rates = _tables(spark, base_dir)
     write_table(clean_orders(orders, shows, rates), f"{out_dir}/clean", partition_by=["created_dt_msk"])
     write_table(row_attrition(clean_order_stages(orders)), f"{out_dir}/stages")
@@ -489,8 +488,6 @@ def ticket_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     The clean table feeds every section, so it is written once to the shared folder and
     every section reads that table.
     """
-    from quarry.session import materialize
-
     clean = materialize(ticket_orders_clean(spark, base_dir), "ticket-sales-report-clean")
     fall = autumn(clean)
 

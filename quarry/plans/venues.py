@@ -15,6 +15,7 @@ from quarry.operators.clean import dedup_keep_first, surplus_rows
 from quarry.operators.phik import phik_against
 from quarry.operators.quantiles import boxplot_stats, describe_numeric, group_median
 from quarry.plans._jobs import write_table
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 # Price-text prefixes: average bill, and the price of one cup of cappuccino.
@@ -188,8 +189,6 @@ def venue_bill_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
 def venue_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole venue job as one long table: (section, item, value). The clean table is
     written once to the shared folder and every section reads it."""
-    from quarry.session import materialize
-
     clean = materialize(venues_clean(spark, base_dir), "venue-report-clean")
     parts = [
         value_counts(clean, "category", name="venues").select(
@@ -221,7 +220,7 @@ def run_venue_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     return spark.read.parquet(f"{out_dir}/venues_case_repeats")
 
 
-# ---------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 def _mid(prefix: str) -> str:
     nums = "regexp_extract_all(regexp_replace(avg_bill, '\\s', '', 'g'), '[0-9]+')"
