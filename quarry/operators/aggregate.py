@@ -96,8 +96,8 @@ def histogram(df: DataFrame, col: str, bins: int, name: str = "rows", by=None) -
 
     raw = F.floor(F.try_divide(F.col("_v") - F.col("_lo"), width))
     k0 = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
-    # The span table has one row per group.
-    binned = attach_by_key(data, F.broadcast(span), by).withColumn("_k", k0.cast("int"))
+    # One span row per group: a one-row broadcast without groups, otherwise left to the planner.
+    binned = attach_by_key(data, span, by).withColumn("_k", k0.cast("int"))
     # Correct float rounding against the edges themselves.
     flat = F.col("_hi") == F.col("_lo")
     binned = binned.withColumn("_k", F.when(flat, F.col("_k"))

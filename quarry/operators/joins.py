@@ -30,13 +30,12 @@ def convert_currency(df: DataFrame, rates: DataFrame, amount: str, date: str, cu
     Base-currency rows keep their amount; others become amount × rate / nominal from the
     rate row whose date equals ``date`` and whose currency matches. No rate that day, a
     null amount or an unknown currency gives null; rates are never carried forward.
-    The rate table is one row per day and currency, so its size is bounded by the
-    calendar and it is broadcast.
+    The rate table has one row per day and currency, so the planner broadcasts it from
+    its file size; a larger one is joined by a shuffle.
     """
     r = rates.select(F.col(rate_date).alias("_r_date"), F.col(rate_currency).alias("_r_cur"),
                      F.col(rate).alias("_r_rate"), F.col(nominal).alias("_r_nominal"))
-    joined = df.join(F.broadcast(r), (F.col(date) == F.col("_r_date")) & (F.col(currency) == F.col("_r_cur")),
-                     "left")
+    joined = df.join(r, (F.col(date) == F.col("_r_date")) & (F.col(currency) == F.col("_r_cur")), "left")
     converted = (F.when(F.col(currency) == F.lit(base), F.col(amount))
                  .otherwise(F.col(amount) * F.col("_r_rate") / F.col("_r_nominal")))
     return joined.withColumn(out, converted.cast("double")).drop("_r_date", "_r_cur", "_r_rate", "_r_nominal")

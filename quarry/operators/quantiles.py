@@ -243,14 +243,15 @@ def trim_by_quantile(df: DataFrame, value: str, q: float, by=None, floor=None,
     """Keep rows with ``floor <= value < quantile_q(value)`` of their group.
 
     The bound is strict and computed over all non-null values of the group before the
-    floor applies. Rows with a null value (or group key) are dropped. The bounds are
-    computed eagerly (one job) and broadcast: there is one row per group.
+    floor applies. Rows with a null value (or group key) are dropped. The bounds (one
+    row per group) are computed eagerly, in one job, and written to the shared folder.
     """
     by = as_list(by)
     # The bounds (one row per group) are written once to the shared folder, so the trimmed table's plan reads a small table instead of repeating the
     # quantile computation wherever the result is used.
     bound = materialize(quantile_columns(df, value, {"_bound": q}, by, buckets, method), "quantile-bounds")
-    kept = attach_by_key(df, F.broadcast(bound), by)
+    # A written table carries its real size, so the planner broadcasts it when it is small.
+    kept = attach_by_key(df, bound, by)
     cond = F.col(value) < F.col("_bound")
     if floor is not None:
         cond = cond & (F.col(value) >= F.lit(floor))

@@ -128,7 +128,9 @@ def heaviest_user(hist: DataFrame) -> DataFrame:
     return hist.join(F.broadcast(top), on="user_id", how="left_semi")
 
 
-def session_numbers(sessions: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def session_numbers(sessions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each distinct session's ordinal for its user, counted per user and hour plus the
+    sessions of the user's earlier hours, so a heavy user is split over many tasks."""
     distinct = sessions.distinct()
     numbered = ordinal_within_key(distinct, "user_id", ["session_start_ts", "session_id"],
                                   time_bucket("session_start_ts", bucket_seconds), out="computed_number")

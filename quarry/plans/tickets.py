@@ -130,8 +130,12 @@ def device_gap_test(clean_autumn: DataFrame) -> DataFrame:
     return mann_whitney_u(clean_autumn, "device_type_canonical", "days_since_prev", "mobile", "desktop")
 
 
-def order_gaps(orders: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
-    """Whole days since the same buyer's previous order (by created_ts_msk, order_id)."""
+def order_gaps(orders: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Whole days since the same buyer's previous order (by created_ts_msk, order_id).
+
+    Rows are windowed per buyer and hour, so a buyer with a tenth of all orders is split
+    over many tasks; the previous order across an hour boundary comes from a per-hour
+    summary."""
     distinct = orders.distinct()
     with_prev = previous_value(distinct, "user_id", ["created_ts_msk", "order_id"], "created_dt_msk",
                                time_bucket("created_ts_msk", bucket_seconds), out="_prev_dt")
