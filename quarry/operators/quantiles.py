@@ -102,14 +102,21 @@ def max_distinct_per_group(df: DataFrame, value: str, by=None) -> int:
 
 
 def choose_methods(df: DataFrame, specs: Sequence[tuple[str, object]]) -> list[str]:
-    """The quantile method for several ``(value, by)`` pairs from one job. Distinct
-    counts over ``df`` also bound those of any subset of its rows, so the result holds
-    for later filtered versions of ``df`` too."""
+    """The quantile method for several ``(value, by)`` pairs from one aggregate.
+
+    Distinct values are estimated per group of all ``by`` columns together; summed up to
+    each pair's own groups they give an upper bound. Distinct counts over ``df`` also
+    bound those of any subset of its rows, so the result holds for later filtered
+    versions of ``df`` too.
+    """
+    fine = []
+    for _, by in specs:
+        fine += [k for k in as_list(by) if k not in fine]
+    per_fine = df.groupBy(*fine).agg(*[F.approx_count_distinct(v, 0.02).alias(f"_d{i}")
+                                       for i, (v, _) in enumerate(specs)])
     parts = []
-    for i, (value, by) in enumerate(specs):
-        by = as_list(by)
-        per_group = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-            F.approx_count_distinct(value, 0.02).alias("_d"))
+    for i, (_, by) in enumerate(specs):
+        per_group = per_fine.groupBy(*as_list(by)).agg(F.sum(f"_d{i}").alias("_d"))
         parts.append(per_group.agg(F.max("_d").alias("d")).select(F.lit(i).alias("i"), "d"))
     union = parts[0]
     for p in parts[1:]:

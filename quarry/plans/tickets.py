@@ -19,7 +19,7 @@ from quarry.operators.inference import mann_whitney_u
 from quarry.operators.joins import convert_currency, filter_to_span, join_left
 from quarry.operators.quality import nested_copy_counts, row_attrition
 from quarry.operators.quantiles import (
-    approx_quantiles, boxplot_stats, choose_methods, describe_numeric, trim_by_quantile,
+    approx_quantiles, boxplot_stats, choose_methods, describe_numeric, quantile_columns, trim_by_quantile,
 )
 from quarry.operators.windows import previous_value, time_bucket
 from quarry.sources.schemas import SCHEMAS
@@ -42,12 +42,28 @@ def _tables(spark: SparkSession, base_dir: str):
 
 # ---------------------------------------------------------------- transforms
 
+def trim_bounds(orders: DataFrame, q: float = 0.99) -> DataFrame:
+    """Per currency: the revenue bound (q-quantile of its non-null revenue) and the
+    ticket bound (q-quantile of tickets_count over the rows kept by the revenue trim).
+    Both are written in one job to the shared folder; one row per currency."""
+    revenue_method, tickets_method = choose_methods(orders, [("revenue", "currency_code"), ("tickets_count", None)])
+    revenue_bound = quantile_columns(orders, "revenue", {"revenue_bound": q}, "currency_code",
+                                     method=revenue_method)
+    kept = orders.join(revenue_bound, on="currency_code").where(
+        (F.col("revenue") >= 0) & (F.col("revenue") < F.col("revenue_bound")))
+    tickets_bound = quantile_columns(kept, "tickets_count", {"tickets_bound": q}, method=tickets_method)
+    return materialize(revenue_bound.crossJoin(tickets_bound), "order-trim-bounds")
+
+
 def trim_orders(orders: DataFrame, q: float = 0.99) -> DataFrame:
     """Revenue outliers per currency (keep 0 <= revenue < q-quantile), then ticket
-    outliers over the kept rows (keep tickets_count < q-quantile)."""
-    revenue_method, tickets_method = choose_methods(orders, [("revenue", "currency_code"), ("tickets_count", None)])
-    by_revenue = trim_by_quantile(orders, "revenue", q, by="currency_code", floor=0, method=revenue_method)
-    return trim_by_quantile(by_revenue, "tickets_count", q, method=tickets_method)
+    outliers over the kept rows (keep tickets_count < q-quantile). Bounds are strict,
+    so rows equal to a bound are dropped; null revenue is dropped."""
+    bounds = trim_bounds(orders, q)
+    kept = orders.join(bounds, on="currency_code").where(
+        (F.col("revenue") >= 0) & (F.col("revenue") < F.col("revenue_bound"))
+        & (F.col("tickets_count") < F.col("tickets_bound")))
+    return kept.select(*orders.columns)
 
 
 def drop_repeated_orders(orders: DataFrame) -> DataFrame:
