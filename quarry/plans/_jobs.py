@@ -1,19 +1,5 @@
-"""Writing job outputs: full replacement on rerun, optional partitioning."""
+"""Job outputs are versioned tables: a rerun replaces what readers see, nothing is deleted."""
 
-from __future__ import annotations
+from quarry.sources.versioned import read_output, write_table
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what a previous run wrote there.
-
-    With ``partition_by`` the session's partition-overwrite mode applies; the jobs use
-    static overwrite so a rerun replaces the whole table, never a mix of two runs.
-    """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+__all__ = ["read_output", "write_table"]

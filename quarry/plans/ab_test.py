@@ -16,7 +16,7 @@ from quarry.operators._util import attach_one_row, safe_div
 from quarry.operators.aggregate import value_counts
 from quarry.operators.inference import levene_and_t_test, proportion_z_test, sample_size_per_arm
 from quarry.operators.windows import ordinal_within_key, time_bucket
-from quarry.plans._jobs import write_table
+from quarry.plans._jobs import read_output, write_table
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
 
@@ -332,9 +332,10 @@ def run_app_sessions_load(spark: SparkSession, base_dir: str, out_dir: str) -> D
     sessions = _sessions(spark, base_dir)
     quarantine = validate_sessions(sessions).where(F.size("failed_rules") > 0).withColumn(
         "failed_rules", F.array_join("failed_rules", ","))
+    valid = valid_sessions(sessions)
     write_table(quarantine, f"{out_dir}/quarantine")
-    write_table(valid_sessions(sessions), f"{out_dir}/sessions", partition_by=["session_date"])
-    return spark.read.parquet(f"{out_dir}/sessions")
+    write_table(valid, f"{out_dir}/sessions", partition_by=["session_date"])
+    return read_output(spark, f"{out_dir}/sessions", valid)
 
 
 def _section(df: DataFrame, section: str, item, value) -> DataFrame:

@@ -12,7 +12,7 @@ from quarry.operators.aggregate import top_k
 from quarry.operators.clean import impute_group_mean
 from quarry.operators.quality import copy_count, distinct_values, null_profile, row_attrition, schema_profile
 from quarry.operators.sampling import sample_rows
-from quarry.plans._jobs import write_table
+from quarry.plans._jobs import read_output, write_table
 from quarry.session import materialize
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
@@ -161,9 +161,10 @@ def run_games_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     """Job: read the raw catalogue (sales and user scores as text), write the clean
     catalogue and the per-stage row counts under ``out_dir``; return the counts."""
     raw = _games(spark, base_dir)
+    stages = attrition(raw)
     write_table(clean_games(raw), f"{out_dir}/games_clean")
-    write_table(attrition(raw), f"{out_dir}/games_row_attrition")
-    return spark.read.parquet(f"{out_dir}/games_row_attrition")
+    write_table(stages, f"{out_dir}/games_row_attrition")
+    return read_output(spark, f"{out_dir}/games_row_attrition", stages)
 
 
 # ------------------------------------- the same results in DuckDB SQL (used by the tests)

@@ -14,7 +14,7 @@ from quarry.operators.clean import dedup_keep_first, split_entity
 from quarry.operators.joins import key_overlap, key_overlap_many
 from quarry.operators.quality import row_attrition
 from quarry.operators.quantiles import exact_quantiles, iqr_fences, quantile_columns
-from quarry.plans._jobs import write_table
+from quarry.plans._jobs import read_output, write_table
 from quarry.session import materialize
 from quarry.sources.schemas import COMPANY_COLUMNS, ROUND_COLUMNS
 from quarry.sources.tables import load_named_tables, read_table
@@ -245,8 +245,9 @@ def run_company_round_split(spark: SparkSession, base_dir: str, out_dir: str) ->
     company_rounds = _read(spark, base_dir, "company_rounds")
     write_table(companies(company_rounds), f"{out_dir}/companies")
     write_table(rounds(company_rounds), f"{out_dir}/rounds")
-    write_table(split_report(company_rounds), f"{out_dir}/split_report")
-    return spark.read.parquet(f"{out_dir}/split_report")
+    report = split_report(company_rounds)
+    write_table(report, f"{out_dir}/split_report")
+    return read_output(spark, f"{out_dir}/split_report", report)
 
 
 # ------------------------------------- the same results in DuckDB SQL (used by the tests)

@@ -24,7 +24,7 @@ from quarry.operators.quantiles import (
 from quarry.operators.windows import previous_value, time_bucket
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
-from quarry.plans._jobs import write_table
+from quarry.plans._jobs import read_output, write_table
 from quarry.session import materialize
 
 ORDER_COLUMNS = SCHEMAS["ticket_orders"].fieldNames()
@@ -495,11 +495,13 @@ def run_ticket_orders_clean(spark: SparkSession, base_dir: str, out_dir: str) ->
     """Job: read the three tables with declared schemas, write the clean table to
     ``out_dir/clean`` partitioned by created_dt_msk and the rows kept after each
     trimming and deduplication stage to ``out_dir/stages``; return the stage counts.
-    Both outputs are replaced as a whole, so a rerun after a stop leaves no duplicates."""
+    Each run adds a committed version and readers see the latest, so a rerun after a
+    stop replaces the output and leaves no duplicates."""
     orders, shows, rates = _tables(spark, base_dir)
     write_table(clean_orders(orders, shows, rates), f"{out_dir}/clean", partition_by=["created_dt_msk"])
-    write_table(row_attrition(clean_order_stages(orders)), f"{out_dir}/stages")
-    return spark.read.parquet(f"{out_dir}/stages")
+    stages = row_attrition(clean_order_stages(orders))
+    write_table(stages, f"{out_dir}/stages")
+    return read_output(spark, f"{out_dir}/stages", stages)
 
 
 def ticket_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from quarry.operators.aggregate import histogram, share_within_group, top_k, val
 from quarry.operators.clean import dedup_keep_first, surplus_rows
 from quarry.operators.phik import phik_against
 from quarry.operators.quantiles import boxplot_stats, describe_numeric, group_median
-from quarry.plans._jobs import write_table
+from quarry.plans._jobs import read_output, write_table
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
@@ -217,7 +217,7 @@ def run_venue_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     write_table(clean_venues(venues, prices), f"{out_dir}/venues_clean")
     dropped = case_duplicates(venues).agg(F.count(F.lit(1)).alias("case_repeats_dropped"))
     write_table(dropped, f"{out_dir}/venues_case_repeats")
-    return spark.read.parquet(f"{out_dir}/venues_case_repeats")
+    return read_output(spark, f"{out_dir}/venues_case_repeats", dropped)
 
 
 # ------------------------------------- the same results in DuckDB SQL (used by the tests)

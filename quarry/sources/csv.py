@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.plans._jobs import write_table
+from quarry.sources.versioned import read_output, write_table
 
 DEFAULT_NULL_TOKENS = ("", "NA", "NaN")
 
@@ -52,8 +52,8 @@ def parse_typed(raw: DataFrame, schema: StructType, null_tokens: Sequence[str] =
 def ingest_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, out_dir: str,
                null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Job: read CSV files with a declared schema, write valid rows to ``out_dir/table``
-    and failing rows (raw text and failed columns) to ``out_dir/quarantine``; return the
-    typed table. A rerun replaces both outputs."""
+    and failing rows (raw text and failed columns) to ``out_dir/quarantine`` as versioned
+    tables; return the typed table. A rerun replaces what readers of both see."""
     parsed = parse_typed(read_csv_text(spark, paths, schema), schema, null_tokens).persist()
     valid = parsed.where(F.size("_failed") == 0).select(*schema.fieldNames())
     bad = parsed.where(F.size("_failed") > 0).select(
@@ -61,4 +61,4 @@ def ingest_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructTy
     write_table(valid, f"{out_dir}/table")
     write_table(bad, f"{out_dir}/quarantine")
     parsed.unpersist()
-    return spark.read.schema(schema).parquet(f"{out_dir}/table")
+    return read_output(spark, f"{out_dir}/table", schema=schema)

@@ -40,12 +40,5 @@ def touched_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``: rerunning a batch rewrites the
-    same partitions with the same content."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def day_filter(column: str, days: list):
     return F.col(column).isin(days) if days else F.lit(False)

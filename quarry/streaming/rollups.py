@@ -2,10 +2,11 @@
 
 Distinct counts cannot be merged from running totals, so each micro-batch first
 reduces its rows to a compact partial (one row per day, segment and distinct key)
-stored under ``state/day=.../batch=...``; the day's result is then recomputed from
-all partials of the days the batch touched and written over those day partitions.
-Writing a batch's partial replaces the same partition on a replay, so every row
-counts exactly once.
+stored as a version of ``state/day=.../batch=...``; the day's result is then
+recomputed from the latest partial of every batch of the days the batch touched and
+appended as a new version of those days. A batch replayed after a restart writes a
+newer version of its own partial, which replaces the old one for readers, so every
+row counts exactly once.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from pyspark.sql.types import StructType
 
 from quarry.operators._util import safe_div
 from quarry.sources.schemas import SCHEMAS
-from quarry.streaming.common import (
-    day_filter, overwrite_partitions, read_deliveries, read_if_exists, run_to_completion, touched_values,
-)
+from quarry.sources.versioned import new_version, read_latest, write_version
+from quarry.streaming.common import day_filter, read_deliveries, run_to_completion, touched_values
 
 
 def incremental_day_rollup(spark: SparkSession, source: str, source_schema: StructType, out_dir: str,
@@ -29,25 +29,29 @@ def incremental_day_rollup(spark: SparkSession, source: str, source_schema: Stru
     """Run a per-day roll-up over the deliveries in ``source``; returns the output table.
 
     ``partial`` reduces one batch (it must keep ``day``); ``final`` turns the partials
-    of some days into those days' output rows.
+    of some days into those days' output rows. State and output are versioned tables:
+    a batch run again after a restart adds a newer version of the same (day, batch)
+    partial and of the same day rows, which is what readers then see.
     """
-    state_path, output_path = f"{out_dir}/state", f"{out_dir}/output"
+    state_root, output_root = f"{out_dir}/state", f"{out_dir}/output"
     holder: dict[str, StructType] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = new_version()
         part = partial(batch).withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
         if "state" not in holder:
             holder["state"] = part.schema
         days = touched_values(part, day)
         if days:
-            overwrite_partitions(part, state_path, [day, "batch"])
-            state = spark.read.schema(holder["state"]).parquet(state_path).where(day_filter(day, days))
-            overwrite_partitions(final(state), output_path, [day])
+            write_version(part, state_root, attempt, partition_by=[day, "batch"])
+            state = read_latest(spark, state_root, holder["state"], per=[day, "batch"]).where(day_filter(day, days))
+            write_version(final(state), output_root, attempt, partition_by=[day])
         part.unpersist()
 
     run_to_completion(read_deliveries(spark, source, source_schema, files_per_batch), handle, f"{out_dir}/_checkpoint")
-    result = read_if_exists(spark, output_path, _output_schema(spark, final, partial, source_schema))
-    return result
+    out_schema = _output_schema(spark, final, partial, source_schema)
+    result = read_latest(spark, output_root, out_schema, per=[day])
+    return result if result is not None else spark.createDataFrame([], out_schema)
 
 
 def _output_schema(spark: SparkSession, final, partial, source_schema: StructType) -> StructType:

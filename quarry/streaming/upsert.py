@@ -1,11 +1,12 @@
 """Merge streamed order deliveries into a table keyed by order_id, latest version wins.
 
-The target is hash-partitioned into buckets of order_id. Each micro-batch keeps its
-latest row per order_id (by loaded_at), reads only the buckets it touches, merges, and
-rewrites those buckets. The merge is idempotent (the latest loaded_at wins whatever the
-arrival order), so replaying a delivery or resuming after a stop gives the same table.
-The merged buckets are checkpointed to the shared checkpoint folder before they are
-written over, so the rewrite never reads the files it replaces.
+The target is hash-partitioned into buckets of order_id and versioned: each
+micro-batch keeps its latest row per order_id (by loaded_at), reads the latest
+committed version of the buckets it touches, merges, and appends the merged buckets as
+a new committed version. Nothing is rewritten in place, so a stop at any point leaves
+the last committed state readable. The merge is idempotent (the latest loaded_at wins
+whatever the arrival order), so replaying a delivery or resuming after a stop gives
+the same table.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from quarry.session import shared_dir
 from quarry.sources.schemas import SCHEMAS
-from quarry.streaming.common import overwrite_partitions, read_deliveries, read_if_exists, run_to_completion, touched_values
+from quarry.sources.versioned import new_version, read_latest, write_version
+from quarry.streaming.common import read_deliveries, run_to_completion, touched_values
 
 ORDER_COLUMNS = SCHEMAS["ticket_orders"].fieldNames()
 
@@ -31,8 +32,7 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
 def run_order_upsert(spark: SparkSession, source: str, out_dir: str, buckets: int = 64,
                      files_per_batch: int = 1) -> DataFrame:
     """Maintain ``out_dir/target``: one row per order_id, its latest delivered version."""
-    shared_dir(spark)
-    target_path = f"{out_dir}/target"
+    target_root = f"{out_dir}/target"
     target_schema = StructType([*SCHEMAS["ticket_orders"].fields, StructField("bucket", IntegerType(), True)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -41,13 +41,14 @@ def run_order_upsert(spark: SparkSession, source: str, out_dir: str, buckets: in
         touched = touched_values(incoming, "bucket")
         if not touched:
             return
-        current = read_if_exists(spark, target_path, target_schema)
+        current = read_latest(spark, target_root, target_schema, per=["bucket"])
         merged = incoming
         if current is not None:
             merged = merged.unionByName(current.where(F.col("bucket").isin(touched)))
-        merged = latest_per_key(merged, "order_id", "loaded_at").checkpoint(eager=True)
-        overwrite_partitions(merged, target_path, ["bucket"])
+        write_version(latest_per_key(merged, "order_id", "loaded_at"), target_root, new_version(),
+                      partition_by=["bucket"])
 
     run_to_completion(read_deliveries(spark, source, SCHEMAS["ticket_orders"], files_per_batch), handle,
                       f"{out_dir}/_checkpoint")
-    return read_if_exists(spark, target_path, target_schema).select(*ORDER_COLUMNS)
+    table = read_latest(spark, target_root, target_schema, per=["bucket"])
+    return (table if table is not None else spark.createDataFrame([], target_schema)).select(*ORDER_COLUMNS)

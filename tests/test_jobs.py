@@ -3,11 +3,17 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.plans import ab_test, games, startups, tickets, venues
 from quarry.sources.csv import ingest_csv
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import load_named_tables
+from quarry.sources.versioned import read_latest, read_versions
+
+QUARANTINE_SCHEMA = {"type": "struct", "fields": [
+    {"name": "failed_columns", "type": "string", "nullable": True, "metadata": {}},
+    {"name": "raw_row", "type": "string", "nullable": True, "metadata": {}}]}
 
 
 def test_csv_ingest_quarantines_unparsable_rows(spark, tmp_path):
@@ -31,10 +37,13 @@ def test_csv_ingest_quarantines_unparsable_rows(spark, tmp_path):
     assert rows[1].service_name == "Билеты, и точка" and rows[1].days_since_prev is None
     assert rows[1].loaded_at == dt.datetime(2024, 6, 1, 10, 1, 0, 123456)
     assert rows[2].revenue is None and rows[2].cinema_circuit == "Другое"
-    bad = {r.failed_columns for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    bad = {r.failed_columns for r in
+           read_latest(spark, f"{out}/quarantine", StructType.fromJson(QUARANTINE_SCHEMA)).collect()}
     assert bad == {"created_dt_msk", "age_limit"}
-    ingest_csv(spark, str(src), SCHEMAS["ticket_orders"], out)
-    assert spark.read.parquet(f"{out}/table").count() == 2
+    again = ingest_csv(spark, str(src), SCHEMAS["ticket_orders"], out)
+    assert again.count() == 2
+    # the rerun added a version; readers see one copy, nothing was deleted
+    assert read_versions(spark, f"{out}/table", SCHEMAS["ticket_orders"]).count() == 4
 
 
 def test_missing_tables_are_reported_not_fatal(spark, data_root):
@@ -50,14 +59,16 @@ def test_cleaning_jobs_write_and_rerun_replaces(spark, data_root, tmp_path):
     stages = tickets.run_ticket_orders_clean(spark, base, f"{out}/tickets")
     counts = [r.rows for r in stages.orderBy("step").collect()]
     assert counts == sorted(counts, reverse=True) and len(counts) == 5
-    clean = spark.read.parquet(f"{out}/tickets/clean")
+    schema = tickets.ticket_orders_clean(spark, base).schema
+    clean = read_latest(spark, f"{out}/tickets/clean", schema)
     assert clean.count() == counts[-1] == tickets.ticket_orders_clean(spark, base).count()
     tickets.run_ticket_orders_clean(spark, base, f"{out}/tickets")
-    assert spark.read.parquet(f"{out}/tickets/clean").count() == counts[-1]
+    assert read_latest(spark, f"{out}/tickets/clean", schema).count() == counts[-1]
 
     sessions = ab_test.run_app_sessions_load(spark, base, f"{out}/sessions")
     assert sessions.count() == ab_test.app_sessions_load(spark, base).count()
-    quarantine = spark.read.parquet(f"{out}/sessions/quarantine")
+    quarantine = read_latest(spark, f"{out}/sessions/quarantine",
+                             StructType([*SCHEMAS["app_sessions"].fields, StructField("failed_rules", StringType())]))
     assert quarantine.where(F.col("failed_rules") == "").count() == 0
 
     attrition = games.run_games_cleaning(spark, base, f"{out}/games").orderBy("step").collect()
