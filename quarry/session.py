@@ -42,14 +42,17 @@ def build_session(master: str | None = "local[*]", app_name: str = "quarry",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job scratch data.
 
-    Uses the session's ``spark.checkpoint.dir``; only when it is unset (a local
-    session) is a fresh local folder created and registered.
+    Uses the session's ``spark.checkpoint.dir``. Only a local session without one gets a
+    fresh local folder; on a cluster a missing setting is an error, since executors
+    cannot share a machine-local folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rsplit("/", 1)[0] if _is_context_subdir(current) else current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return configured
