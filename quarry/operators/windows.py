@@ -28,12 +28,15 @@ def previous_value(df: DataFrame, key: str, order: list[str], value: str, bucket
     (null for a key's first row). ``bucket`` must not decrease along ``order``."""
     b = df.withColumn("_b", bucket)
     w = Window.partitionBy(key, "_b").orderBy(*order)
-    b = b.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = b.groupBy(key, "_b").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    b = (b.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+         .withColumn("_bucket_last", F.last(value).over(whole)))
+    # One row per (key, bucket), from data the window already partitioned that way.
+    last = b.groupBy(key, "_b").agg(F.first("_bucket_last").alias("_last"))
     last = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_b")))
     joined = b.join(last.select(key, "_b", "_carry"), on=[key, "_b"])
     return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in")))
-            .drop("_b", "_prev_in", "_first", "_carry"))
+            .drop("_b", "_prev_in", "_first", "_carry", "_bucket_last"))
 
 
 def ordinal_within_key(df: DataFrame, key: str, order: list[str], bucket: Column,
