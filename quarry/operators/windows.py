@@ -23,9 +23,24 @@ def time_bucket(ts: str, seconds: int = 3600) -> Column:
 
 
 def previous_value(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,
-                   out: str = "previous") -> DataFrame:
+                   out: str = "previous", summary_source: DataFrame | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key under ``order``
-    (null for a key's first row). ``bucket`` must not decrease along ``order``."""
+    (null for a key's first row). ``bucket`` must not decrease along ``order``.
+
+    ``summary_source`` may give cheaper rows for the per-bucket summary (the last value
+    of each key and bucket), e.g. the raw rows before a whole-row distinct, whose exact
+    copies do not change that value; the summary is then a map-side-combined aggregate
+    over them instead of a second pass over ``df``."""
+    if summary_source is not None:
+        src = summary_source.withColumn("_b", bucket)
+        last = src.groupBy(key, "_b").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+        last = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_b")))
+        b = df.withColumn("_b", bucket)
+        w = Window.partitionBy(key, "_b").orderBy(*order)
+        b = b.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+        joined = b.join(last.select(key, "_b", "_carry"), on=[key, "_b"])
+        return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev_in")))
+                .drop("_b", "_prev_in", "_first", "_carry"))
     b = df.withColumn("_b", bucket)
     w = Window.partitionBy(key, "_b").orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

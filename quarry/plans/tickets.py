@@ -153,8 +153,10 @@ def order_gaps(orders: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     over many tasks; the previous order across an hour boundary comes from a per-hour
     summary."""
     distinct = orders.distinct()
+    # Exact copies share every value, so the per-hour summary can read the raw rows.
     with_prev = previous_value(distinct, "user_id", ["created_ts_msk", "order_id"], "created_dt_msk",
-                               time_bucket("created_ts_msk", bucket_seconds), out="_prev_dt")
+                               time_bucket("created_ts_msk", bucket_seconds), out="_prev_dt",
+                               summary_source=orders)
     gap = F.datediff(F.col("created_dt_msk"), F.col("_prev_dt")).cast("int")
     return with_prev.select(
         "order_id", "user_id", "created_ts_msk", gap.alias("gap_days"),

@@ -183,6 +183,9 @@ def test_bucketed_windows_equal_plain_windows(spark):
     df = spark.createDataFrame(rows, "id int, k string, ts timestamp_ntz, d date")
     got = {r.id: r.previous for r in previous_value(df, "k", ["ts", "id"], "d", time_bucket("ts", 3600)).collect()}
     assert got == _plain_previous(df)
+    copies = df.unionByName(df.where("id % 5 = 0"))
+    from_raw = previous_value(df, "k", ["ts", "id"], "d", time_bucket("ts", 3600), summary_source=copies)
+    assert {r.id: r.previous for r in from_raw.collect()} == _plain_previous(df)
     w = Window.partitionBy("k").orderBy("ts", "id")
     plain = {r.id: r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
     bucketed = {r.id: r.ordinal for r in ordinal_within_key(df, "k", ["ts", "id"], time_bucket("ts", 7200)).collect()}
