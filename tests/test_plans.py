@@ -13,7 +13,8 @@ QUERIES = [
 
 
 def _final_plan(df):
-    df.write.format("noop").mode("overwrite").save()
+    """The final adaptive plan of ``df`` itself (running it through ``collect``)."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -37,5 +38,11 @@ def test_history_filter_is_pushed_into_the_scan(spark, data_root):
 
 def test_clean_orders_scan_each_table_once(spark, data_root):
     plan = _final_plan(tickets.ticket_orders_clean(spark, f"{data_root}/sf0.001"))
+    assert "isFinalPlan=true" in plan
     assert plan.count("ticket_orders.parquet") == 1
     assert plan.count("shows.parquet") == 1 and plan.count("fx_rates.parquet") == 1
+
+
+def test_order_gaps_shuffle_the_table_once_for_the_distinct(spark, data_root):
+    plan = _final_plan(tickets.order_gap_days(spark, f"{data_root}/sf0.001"))
+    assert plan.count("ticket_orders.parquet") == 2 and plan.count("SortMergeJoin") == 0
