@@ -33,8 +33,10 @@ FREQUENT = 32
 MAX_FREQUENT_TOKENS = 4_000_000
 #: Larger sets index frequent tokens one by one: their pairs would be too many.
 MAX_PAIRED_SET = 400
-#: Sets that each set is compared with under a key at first.
-NEIGHBOURS = 8
+#: Sets that each set meets under a key at first: all of them if the key is a rare token.
+NEIGHBOURS = FREQUENT - 1
+#: Up to so many ids of documents (24 bytes each) are broadcast to find their texts again.
+MAX_BROADCAST_ROWS = 2_000_000
 #: Tokens that a task sorts at once, and keys that one group of the candidate search holds.
 TOKENS_AT_ONCE = 4_000_000
 KEYS_PER_GROUP = 1_000_000
@@ -117,24 +119,29 @@ def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
     return table["token"].to_numpy().view(np.uint64), table["class"].to_numpy().astype(np.uint8)
 
 
+def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """Tokens of a set of which any similar set has at least one."""
+    return n - -(-n * percent // 100) + 1
+
+
 def prefix_keys(tokens: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of a set and, for each, the place of its first token in the common order."""
-    n = len(tokens)
-    prefix = n - -(-n * percent // 100) + 1
+    """The keys of a set and, for each, the place of its last token in the common order; places of
+    keys that are not rare tokens are negative, counted from -1."""
+    prefix = prefix_length(len(tokens), percent)
     order = np.lexsort((tokens, classes))
     rare = int(np.count_nonzero(classes == 0))
     tokens = tokens[order]
     keys, places = [tokens[:min(prefix, rare)]], [np.arange(min(prefix, rare))]
     if rare < prefix:
         # Sets near the limit use both ways, so that any two similar sets share one.
-        if n * percent <= MAX_PAIRED_SET * 100:
+        if len(tokens) * percent <= MAX_PAIRED_SET * 100:
             common = tokens[rare:prefix + 1]
             first, second = np.triu_indices(len(common), 1)
             keys.append(mixed(common[first], common[second]))
-            places.append(rare + first)
-        if n > MAX_PAIRED_SET:
+            places.append(-1 - (rare + second - 1))
+        if len(tokens) > MAX_PAIRED_SET:
             keys.append(tokens[rare:prefix])
-            places.append(np.arange(rare, prefix))
+            places.append(-1 - np.arange(rare, prefix))
     return np.concatenate(keys), np.concatenate(places)
 
 
@@ -165,41 +172,57 @@ def index_sets(size: int, percent: int, frequent) -> Callable[[Iterator[pa.Recor
 
 
 def possible(n: np.ndarray, place: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets ``a`` and ``b`` can be similar, given their sizes and the places of the first
-    token that they share."""
-    needed = -(-(n[a] + n[b]) * percent // (100 + percent))
-    return np.minimum(n[a] - place[a], n[b] - place[b]) >= needed
+    """Whether sets ``a`` and ``b`` can be similar if the key's tokens are the first that they share."""
+    place = np.where(place < 0, -1 - place, place)
+    return np.minimum(n[a] - place[a], n[b] - place[b]) >= least_overlap(n[a], n[b], percent)
 
 
-def distinct_pairs(sets: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    a, b = (sets[np.concatenate(side)] for side in zip(*pairs))
-    return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+def least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Tokens that similar sets of these sizes share at least."""
+    return -(-(n + m) * percent // (100 + percent))
 
 
 def neighbours(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of each set with its next neighbours (by size) under each key, as ``a`` and ``b``. The
-    members of keys with more sets than that follow, as ``a`` with their ``key``."""
+    """Pairs of each set with its next neighbours (by size) under each key.
+
+    Each pair ``a``, ``b`` comes with the rare tokens that both prefixes ``shared`` here, how many
+    are ``needed`` in all groups together, and whether one of them is ``possible`` as the first.
+    The members of keys with more sets than that follow, as ``a`` with their ``key``.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        key, sets, n, place = (table[c].to_numpy() for c in ("key", "set", "n", "place"))
-        order = np.lexsort((sets, n, key))
-        key, sets, n, place = (c[order].astype(np.int64) for c in (key, sets, n, place))
-        pairs = []
+        table = table.sort_by([("key", "ascending"), ("n", "ascending"), ("set", "ascending")])
+        key, sets, n, place, mixed_prefix = (table[c].to_numpy() for c in ("key", "set", "n", "place", "mixed"))
+        left, found = np.arange(len(key)), []
         for step in range(1, NEIGHBOURS + 1):
-            a = np.flatnonzero(key[step:] == key[:-step])
-            good = possible(n, place, a, a + step, percent)
-            pairs.append((a[good], a[good] + step))
-        a, b = distinct_pairs(sets, pairs)
+            left = left[left + step < len(key)]
+            # Under a key sizes rise, so once a partner is too large, all later ones are.
+            left = left[(key[left] == key[left + step]) & (n[left] * 100 >= n[left + step] * percent)]
+            found.append(np.stack([left, left + step]))
+        left, right = np.concatenate(found, axis=1)
+        # Shared tokens lie in both prefixes or behind the prefix that ends first.
+        behind = n - prefix_length(n, percent)
+        needed = least_overlap(n[left], n[right], percent) - np.maximum(behind[left], behind[right])
+        needed[mixed_prefix[left] | mixed_prefix[right]] = 0
+        pairs = pa.table({"a": np.minimum(sets[left], sets[right]), "b": np.maximum(sets[left], sets[right]),
+                          "needed": needed, "possible": possible(n, place, left, right, percent)})
+        pairs = pairs.group_by(["a", "b"]).aggregate([("needed", "max"), ("possible", "max"), ("needed", "count")])
         _, run_of, length = np.unique(key, return_inverse=True, return_counts=True)
-        long = length[run_of] > NEIGHBOURS + 1
-        none, rest = np.full(len(a), None), np.full(int(long.sum()), None)
-        column = lambda x, y: pa.array(np.concatenate([x, y]), pa.int64())
-        return pa.table({"a": column(a, sets[long]), "b": column(b, rest), "key": column(none, key[long]),
-                         "n": column(none, n[long]), "place": column(none, place[long])})
+        crowded = table.filter(pa.array(length[run_of] > NEIGHBOURS + 1))
+        pairs = pairs.select(["a", "b", "needed_count", "needed_max", "possible_max"]).rename_columns(
+            ["a", "b", "shared", "needed", "possible"])
+        crowded = crowded.select(["set", "key", "n", "place"]).rename_columns(["a", "key", "n", "place"])
+        return pa.concat_tables([pairs, crowded], promote_options="default").select(
+            ["a", "b", "shared", "needed", "possible", "key", "n", "place"])
 
     return run
 
 
+def distinct_pairs(sets: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    a, b = (sets[np.concatenate(side)] for side in zip(*pairs))
+    return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+
+
 def unconnected_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
     """All pairs under each key whose sets are in different components and can be similar."""
 
@@ -289,21 +312,27 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = indexed.select("id", "text_hash", "set", "n")
 
     classes = indexed.filter("n > 0").select("set", "n", "keys", "places").dropDuplicates(["set"])
+    classes = classes.withColumn("mixed", F.exists("places", lambda p: p < 0))
     keys = indexed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, keys // KEYS_PER_GROUP)
     group = F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group")
-    postings = classes.select("set", "n", F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
-        "set", "n", F.col("k.keys").alias("key"), F.col("k.places").alias("place"))
+    postings = classes.select("set", "n", "mixed", F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
+        "set", "n", "mixed", F.col("k.keys").alias("key"), F.col("k.places").alias("place"))
     met = materialize(postings.groupBy(group).applyInArrow(
-        neighbours(percent), "a long, b long, key long, n long, place long"), "neighbours")
-    candidates = met.filter("b is not null").select("a", "b").distinct()
+        neighbours(percent), "a long, b long, shared long, needed long, possible boolean, key long, n long, place int"),
+        "neighbours")
+    candidates = met.filter("b is not null").groupBy("a", "b").agg(
+        F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.max("possible").alias("possible"))
+    candidates = materialize(candidates.filter("possible and shared >= needed").select("a", "b"), "candidates")
     crowded = met.filter("b is null").select(F.col("a").alias("set"), "key", "n", "place")
 
     # One document of each class that may have links is read again for its whole set.
-    wanted = met.select(F.explode(F.array("a", "b")).alias("set")).filter("set is not null").distinct()
+    wanted = candidates.select("a").union(candidates.select("b")).union(crowded.select("set")).distinct().toDF("set")
     chosen = (members.join(wanted, "set").groupBy("set").agg(F.min(F.struct("id", "text_hash")).alias("one"))
               .select("set", F.col("one.id").alias("chosen_id"), F.col("one.text_hash").alias("chosen_hash")))
     chosen = materialize(chosen, "chosen")
+    if chosen.count() <= MAX_BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
     same = texts["id"].eqNullSafe(chosen["chosen_id"]) & (texts["text_hash"] == chosen["chosen_hash"])
     sets = texts.join(chosen, same).select("set", "words").mapInArrow(token_lists(size), "set long, tokens array<long>")
     sets = materialize(sets.dropDuplicates(["set"]), "whole-sets")
