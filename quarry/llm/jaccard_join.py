@@ -41,6 +41,10 @@ MAX_BROADCAST_ROWS = 2_000_000
 TOKENS_AT_ONCE = 4_000_000
 KEYS_PER_GROUP = 1_000_000
 
+#: Keys that agree in these bits are searched together. Keys made of two tokens have them from the
+#: first one, so a pair of sets that shares many such keys is found in few groups.
+GROUP_BITS = 0xFFFFFF
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,7 +141,8 @@ def prefix_keys(tokens: np.ndarray, classes: np.ndarray, percent: int) -> tuple[
         if len(tokens) * percent <= MAX_PAIRED_SET * 100:
             common = tokens[rare:prefix + 1]
             first, second = np.triu_indices(len(common), 1)
-            keys.append(mixed(common[first], common[second]))
+            rest = mixed(common[first], common[second]) & ~np.uint64(GROUP_BITS)
+            keys.append(rest | common[first] & np.uint64(GROUP_BITS))
             places.append(-1 - (rare + second - 1))
         if len(tokens) > MAX_PAIRED_SET:
             keys.append(tokens[rare:prefix])
@@ -315,7 +320,7 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = classes.withColumn("mixed", F.exists("places", lambda p: p < 0))
     keys = indexed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, keys // KEYS_PER_GROUP)
-    group = F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group")
+    group = F.pmod(F.xxhash64(F.col("key").bitwiseAND(GROUP_BITS)), F.lit(groups)).alias("group")
     postings = classes.select("set", "n", "mixed", F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
         "set", "n", "mixed", F.col("k.keys").alias("key"), F.col("k.places").alias("place"))
     met = materialize(postings.groupBy(group).applyInArrow(
