@@ -70,9 +70,9 @@ def scan(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col:
     words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"),
                         normalised_words(text).alias("words"))
     # One array of fingerprints: for each window length in turn, one for every word of the text.
-    prints = bind(word_hashes(F.col("words")), lambda h: F.flatten(F.array(*(
-        F.transform(h, lambda _, i, n=n: fingerprint(h, i, n)) for n in lengths)))
-        if len(lengths) > 1 else F.transform(h, lambda _, i: fingerprint(h, i, lengths[0])))
+    of_length = lambda h, n: F.transform(h, lambda _, i: fingerprint(h, i, n))
+    prints = bind(word_hashes(F.col("words")), lambda h: of_length(h, lengths[0]) if len(lengths) == 1 else F.concat(
+        *(of_length(h, n) for n in lengths)))
     looked_up = (words.select("id", "text_hash", "words", F.posexplode_outer(prints).alias("at", "print"))
                  .join(table, "print", "left")
                  .filter(F.col("windows").isNotNull() | (F.coalesce("at", F.lit(0)) == 0)))

@@ -28,6 +28,13 @@ PATTERNS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: Wider forms of the same data, which need the tagger's word for it.
+PLAUSIBLE = {
+    "email": re.compile(r"[^\s@]+@[^\s@]+\.[^\s@]+"),
+    "ip": re.compile(r"[0-9]+(\.[0-9]+){3}"),
+    "card": re.compile(r"[0-9][0-9 .-]+[0-9]"),
+    "phone": re.compile(r"[(0-9][0-9 ().-]+[0-9]"),
+}
 #: Characters of context on each side of a digit or @.
 MARGIN = 24
 WINDOW, STRIDE = 64, 32
@@ -238,11 +245,27 @@ def other_forms(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]
             yield text[:start] + other + text[end:], [(kind, start, start + len(other))]
 
 
+def is_new(text: str, span: Span, known: list[Span]) -> bool:
+    """Whether a tagged span is whole, plausible and away from all known ones."""
+    kind, start, end = span
+    content = text[start:end]
+    whole = not (text[start - 1:start] + content[:1]).isalnum() and not (content[-1:] + text[end:end + 1]).isalnum()
+    grouped = kind != "phone" or len(re.findall("[0-9]+", content)) > 1
+    return (whole and grouped and bool(PLAUSIBLE[kind].fullmatch(content)) and is_valid(kind, content)
+            and all(end <= a or start >= b for _, a, b in known))
+
+
 def fit_tagger(examples: list[str]) -> Tagger | None:
-    """A tagger trained on regions of text, labelled by the patterns; none without any labels."""
+    """A tagger trained on regions of text, labelled by the patterns; none without any labels.
+
+    A region with plausible data that no pattern knows is no example: its label is what the
+    tagger has to find out."""
     codes, tags, labelled = [], [], False
     for example in examples:
-        for text, spans in other_forms(example, pattern_spans(example)):
+        known = pattern_spans(example)
+        if any(is_new(example, (kind, *m.span()), known) for kind in KINDS for m in PLAUSIBLE[kind].finditer(example)):
+            continue
+        for text, spans in other_forms(example, known):
             labelled = labelled or bool(spans)
             line, truth = encode(text), tags_of(len(text), spans)
             for start in windows_of(len(text)):
@@ -284,18 +307,6 @@ def tagged_spans(tagger: Tagger, texts: list[str], at_once: int = 512) -> list[l
     return found
 
 
-def is_new(text: str, span: Span, known: list[Span]) -> bool:
-    """Whether a tagged span is whole, plausible and away from all known ones."""
-    kind, start, end = span
-    content = text[start:end]
-    whole = not (text[start - 1:start] + content[:1]).isalnum() and not (content[-1:] + text[end:end + 1]).isalnum()
-    form = {"email": r"[^\s@]+@[^\s@]+\.[^\s@]+", "ip": r"[0-9]+(\.[0-9]+){3}", "card": r"[0-9][0-9 .-]+[0-9]",
-            "phone": r"[(0-9][0-9 ().-]+[0-9]"}[kind]
-    grouped = kind != "phone" or len(re.findall("[0-9]+", content)) > 1
-    return (whole and grouped and bool(re.fullmatch(form, content)) and is_valid(kind, content)
-            and all(end <= a or start >= b for _, a, b in known))
-
-
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``base`` and ``more`` of every row: spans (kind, start, end in code points, end
     exclusive) that the patterns find and those that only the tagger finds.

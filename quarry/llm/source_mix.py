@@ -116,7 +116,7 @@ def inverse_range(index: Column) -> Column:
 def add_copies(docs: DataFrame, plan: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text",
                source_col: str = "source") -> DataFrame:
     """``docs`` with the columns of ``plan`` and, as ``name``, how often the mix takes each row."""
-    rank = odds(uniform(F.col(id_col), text_of(text_col))) / odds(F.col("mix.inclusion"))
+    rank = F.try_divide(odds(uniform(F.col(id_col), text_of(text_col))), odds(F.col("mix.inclusion")))
     more = (rank <= F.col("mix.last_rank")) | (rank == F.col("mix.extra_rank"))
     plan = plan.select(F.struct("*").alias("mix"))
     joined = docs.join(plan, docs[source_col].eqNullSafe(plan["mix.source"]), "left")
