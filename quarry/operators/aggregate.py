@@ -183,8 +183,10 @@ def sort_rows(df: DataFrame, keys: Sequence) -> DataFrame:
 
 
 def head_tail(df: DataFrame, n: int, order_by: Sequence, last: bool = False) -> DataFrame:
-    """The first (or last) ``n`` rows under an explicit order; a distributed top-n."""
+    """The first (or last) ``n`` rows under an explicit order; a distributed top-n. Missing values
+    sort last, so ``last`` returns them first."""
     keys = [(k, "asc") if isinstance(k, str) else k for k in order_by]
-    if last:
-        keys = [(k, "asc" if d == "desc" else "desc") for k, d in keys]
-    return sort_rows(df, keys).limit(n)
+    if not last:
+        return sort_rows(df, keys).limit(n)
+    backwards = [F.col(k).asc_nulls_first() if d == "desc" else F.col(k).desc_nulls_first() for k, d in keys]
+    return df.orderBy(*backwards).limit(n)

@@ -79,7 +79,7 @@ def levene_and_t_test(df: DataFrame, sample: str, value: str, a="A", b="B", alph
     grand = (na * F.col("d_mean_a") + nb * F.col("d_mean_b")) / (na + nb)
     between = na * F.pow(F.col("d_mean_a") - grand, 2) + nb * F.pow(F.col("d_mean_b") - grand, 2)
     within = (na - 1) * F.col("d_var_a") + (nb - 1) * F.col("d_var_b")
-    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2)
+    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & (F.col("var_a") > 0) & (F.col("var_b") > 0)
     lev_f = F.when(ok & (within > 0), between / (within / (na + nb - 2)))
     lev_p = f_upper_tail(lev_f, F.lit(1.0), na + nb - 2)
     s = both.select("n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b",
@@ -91,7 +91,7 @@ def levene_and_t_test(df: DataFrame, sample: str, value: str, a="A", b="B", alph
     wa, wb = F.col("var_a") / na, F.col("var_b") / nb
     se_welch = F.sqrt(wa + wb)
     welch_df = F.pow(wa + wb, 2) / (F.pow(wa, 2) / (na - 1) + F.pow(wb, 2) / (nb - 1))
-    valid = ok & (F.col("var_a") > 0) & (F.col("var_b") > 0) & F.col("equal_var").isNotNull()
+    valid = ok & F.col("equal_var").isNotNull()
     diff = F.col("mean_a") - F.col("mean_b")
     t_stat = F.when(valid, F.when(F.col("equal_var"), diff / se_student).otherwise(diff / se_welch))
     dof = F.when(valid, F.when(F.col("equal_var"), na + nb - 2).otherwise(welch_df))

@@ -100,8 +100,11 @@ def _bin_expr(c: str, bins: int):
     v = F.col(c).cast("double")
     width = (F.col(f"_{c}_hi") - F.col(f"_{c}_lo")) / bins
     raw = F.floor(F.try_divide(v - F.col(f"_{c}_lo"), width))
-    k = F.when(F.col(f"_{c}_hi") == F.col(f"_{c}_lo"), F.lit(0)).otherwise(
-        F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
+    near = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
+    # Rounding can put a value on an edge one bin off; the edges themselves decide.
+    edge = lambda k: F.col(f"_{c}_lo") + k * width
+    k = (F.when(F.col(f"_{c}_hi") == F.col(f"_{c}_lo"), F.lit(0)).when(v < edge(near), near - 1)
+         .when((v >= edge(near + 1)) & (near < bins - 1), near + 1).otherwise(near))
     return F.when(v.isNotNull(), k.cast("int"))
 
 

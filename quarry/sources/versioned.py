@@ -61,8 +61,12 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, per: Sequenc
     if rows is None:
         return None
     per = list(per)
+    if not per:
+        # The log names the version, so one without rows counts too and older folders are skipped.
+        newest = spark.read.schema(_COMMITS).json(f"{root}/_commits").agg(F.max("version")).first()[0]
+        return rows.where(F.col(VERSION) == newest).select(*schema.fieldNames())
     latest = rows.groupBy(*per).agg(F.max(VERSION).alias(VERSION))
-    picked = rows.join(F.broadcast(latest) if not per else latest, on=[*per, VERSION], how="left_semi")
+    picked = rows.join(latest, on=[*per, VERSION], how="left_semi")
     return picked.select(*schema.fieldNames())
 
 
