@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+#: Folders that the innermost ``temporary_tables`` block removes at its end.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
 
 def build_session(master: str | None = "local[*]", app_name: str = "quarry",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -73,11 +79,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str = "materialized"):
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``materialize`` writes inside the block when it ends. What
+    must outlive the block is written with ``keep=True``; DataFrames that still read one of
+    the other tables can't be used afterwards."""
+    written: list[str] = []
+    outer = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        context = spark.sparkContext
+        for path in written:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df, name: str = "materialized", keep: bool = False):
     """Write ``df`` once as a Parquet table in a new folder under the shared directory
     and return the table read back: one job, and the lineage is cut there. Meant for
-    small intermediate results reused by a larger plan."""
+    intermediate results reused by a larger plan. Inside ``temporary_tables`` the table
+    goes with the block, unless ``keep`` is set."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    written = _temporary.get()
+    if written is not None and not keep:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
