@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text import ascii_lower, blank_separated_words, fresh_name, read_corpus, text_of
-from quarry.session import materialize
+from quarry.session import materialize, temporary_tables
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
@@ -357,15 +357,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``id``, ``text_hash`` and ``n`` of every row with its ``component``, the smallest id that
     links lead to. Rows without words keep their own id, also a null one."""
-    members, components = similarity_join(docs, id_col, text_col, size, percent)
-    classes = members.filter("n > 0").groupBy("set").agg(F.min("id").alias("first"))
-    linked = components.join(classes, components["node"] == classes["set"]).select("node", "root", "first")
-    smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
-    linked = linked.join(smallest, "root").select(F.col("node").alias("set"), "smallest")
-    classes = materialize(classes.join(linked, "set", "left").select(
-        "set", F.coalesce("smallest", "first").alias("component")), "components")
-    return members.join(classes, "set", "left").select(
-        "id", "text_hash", "n", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component"))
+    with temporary_tables(docs.sparkSession):
+        members, components = similarity_join(docs, id_col, text_col, size, percent)
+        classes = members.filter("n > 0").groupBy("set").agg(F.min("id").alias("first"))
+        linked = components.join(classes, components["node"] == classes["set"]).select("node", "root", "first")
+        smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
+        linked = linked.join(smallest, "root").select(F.col("node").alias("set"), "smallest")
+        classes = materialize(classes.join(linked, "set", "left").select(
+            "set", F.coalesce("smallest", "first").alias("component")), "components")
+        component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component")
+        groups = members.join(classes, "set", "left").select("id", "text_hash", "n", component)
+        return materialize(groups, "near-duplicate-groups", keep=True)
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text import bind, blank_separated_words, fresh_name, read_corpus, text_of
-from quarry.session import materialize
+from quarry.session import materialize, temporary_tables
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -166,9 +166,10 @@ def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows that ``judge`` rejects; all columns stay as they are."""
     key, text_hash = fresh_name(docs, "judged_id"), fresh_name(docs, "judged_text")
-    verdicts = judge(docs, id_col, text_col, lang_col)
-    rejected = materialize(verdicts.filter(~F.col("kept")).select(
-        F.col("id").alias(key), F.col("text_hash").alias(text_hash)).distinct(), "rejected")
+    with temporary_tables(docs.sparkSession):
+        verdicts = judge(docs, id_col, text_col, lang_col)
+        rejected = materialize(verdicts.filter(~F.col("kept")).select(
+            F.col("id").alias(key), F.col("text_hash").alias(text_hash)).distinct(), "rejected", keep=True)
     same = docs[id_col].eqNullSafe(rejected[key]) & (F.xxhash64(text_of(docs[text_col])) == rejected[text_hash])
     return docs.join(rejected, same, "left_anti")
 
