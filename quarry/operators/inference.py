@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.distributions import f_upper_tail, normal_quantile, normal_sf, student_t_two_sided_p
 from quarry.operators._util import as_list, attach_by_key, safe_div
-from quarry.operators.quantiles import DEFAULT_BUCKETS, group_median, ranked_values
+from quarry.operators.quantiles import group_median, ranked_values
 
 
 def mann_whitney_u(df: DataFrame, sample: str, value: str, first, second, by=None,
-                   buckets: int | str = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """One-sided Mann-Whitney U test that sample ``first`` tends to be greater.
 
     Mid-ranks over the pooled values, U = R1 - n1(n1+1)/2, tie-corrected variance

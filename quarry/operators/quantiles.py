@@ -20,26 +20,22 @@ from pyspark.sql import functions as F
 from quarry.operators._util import as_list, attach_by_key, attach_one_row, safe_div
 from quarry.session import materialize
 
-DEFAULT_BUCKETS = 128
-
 
 def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column | None] | None = None,
-                  below: Sequence[str] | None = None, buckets: int | str = DEFAULT_BUCKETS) -> DataFrame:
+                  below: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
     """One row per group and distinct non-null ``value``.
 
     ``counts`` maps an output name to a row condition (None = every row). For each name
     in ``below`` the result has ``below_<name>``: rows of that count with a strictly
     smaller value in the same group, and ``total_<name>``: rows of that count in the
-    group. Rows with a null value or group key are ignored.
+    group. Rows with a null value or group key are ignored. Values are ranked in
+    ``buckets`` ranges per group, by default as many as there are shuffle partitions.
     """
     by = as_list(by)
     counts = counts or {"n": None}
     below = list(below) if below is not None else list(counts)
-    if buckets == "auto":
-        # With few distinct values per group a single bucket (a window over at most
-        # IN_MEMORY_MAX_DISTINCT rows per group) needs no split points.
-        small = max_distinct_per_group(df, value, by) * 1.05 <= IN_MEMORY_MAX_DISTINCT
-        buckets = 1 if small else DEFAULT_BUCKETS
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = df.where(F.col(value).isNotNull())
     for k in by:
         data = data.where(F.col(k).isNotNull())
@@ -86,68 +82,14 @@ def _prob_label(p: float) -> str:
     return ("p" + repr(float(p))).replace(".", "_").replace("-", "m")
 
 
-# Largest number of distinct values per group for which Spark's in-memory exact
-# percentile (a value -> count map per group and task) is used.
-IN_MEMORY_MAX_DISTINCT = 1_000_000
-
-
-def max_distinct_per_group(df: DataFrame, value: str, by=None) -> int:
-    """An upper estimate (HyperLogLog, 2% error, bounded memory) of the largest number
-    of distinct non-null values in any group. One small job."""
-    by = as_list(by)
-    data = df.where(F.col(value).isNotNull())
-    per_group = data.groupBy(*by).agg(F.approx_count_distinct(value, 0.02).alias("_d"))
-    top = per_group.agg(F.max("_d")).collect()[0][0]
-    return int(top or 0)
-
-
-def choose_methods(df: DataFrame, specs: Sequence[tuple[str, object]]) -> list[str]:
-    """The quantile method for several ``(value, by)`` pairs from one aggregate.
-
-    Distinct values are estimated per group of all ``by`` columns together; summed up to
-    each pair's own groups they give an upper bound. Distinct counts over ``df`` also
-    bound those of any subset of its rows, so the result holds for later filtered
-    versions of ``df`` too.
-    """
-    fine = []
-    for _, by in specs:
-        fine += [k for k in as_list(by) if k not in fine]
-    per_fine = df.groupBy(*fine).agg(*[F.approx_count_distinct(v, 0.02).alias(f"_d{i}")
-                                       for i, (v, _) in enumerate(specs)])
-    parts = []
-    for i, (_, by) in enumerate(specs):
-        per_group = per_fine.groupBy(*as_list(by)).agg(F.sum(f"_d{i}").alias("_d"))
-        parts.append(per_group.agg(F.max("_d").alias("d")).select(F.lit(i).alias("i"), "d"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found = {r.i: int(r.d or 0) for r in union.collect()}
-    return ["in_memory" if found.get(i, 0) * 1.05 <= IN_MEMORY_MAX_DISTINCT else "distributed"
-            for i in range(len(specs))]
-
-
-def choose_method(df: DataFrame, value: str, by=None, method: str = "auto") -> str:
-    if method != "auto":
-        return method
-    bound = max_distinct_per_group(df, value, by)
-    return "in_memory" if bound * 1.05 <= IN_MEMORY_MAX_DISTINCT else "distributed"
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
-                    buckets: int = DEFAULT_BUCKETS, method: str = "auto") -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact quantiles per group: one row per group and p, columns ``(*by, p, value)``.
 
     The p quantile of n sorted values x_0..x_{n-1} is x_k + (x_{k+1} - x_k)·f at position
     p·(n-1) = k + f. Groups without a non-null value produce no row.
-
-    ``method``: 'distributed' ranks through :func:`ranked_values` and never holds a group
-    in one task; 'in_memory' uses Spark's exact ``percentile``, which keeps a map of a
-    group's distinct values; 'auto' takes 'in_memory' only when a HyperLogLog estimate
-    proves every group has at most ``IN_MEMORY_MAX_DISTINCT`` distinct values.
     """
     by = as_list(by)
-    if choose_method(df, value, by, method) == "in_memory":
-        return _in_memory_quantiles(df, value, probs, by)
     ranked = ranked_values(df, value, by, buckets=buckets)
     targets = F.array(*[F.lit(float(p)) for p in probs])
 
@@ -174,33 +116,23 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
     return picked.select(*by, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("value"))
 
 
-def _in_memory_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: list[str]) -> DataFrame:
-    data = df.where(F.col(value).isNotNull())
-    for k in by:
-        data = data.where(F.col(k).isNotNull())
-    targets = [float(p) for p in probs]
-    arr = data.groupBy(*by).agg(F.percentile(F.col(value).cast("double"), targets).alias("_q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in targets]).alias("p"), F.col("_q").alias("value"))
-    return arr.select(*by, F.inline(pairs)).select(*by, "p", F.col("value").cast("double").alias("value"))
-
-
 def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by=None,
-                     buckets: int = DEFAULT_BUCKETS, method: str = "auto") -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Exact quantiles per group as named columns, e.g. ``{'q1': .25, 'q3': .75}``."""
     by = as_list(by)
-    long = exact_quantiles(df, value, list(probs.values()), by, buckets, method)
+    long = exact_quantiles(df, value, list(probs.values()), by, buckets)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name)
             for name, p in probs.items()]
     return long.groupBy(*by).agg(*aggs)
 
 
 def group_median(df: DataFrame, value: str, by=None, name: str = "median",
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
     return quantile_columns(df, value, {name: 0.5}, by, buckets)
 
 
-def describe_numeric(df: DataFrame, value: str, by=None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def describe_numeric(df: DataFrame, value: str, by=None, buckets: int | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of ``value`` per group.
 
     One row per group with at least one non-null value; ``std`` is null when n = 1.
@@ -220,7 +152,7 @@ def describe_numeric(df: DataFrame, value: str, by=None, buckets: int = DEFAULT_
 
 
 def boxplot_stats(df: DataFrame, value: str, by=None, whisker: float = 1.5,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Box-plot figures per group: n, q1, median, q3, whisker ends and outlier count.
 
     Whiskers end at the most extreme data within ``whisker`` IQRs of the quartiles.
@@ -246,7 +178,7 @@ def boxplot_stats(df: DataFrame, value: str, by=None, whisker: float = 1.5,
 
 
 def trim_by_quantile(df: DataFrame, value: str, q: float, by=None, floor=None,
-                     buckets: int = DEFAULT_BUCKETS, method: str = "auto") -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Keep rows with ``floor <= value < quantile_q(value)`` of their group.
 
     The bound is strict and computed over all non-null values of the group before the
@@ -256,7 +188,7 @@ def trim_by_quantile(df: DataFrame, value: str, q: float, by=None, floor=None,
     by = as_list(by)
     # The bounds (one row per group) are written once to the shared folder, so the trimmed table's plan reads a small table instead of repeating the
     # quantile computation wherever the result is used.
-    bound = materialize(quantile_columns(df, value, {"_bound": q}, by, buckets, method), "quantile-bounds")
+    bound = materialize(quantile_columns(df, value, {"_bound": q}, by, buckets), "quantile-bounds")
     # A written table carries its real size, so the planner broadcasts it when it is small.
     kept = attach_by_key(df, bound, by)
     cond = F.col(value) < F.col("_bound")
@@ -266,7 +198,7 @@ def trim_by_quantile(df: DataFrame, value: str, q: float, by=None, floor=None,
 
 
 def iqr_fences(df: DataFrame, value: str, k: float = 2.5, extra_probs: dict[str, float] | None = None,
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """One row: n, q1, q3, iqr, lower and upper fences at ``k`` IQRs, extra quantiles, and
     the percent of values strictly below the upper fence. The lower fence is raised to
     the minimum value when it falls below it. Every figure is null when n = 0."""

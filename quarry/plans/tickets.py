@@ -19,7 +19,7 @@ from quarry.operators.inference import mann_whitney_u
 from quarry.operators.joins import convert_currency, filter_to_span, join_left
 from quarry.operators.quality import nested_copy_counts, row_attrition
 from quarry.operators.quantiles import (
-    approx_quantiles, boxplot_stats, choose_methods, describe_numeric, quantile_columns, trim_by_quantile,
+    approx_quantiles, boxplot_stats, describe_numeric, quantile_columns, trim_by_quantile,
 )
 from quarry.operators.windows import previous_value, time_bucket
 from quarry.sources.schemas import SCHEMAS
@@ -45,13 +45,12 @@ def _tables(spark: SparkSession, base_dir: str):
 def trim_bounds(orders: DataFrame, q: float = 0.99) -> DataFrame:
     """Per currency: the revenue bound (q-quantile of its non-null revenue) and the
     ticket bound (q-quantile of tickets_count over the rows kept by the revenue trim).
-    Both are written in one job to the shared folder; one row per currency."""
-    revenue_method, tickets_method = choose_methods(orders, [("revenue", "currency_code"), ("tickets_count", None)])
-    revenue_bound = quantile_columns(orders, "revenue", {"revenue_bound": q}, "currency_code",
-                                     method=revenue_method)
+    Both are written to the shared folder, the revenue bound first; one row per currency."""
+    revenue_bound = materialize(
+        quantile_columns(orders, "revenue", {"revenue_bound": q}, "currency_code"), "order-revenue-bounds")
     kept = orders.join(revenue_bound, on="currency_code").where(
         (F.col("revenue") >= 0) & (F.col("revenue") < F.col("revenue_bound")))
-    tickets_bound = quantile_columns(kept, "tickets_count", {"tickets_bound": q}, method=tickets_method)
+    tickets_bound = quantile_columns(kept, "tickets_count", {"tickets_bound": q})
     return materialize(revenue_bound.crossJoin(tickets_bound), "order-trim-bounds")
 
 

@@ -20,7 +20,7 @@ values = st.lists(st.tuples(st.sampled_from(["a", "b", None]),
 @given(rows=values, parts=st.integers(1, 4), buckets=st.sampled_from([1, 3, 16]))
 def test_quantiles_equal_numpy_for_any_partitioning(spark, rows, parts, buckets):
     df = spark.createDataFrame(rows, "g string, v double").repartition(parts)
-    got = exact_quantiles(df, "v", [0.0, 0.3, 0.5, 0.99, 1.0], "g", buckets=buckets, method="distributed").collect()
+    got = exact_quantiles(df, "v", [0.0, 0.3, 0.5, 0.99, 1.0], "g", buckets=buckets).collect()
     for r in got:
         vals = np.array([v for g, v in rows if g == r.g and v is not None])
         assert r.value == pytest.approx(float(np.quantile(vals, r.p)), rel=1e-9, abs=1e-9)

@@ -21,14 +21,13 @@ def _rows(seed=7):
     return rows
 
 
-@pytest.mark.parametrize("buckets,method", [(1, "distributed"), (4, "distributed"), (128, "distributed"),
-                                            (128, "in_memory"), (128, "auto")])
-def test_exact_quantiles_match_numpy(spark, buckets, method):
+@pytest.mark.parametrize("buckets", [1, 4, 128, None])
+def test_exact_quantiles_match_numpy(spark, buckets):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
     got = {(r.g, r.p): r.value
-           for r in exact_quantiles(df, "v", probs, "g", buckets=buckets, method=method).collect()}
+           for r in exact_quantiles(df, "v", probs, "g", buckets=buckets).collect()}
     groups = {g for g, v in rows if g is not None and v is not None}
     assert {g for g, _ in got} == groups
     for g in groups:
@@ -37,14 +36,9 @@ def test_exact_quantiles_match_numpy(spark, buckets, method):
             assert got[(g, p)] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
 
 
-def test_auto_method_picks_distributed_for_many_distinct_values(spark, monkeypatch):
-    import quarry.operators.quantiles as q
-
+def test_quantiles_of_many_distinct_values(spark):
     df = spark.range(5000).selectExpr("cast(id as double) as v")
-    assert q.choose_method(df, "v") == "in_memory"
-    monkeypatch.setattr(q, "IN_MEMORY_MAX_DISTINCT", 1000)
-    assert q.choose_method(df, "v") == "distributed"
-    got = q.exact_quantiles(df, "v", [0.5, 0.99]).collect()
+    got = exact_quantiles(df, "v", [0.5, 0.99]).collect()
     assert {r.p: r.value for r in got} == {0.5: 2499.5, 0.99: float(np.quantile(np.arange(5000), 0.99))}
 
 
