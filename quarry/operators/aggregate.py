@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,14 +67,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     return rank_rows(df.orderBy(*order).limit(k), order, name)
 
 
-def pivot_counts(df: DataFrame, index: Sequence[str], column: str, values: dict[str, object],
-                 agg: Column | None = None) -> DataFrame:
+def pivot_counts(df: DataFrame, index: Sequence[str], column: str, values: dict[str, object]) -> DataFrame:
     """Long to wide with an explicit value list: one column per ``values`` entry
     (output name -> value of ``column``), 0 where a cell has no rows."""
-    agg = agg if agg is not None else F.count(F.lit(1))
-    wide = df.groupBy(*index).pivot(column, list(values.values())).agg(agg)
-    return wide.select(*index, *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("bigint").alias(n)
-                                 for n, v in values.items()])
+    return df.groupBy(*index).agg(*[F.count_if(F.col(column) == F.lit(v)).alias(n) for n, v in values.items()])
+
+
+def pivot_wide(df: DataFrame, index: Sequence[str], column: str, values: dict[str, object], value: str,
+               agg: Callable[[Column], Column] = F.avg, overall: str | None = None) -> DataFrame:
+    """Long to wide like :func:`pivot_counts`, with ``agg`` of ``value`` in the cells, null
+    where a cell has no value. ``overall`` names a column for all rows of the index."""
+    cells = [agg(F.when(F.col(column) == F.lit(v), F.col(value))).alias(n) for n, v in values.items()]
+    return df.groupBy(*index).agg(*cells, *([agg(F.col(value)).alias(overall)] if overall else []))
 
 
 def histogram(df: DataFrame, col: str, bins: int, name: str = "rows", by=None) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators._util import attach_one_row, safe_div
@@ -91,6 +93,23 @@ def intersect_keys(left: DataFrame, left_key: str, right: DataFrame, right_key:
     return a.intersect(b)
 
 
+def role_overlap(df: DataFrame, key: str, roles: dict[str, Column], name: str = "keys") -> DataFrame:
+    """Distinct non-null keys in every combination of ``roles`` (name -> row condition).
+
+    A key has a role when one of its rows meets the condition, and counts in each
+    combination of its roles, whatever others it has. ``share`` is the part of the keys
+    with any role. One shuffle on the key; a row per combination, smallest first.
+    """
+    has = [F.max(F.coalesce(cond, F.lit(False))).alias(role) for role, cond in roles.items()]
+    member = df.where(F.col(key).isNotNull()).groupBy(key).agg(*has)
+    combos = [c for size in range(1, len(roles) + 1) for c in combinations(roles, size)]
+    counts = member.agg(F.count_if(reduce(Column.__or__, map(F.col, roles))).alias("_any"),
+                        *[F.count_if(reduce(Column.__and__, map(F.col, c))).alias("+".join(c)) for c in combos])
+    rows = F.stack(F.lit(len(combos)), *[x for c in combos for x in (F.lit("+".join(c)), F.col("+".join(c)))])
+    return counts.select("_any", rows.alias("roles", name)).select(
+        "roles", name, safe_div(F.col(name), F.col("_any")).alias("share"))
+
+
 def key_overlap_many(tables: dict[str, tuple[DataFrame, str]], main: str | None = None) -> DataFrame:
     """Assess a join key across several tables in one shuffle on the key.
 

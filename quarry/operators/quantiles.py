@@ -219,6 +219,19 @@ def iqr_fences(df: DataFrame, value: str, k: float = 2.5, extra_probs: dict[str,
         F.when(F.col("n") > 0, 100.0 * safe_div(F.col("_below"), F.col("n"))).alias("pct_below_upper"))
 
 
+def descending_rank(df: DataFrame, value: str, by=None, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1 + rows of the group with a larger ``value`` (ties share a rank).
+
+    Ranks come from the distinct values, so no task sorts a whole group. ``df``, an
+    aggregated table, is written once to the shared folder, as it is read twice.
+    """
+    by = as_list(by)
+    rows = materialize(df, "ranked-rows")
+    ranks = ranked_values(rows, value, by).select(
+        *by, value, (1 + F.col("total_n") - F.col("below_n") - F.col("n")).cast("bigint").alias(name))
+    return rows.join(ranks, on=[*by, value], how="left")
+
+
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
                      accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles (Greenwald-Khanna, bounded memory per group): actual data

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.flags import threshold_flag
@@ -16,9 +16,10 @@ from quarry.operators._util import attach_one_row, safe_div
 from quarry.operators.aggregate import value_counts
 from quarry.operators.inference import levene_and_t_test, proportion_z_test, sample_size_per_arm
 from quarry.operators.windows import ordinal_within_key, time_bucket
-from quarry.plans._jobs import read_output, write_table
+from quarry.session import scratch_path
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
+from quarry.sources.versioned import read_output, write_table
 
 SESSION_COLUMNS = SCHEMAS["app_sessions"].fieldNames()
 GOOD_PAGES = 4
@@ -338,6 +339,11 @@ def run_app_sessions_load(spark: SparkSession, base_dir: str, out_dir: str) -> D
     return read_output(spark, f"{out_dir}/sessions", valid)
 
 
+def app_sessions_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid sessions as the load job wrote them, in a new shared folder."""
+    return run_app_sessions_load(spark, base_dir, scratch_path(spark, "app-sessions"))
+
+
 def _section(df: DataFrame, section: str, item, value) -> DataFrame:
     item_col = F.lit(item) if isinstance(item, str) and not item.startswith("col:") else F.col(item[4:])
     return df.select(F.lit(section).alias("section"), item_col.cast("string").alias("item"),
@@ -383,6 +389,39 @@ WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND session_date IS NOT NUL
 """
 
 
+def retention(sessions: DataFrame) -> DataFrame:
+    """Share of the users installed on a day who had a session on each later day.
+
+    Sessions are first reduced to one row per user and day, so the window over a user's
+    days is small however many sessions the user had."""
+    days = sessions.where(F.col("user_id").isNotNull()).groupBy("user_id", "session_date").agg(
+        F.min("install_date").alias("_install"))
+    user = Window.partitionBy("user_id")
+    placed = days.withColumns({"install_day": F.min("_install").over(user),
+                               "_first": (F.row_number().over(user.orderBy("session_date")) == 1).cast("int")})
+    per = placed.where(F.col("install_day").isNotNull()).groupBy("install_day", "session_date").agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("_first").alias("_first"))
+    cohort = F.sum("_first").over(Window.partitionBy("install_day"))
+    return per.withColumns({"cohort_users": cohort, "day_number": F.datediff("session_date", "install_day")}).where(
+        F.col("day_number") >= 0).select("install_day", "day_number", "cohort_users", "active_users",
+                                         safe_div(F.col("active_users"), F.col("cohort_users")).alias("retention"))
+
+
+def app_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention of app users by install day."""
+    return retention(_sessions(spark, base_dir))
+
+
+APP_RETENTION_COHORTS_SQL = """
+WITH u AS (SELECT user_id, min(install_date) AS install_day FROM app_sessions WHERE user_id IS NOT NULL GROUP BY user_id),
+c AS (SELECT install_day, count(*) AS cohort_users FROM u GROUP BY install_day),
+a AS (SELECT u.install_day, CAST(s.session_date - u.install_day AS INTEGER) AS day_number, count(DISTINCT s.user_id) AS active_users
+      FROM app_sessions s JOIN u USING (user_id) WHERE s.session_date >= u.install_day GROUP BY ALL)
+SELECT install_day, day_number, cohort_users, active_users, active_users / cohort_users AS retention
+FROM a JOIN c USING (install_day)
+"""
+
+
 def daily_sessions_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct sessions and users per test day and arm: the daily samples behind the
     traffic t-test, for monitoring the split."""

@@ -12,10 +12,10 @@ from quarry.operators.aggregate import top_k
 from quarry.operators.clean import impute_group_mean
 from quarry.operators.quality import copy_count, distinct_values, null_profile, row_attrition, schema_profile
 from quarry.operators.sampling import sample_rows
-from quarry.plans._jobs import read_output, write_table
-from quarry.session import materialize
+from quarry.session import materialize, scratch_path
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
+from quarry.sources.versioned import read_output, write_table
 
 RAW_COLUMNS = SCHEMAS["games"].fieldNames()
 # Score bands: high, medium, low, and no score.
@@ -157,14 +157,24 @@ def games_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def run_games_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def write_clean_games(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Job: read the raw catalogue (sales and user scores as text), write the clean
-    catalogue and the per-stage row counts under ``out_dir``; return the counts."""
+    catalogue and the per-stage row counts under ``out_dir``; return both written tables."""
     raw = _games(spark, base_dir)
-    stages = attrition(raw)
-    write_table(clean_games(raw), f"{out_dir}/games_clean")
+    clean, stages = clean_games(raw), attrition(raw)
+    write_table(clean, f"{out_dir}/games_clean")
     write_table(stages, f"{out_dir}/games_row_attrition")
-    return read_output(spark, f"{out_dir}/games_row_attrition", stages)
+    return read_output(spark, f"{out_dir}/games_clean", clean), read_output(spark, f"{out_dir}/games_row_attrition", stages)
+
+
+def run_games_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run :func:`write_clean_games` and return the rows kept after each stage."""
+    return write_clean_games(spark, base_dir, out_dir)[1]
+
+
+def games_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean catalogue as the cleaning job wrote it, in a new shared folder."""
+    return write_clean_games(spark, base_dir, scratch_path(spark, "games"))[0]
 
 
 # ------------------------------------- the same results in DuckDB SQL (used by the tests)

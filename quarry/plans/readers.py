@@ -10,7 +10,9 @@ from quarry.operators.clean import dedup_keep_first
 from quarry.operators.inference import kde_density, mann_whitney_u
 from quarry.operators.quality import copy_count
 from quarry.operators.quantiles import describe_numeric
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
+from quarry.sources.versioned import read_output, write_table
 
 # The two cities compared: is reading time in the first greater than in the second?
 FIRST_CITY, SECOND_CITY = "Звонореченск", "Лесногорье"
@@ -62,6 +64,20 @@ def reader_hours_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_readers(_readers(spark, base_dir))
 
 
+def write_readers(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Job: write one row per reader to ``out_dir/readers`` and the repeated reader ids before
+    and after to ``out_dir/repeats``; return both written tables."""
+    readers, repeats = reader_hours_dedup(spark, base_dir), reader_hours_repeats(spark, base_dir)
+    write_table(readers, f"{out_dir}/readers")
+    write_table(repeats, f"{out_dir}/repeats")
+    return read_output(spark, f"{out_dir}/readers", readers), read_output(spark, f"{out_dir}/repeats", repeats)
+
+
+def readers_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per reader as the reader job wrote it, in a new shared folder."""
+    return write_readers(spark, base_dir, scratch_path(spark, "readers"))[0]
+
+
 # ------------------------------------- the same results in DuckDB SQL (used by the tests)
 
 READER_HOURS_DEDUP_SQL = """

@@ -11,13 +11,13 @@ from quarry.functions.flags import size_band
 from quarry.operators._util import safe_div
 from quarry.operators.aggregate import rank_rows, value_counts
 from quarry.operators.clean import dedup_keep_first, split_entity
-from quarry.operators.joins import key_overlap, key_overlap_many
+from quarry.operators.joins import key_overlap, key_overlap_many, role_overlap
 from quarry.operators.quality import row_attrition
 from quarry.operators.quantiles import exact_quantiles, iqr_fences, quantile_columns
-from quarry.plans._jobs import read_output, write_table
-from quarry.session import materialize
+from quarry.session import materialize, scratch_path
 from quarry.sources.schemas import COMPANY_COLUMNS, ROUND_COLUMNS
 from quarry.sources.tables import load_named_tables, read_table
+from quarry.sources.versioned import read_output, write_table
 
 # Tables the funding analysis asks for, in order; the last three may be absent.
 STARTUP_TABLES = ["company_rounds", "acquisitions", "people", "education", "degrees", "fund", "investment"]
@@ -118,6 +118,23 @@ def split_report(company_rounds: DataFrame) -> DataFrame:
             .unionByName(rnd.withColumn("table_name", F.lit("rounds"))))
 
 
+def funding_outliers(base: DataFrame, k: float = 2.5) -> DataFrame:
+    """Companies whose funding lies over ``k`` IQRs above the upper quartile of their category."""
+    data = base.where(F.col("category_code").isNotNull() & (F.col("funding_total") > 0))
+    quarts = quantile_columns(data, "funding_total", {"_q1": 0.25, "_median": 0.5, "_q3": 0.75}, "category_code")
+    fences = quarts.withColumn("upper", F.col("_q3") + k * (F.col("_q3") - F.col("_q1")))
+    return data.join(fences, on="category_code").where(F.col("funding_total") > F.col("upper")).select(
+        "company_id", "name", "category_code", "funding_total", "upper",
+        safe_div(F.col("funding_total"), F.col("_median")).alias("times_median"))
+
+
+def company_roles(companies_df: DataFrame) -> DataFrame:
+    """Companies that raised money, invested or were acquired, and how far these overlap."""
+    return role_overlap(companies_df, "company_id", {
+        "raised": F.col("funding_rounds") > 0, "invested": F.col("investment_rounds") > 0,
+        "acquired": F.col("status") == "acquired"}, name="companies")
+
+
 def _all_null(cols):
     cond = F.lit(True)
     for c in cols:
@@ -211,6 +228,17 @@ def funding_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_quantiles(funded_company_base(spark, base_dir), "funding_total", FUNDING_PROBS)
 
 
+def funding_outlier_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Companies whose total funding is an outlier within their own category."""
+    return funding_outliers(funded_company_base(spark, base_dir))
+
+
+def company_role_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overlap of the companies that raised, invested or were acquired."""
+    # Repeated company rows don't change which roles a company has.
+    return company_roles(_read(spark, base_dir, "company_rounds"))
+
+
 def funding_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole funding job as one long table: (section, item, value). The funded
     company base is written once to the shared folder and the sections read it."""
@@ -227,6 +255,19 @@ def funding_report(spark: SparkSession, base_dir: str) -> DataFrame:
         coverage_by_size(people, education).select(
             F.lit("no_education_share").alias("section"), F.col("size_band").alias("item"),
             F.col("mean_part").alias("value")),
+        company_key_overlap(spark, base_dir).select(
+            F.lit("company_key_overlap").alias("section"), F.col("tables").alias("item"),
+            F.col("keys").cast("double").alias("value")),
+        person_key_overlap(spark, base_dir).select(
+            F.lit("person_key_overlap").alias("section"),
+            F.stack(F.lit(3), *[x for c in ["both", "people_only", "education_only"]
+                                for x in (F.lit(c), F.col(c).cast("double"))]).alias("item", "value")),
+        token_price_sales(base, _read(spark, base_dir, "acquisitions")).groupBy("price_amount").agg(
+            F.count(F.lit(1)).cast("double").alias("value")).select(
+            F.lit("token_price_sales").alias("section"), F.col("price_amount").cast("string").alias("item"), "value"),
+        category_spread(base).select(
+            F.lit("category_median_funding").alias("section"), F.col("category_code").alias("item"),
+            F.col("median").alias("value")),
         exact_quantiles(base, "funding_total", FUNDING_PROBS).select(
             F.lit("funding_quantile").alias("section"), F.col("p").cast("string").alias("item"), "value"),
         rounds_by_company_status(base).select(
@@ -239,15 +280,27 @@ def funding_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def run_company_round_split(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def write_company_round_split(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Job: write the distinct company and round tables and the row counts before and
-    after dropping empty and repeated halves; return the counts."""
+    after dropping empty and repeated halves; return the written companies and counts."""
     company_rounds = _read(spark, base_dir, "company_rounds")
-    write_table(companies(company_rounds), f"{out_dir}/companies")
+    distinct_companies = companies(company_rounds)
+    write_table(distinct_companies, f"{out_dir}/companies")
     write_table(rounds(company_rounds), f"{out_dir}/rounds")
     report = split_report(company_rounds)
     write_table(report, f"{out_dir}/split_report")
-    return read_output(spark, f"{out_dir}/split_report", report)
+    return (read_output(spark, f"{out_dir}/companies", distinct_companies),
+            read_output(spark, f"{out_dir}/split_report", report))
+
+
+def run_company_round_split(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run :func:`write_company_round_split` and return the row counts."""
+    return write_company_round_split(spark, base_dir, out_dir)[1]
+
+
+def companies_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct companies as the split job wrote them, in a new shared folder."""
+    return write_company_round_split(spark, base_dir, scratch_path(spark, "company-round-split"))[0]
 
 
 # ------------------------------------- the same results in DuckDB SQL (used by the tests)
@@ -382,3 +435,26 @@ SELECT concat_ws('+', CASE WHEN c = 1 THEN 'companies' END, CASE WHEN p = 1 THEN
        count(*) AS keys, CASE WHEN any_value(t.main) > 0 THEN count(*) / any_value(t.main) END AS share_of_main
 FROM m, t GROUP BY c, p, a
 """
+
+FUNDING_OUTLIER_COMPANIES_SQL = f"""
+WITH b AS (SELECT * FROM ({FUNDED_COMPANY_BASE_SQL.strip()}) WHERE category_code IS NOT NULL AND funding_total > 0),
+q AS (SELECT category_code, quantile_cont(funding_total, 0.25) AS q1, quantile_cont(funding_total, 0.5) AS q2,
+             quantile_cont(funding_total, 0.75) AS q3 FROM b GROUP BY category_code)
+SELECT company_id, name, category_code, funding_total, q3 + 2.5 * (q3 - q1) AS upper, funding_total / q2 AS times_median
+FROM b JOIN q USING (category_code) WHERE funding_total > q3 + 2.5 * (q3 - q1)
+"""
+
+COMPANY_ROLE_OVERLAP_SQL = """
+WITH m AS (SELECT coalesce(bool_or(funding_rounds > 0), false) AS r, coalesce(bool_or(investment_rounds > 0), false) AS i,
+                  coalesce(bool_or(status = 'acquired'), false) AS a
+           FROM company_rounds WHERE company_id IS NOT NULL GROUP BY company_id),
+n AS (SELECT 'raised' AS roles, count(*) FILTER (WHERE r) AS companies FROM m
+      UNION ALL SELECT 'invested', count(*) FILTER (WHERE i) FROM m
+      UNION ALL SELECT 'acquired', count(*) FILTER (WHERE a) FROM m
+      UNION ALL SELECT 'raised+invested', count(*) FILTER (WHERE r AND i) FROM m
+      UNION ALL SELECT 'raised+acquired', count(*) FILTER (WHERE r AND a) FROM m
+      UNION ALL SELECT 'invested+acquired', count(*) FILTER (WHERE i AND a) FROM m
+      UNION ALL SELECT 'raised+invested+acquired', count(*) FILTER (WHERE r AND i AND a) FROM m),
+t AS (SELECT count(*) AS any_role FROM m WHERE r OR i OR a)
+SELECT roles, companies, CASE WHEN any_role > 0 THEN companies / any_role END AS share FROM n, t
+"""

@@ -19,13 +19,13 @@ from quarry.operators.inference import mann_whitney_u
 from quarry.operators.joins import convert_currency, filter_to_span, join_left
 from quarry.operators.quality import nested_copy_counts, row_attrition
 from quarry.operators.quantiles import (
-    approx_quantiles, boxplot_stats, describe_numeric, quantile_columns, trim_by_quantile,
+    approx_quantiles, boxplot_stats, describe_numeric, quantile_columns,
 )
 from quarry.operators.windows import previous_value, time_bucket
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
-from quarry.plans._jobs import read_output, write_table
-from quarry.session import materialize
+from quarry.sources.versioned import read_output, write_table
+from quarry.session import materialize, scratch_path
 
 ORDER_COLUMNS = SCHEMAS["ticket_orders"].fieldNames()
 SHOW_COLUMNS = [c for c in SCHEMAS["shows"].fieldNames() if c != "event_id"]
@@ -54,11 +54,12 @@ def trim_bounds(orders: DataFrame, q: float = 0.99) -> DataFrame:
     return materialize(revenue_bound.crossJoin(tickets_bound), "order-trim-bounds")
 
 
-def trim_orders(orders: DataFrame, q: float = 0.99) -> DataFrame:
+def trim_orders(orders: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Revenue outliers per currency (keep 0 <= revenue < q-quantile), then ticket
     outliers over the kept rows (keep tickets_count < q-quantile). Bounds are strict,
-    so rows equal to a bound are dropped; null revenue is dropped."""
-    bounds = trim_bounds(orders, q)
+    so rows equal to a bound are dropped; null revenue is dropped. ``bounds`` are those of
+    :func:`trim_bounds`, computed here when not given."""
+    bounds = trim_bounds(orders) if bounds is None else bounds
     kept = orders.join(bounds, on="currency_code").where(
         (F.col("revenue") >= 0) & (F.col("revenue") < F.col("revenue_bound"))
         & (F.col("tickets_count") < F.col("tickets_bound")))
@@ -81,9 +82,9 @@ def with_revenue_rub(orders: DataFrame, rates: DataFrame) -> DataFrame:
                             currency="currency_code", base="rub", out="revenue_rub")
 
 
-def clean_orders(orders: DataFrame, shows: DataFrame, rates: DataFrame) -> DataFrame:
+def clean_orders(orders: DataFrame, shows: DataFrame, rates: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """The clean order table, one row per kept order_id (see module docstring)."""
-    kept = drop_repeated_orders(trim_orders(orders))
+    kept = drop_repeated_orders(trim_orders(orders, bounds))
     enriched = kept.join(shows, on="event_id", how="left")
     converted = with_revenue_rub(enriched, rates)
     return converted.select(
@@ -93,14 +94,27 @@ def clean_orders(orders: DataFrame, shows: DataFrame, rates: DataFrame) -> DataF
         season_of("created_dt_msk").alias("season"))
 
 
-def clean_order_stages(orders: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Row counts worth reporting for the clean table, stage by stage."""
-    revenue_trim = trim_by_quantile(orders, "revenue", 0.99, by="currency_code", floor=0)
-    ticket_trim = trim_by_quantile(revenue_trim, "tickets_count", 0.99)
-    except_id = dedup_keep_first(ticket_trim, [c for c in ORDER_COLUMNS if c != "order_id"], ["order_id"])
-    facts = dedup_keep_first(except_id, ORDER_FACTS, ["order_id"])
+def clean_order_stages(orders: DataFrame, bounds: DataFrame, clean: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The rows to count stage by stage; ``clean`` is the finished table, a row per kept order."""
+    revenue_trim = orders.join(bounds, on="currency_code").where(
+        (F.col("revenue") >= 0) & (F.col("revenue") < F.col("revenue_bound")))
+    ticket_trim = trim_orders(orders, bounds)
+    except_id = ticket_trim.select(*[c for c in ORDER_COLUMNS if c != "order_id"]).distinct()
     return [("raw", orders), ("revenue_trimmed", revenue_trim), ("tickets_trimmed", ticket_trim),
-            ("repeats_except_id_dropped", except_id), ("repeats_on_facts_dropped", facts)]
+            ("repeats_except_id_dropped", except_id), ("repeats_on_facts_dropped", clean)]
+
+
+def buyer_profiles(clean: DataFrame) -> DataFrame:
+    """One row per buyer: span and number of orders, spending, and the most frequent device
+    and show type (of equally frequent ones the first in code-point order)."""
+    per = clean.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("tickets_count").alias("tickets"),
+        F.sum("revenue_rub").alias("revenue_rub"), F.min("created_dt_msk").alias("first_order"),
+        F.max("created_dt_msk").alias("last_order"), F.count_distinct("created_dt_msk").alias("active_days"),
+        F.mode("device_type_canonical", True).alias("main_device"), F.mode("event_type_main", True).alias("main_show_type"))
+    gap = safe_div(F.datediff("last_order", "first_order"), F.col("orders") - 1)
+    return per.select("user_id", "orders", "tickets", "revenue_rub", "first_order", "last_order", "active_days",
+                      gap.alias("mean_gap_days"), "main_device", "main_show_type")
 
 
 def daily_kpis(clean: DataFrame, period) -> DataFrame:
@@ -492,17 +506,48 @@ FROM ticket_orders GROUP BY created_dt_msk
 
 # ------------------------------------------------------------- jobs and report
 
-def run_ticket_orders_clean(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def write_clean_orders(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Job: read the three tables with declared schemas, write the clean table to
     ``out_dir/clean`` partitioned by created_dt_msk and the rows kept after each
-    trimming and deduplication stage to ``out_dir/stages``; return the stage counts.
+    trimming and deduplication stage to ``out_dir/stages``; return both written tables.
     Each run adds a committed version and readers see the latest, so a rerun after a
     stop replaces the output and leaves no duplicates."""
     orders, shows, rates = _tables(spark, base_dir)
-    write_table(clean_orders(orders, shows, rates), f"{out_dir}/clean", partition_by=["created_dt_msk"])
-    stages = row_attrition(clean_order_stages(orders))
+    bounds = trim_bounds(orders)
+    table = clean_orders(orders, shows, rates, bounds)
+    write_table(table, f"{out_dir}/clean", partition_by=["created_dt_msk"])
+    clean = read_output(spark, f"{out_dir}/clean", table)
+    stages = row_attrition(clean_order_stages(orders, bounds, clean))
     write_table(stages, f"{out_dir}/stages")
-    return read_output(spark, f"{out_dir}/stages", stages)
+    return clean, read_output(spark, f"{out_dir}/stages", stages)
+
+
+def run_ticket_orders_clean(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run :func:`write_clean_orders` and return the rows kept after each stage."""
+    return write_clean_orders(spark, base_dir, out_dir)[1]
+
+
+def ticket_orders_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean order table as the cleaning job wrote it, in a new shared folder."""
+    return write_clean_orders(spark, base_dir, scratch_path(spark, "ticket-orders"))[0]
+
+
+def ticket_buyer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one profile per ticket buyer to the shared folder and return the table."""
+    return materialize(buyer_profiles(ticket_orders_clean(spark, base_dir)), "ticket-buyer-profiles")
+
+
+TICKET_BUYER_PROFILES_SQL = _on_clean(ctes="""
+dev AS (SELECT user_id, device_type_canonical AS v FROM clean WHERE device_type_canonical IS NOT NULL GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, device_type_canonical) = 1),
+typ AS (SELECT user_id, event_type_main AS v FROM clean WHERE event_type_main IS NOT NULL GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, event_type_main) = 1),
+g AS (SELECT user_id, count(*) AS orders, CAST(sum(tickets_count) AS BIGINT) AS tickets, sum(revenue_rub) AS revenue_rub,
+             min(created_dt_msk) AS first_order, max(created_dt_msk) AS last_order,
+             count(DISTINCT created_dt_msk) AS active_days FROM clean GROUP BY user_id)""", select="""
+SELECT g.*, CASE WHEN orders > 1 THEN (last_order - first_order) / (orders - 1) END AS mean_gap_days,
+       dev.v AS main_device, typ.v AS main_show_type
+FROM g LEFT JOIN dev ON dev.user_id IS NOT DISTINCT FROM g.user_id LEFT JOIN typ ON typ.user_id IS NOT DISTINCT FROM g.user_id""")
 
 
 def ticket_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from quarry.functions.flags import equals_flag
 from quarry.functions.parsing import price_midpoint, replace_text
 from quarry.operators._util import attach_one_row, safe_div
-from quarry.operators.aggregate import histogram, share_within_group, top_k, value_counts
+from quarry.operators.aggregate import histogram, pivot_wide, share_within_group, top_k, value_counts
 from quarry.operators.clean import dedup_keep_first, surplus_rows
 from quarry.operators.phik import phik_against
 from quarry.operators.quantiles import boxplot_stats, describe_numeric, group_median
-from quarry.plans._jobs import read_output, write_table
-from quarry.session import materialize
+from quarry.session import materialize, scratch_path
 from quarry.sources.tables import read_table
+from quarry.sources.versioned import read_output, write_table
 
 # Price-text prefixes: average bill, and the price of one cup of cappuccino.
 BILL_PREFIX = "Средний счёт"
@@ -25,6 +25,11 @@ CUP_PREFIX = "Цена одной чашки капучино"
 ROUND_THE_CLOCK = "ежедневно, круглосуточно"
 # District names are shortened by replacing "administrative district" with its abbreviation.
 DISTRICT_WORDS, DISTRICT_SHORT = "административный округ", "АО"
+# Venue categories of the price matrix, by output column.
+MATRIX_CATEGORIES = {
+    "cafe": "кафе", "restaurant": "ресторан", "coffee_house": "кофейня", "bar": "бар,паб", "pizzeria": "пиццерия",
+    "fast_food": "быстрое питание", "canteen": "столовая", "bakery": "булочная",
+}
 CLEAN_COLUMNS = ["id", "name", "category", "address", "district", "hours", "rating", "chain", "seats",
                  "price", "avg_bill", "middle_avg_bill", "middle_coffee_cup", "is_24_7"]
 
@@ -108,6 +113,12 @@ def rating_phik(clean: DataFrame) -> DataFrame:
                         interval_cols=["rating", "seats"], bins=10)
 
 
+def coffee_price_matrix(clean: DataFrame) -> DataFrame:
+    """Mean cappuccino price per district, a column per category; null without prices."""
+    return pivot_wide(clean.where(F.col("district").isNotNull()), ["district"], "category", MATRIX_CATEGORIES,
+                      "middle_coffee_cup", overall="all_venues")
+
+
 def seat_values(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("seats").isNotNull())
 
@@ -186,6 +197,11 @@ def venue_bill_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     return describe_numeric(venues_clean(spark, base_dir), "middle_avg_bill", "district")
 
 
+def venue_coffee_price_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean cappuccino price per district and venue category."""
+    return coffee_price_matrix(venues_clean(spark, base_dir))
+
+
 def venue_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole venue job as one long table: (section, item, value). The clean table is
     written once to the shared folder and every section reads it."""
@@ -193,6 +209,12 @@ def venue_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = [
         value_counts(clean, "category", name="venues").select(
             F.lit("category_share").alias("section"), F.col("category").alias("item"), F.col("share").alias("value")),
+        value_counts(clean, "district", name="venues").select(
+            F.lit("district_share").alias("section"), F.col("district").alias("item"), F.col("share").alias("value")),
+        chain_share(clean).where(F.col("chain") == 1).select(
+            F.lit("chain_share").alias("section"), F.col("category").alias("item"), F.col("share").alias("value")),
+        describe_numeric(clean, "middle_avg_bill", "district").select(
+            F.lit("median_bill").alias("section"), F.col("district").alias("item"), F.col("median").alias("value")),
         round_the_clock_share(clean).select(F.lit("round_the_clock_share").alias("section"),
                                             F.col("district").alias("item"), F.col("share").alias("value")),
         district_rating(clean).select(F.lit("district_mean_rating").alias("section"),
@@ -210,14 +232,25 @@ def venue_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def run_venue_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def write_clean_venues(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Job: read venues and prices with declared schemas, write the clean venue table
-    and the number of case-only repeats dropped; return that count."""
+    and the number of case-only repeats dropped; return both written tables."""
     venues, prices = _tables(spark, base_dir)
-    write_table(clean_venues(venues, prices), f"{out_dir}/venues_clean")
+    clean = clean_venues(venues, prices)
+    write_table(clean, f"{out_dir}/venues_clean")
     dropped = case_duplicates(venues).agg(F.count(F.lit(1)).alias("case_repeats_dropped"))
     write_table(dropped, f"{out_dir}/venues_case_repeats")
-    return read_output(spark, f"{out_dir}/venues_case_repeats", dropped)
+    return read_output(spark, f"{out_dir}/venues_clean", clean), read_output(spark, f"{out_dir}/venues_case_repeats", dropped)
+
+
+def run_venue_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run :func:`write_clean_venues` and return the number of repeats dropped."""
+    return write_clean_venues(spark, base_dir, out_dir)[1]
+
+
+def venues_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean venue table as the cleaning job wrote it, in a new shared folder."""
+    return write_clean_venues(spark, base_dir, scratch_path(spark, "venues"))[0]
 
 
 # ------------------------------------- the same results in DuckDB SQL (used by the tests)
@@ -312,6 +345,11 @@ SELECT district, count(*) AS n, avg(middle_avg_bill) AS mean,
        quantile_cont(middle_avg_bill, 0.75) AS q75, max(middle_avg_bill) AS max
 FROM clean WHERE middle_avg_bill IS NOT NULL AND district IS NOT NULL GROUP BY district""")
 
+VENUE_COFFEE_PRICE_MATRIX_SQL = _on_clean(f"""
+SELECT district, {", ".join(f"avg(middle_coffee_cup) FILTER (WHERE category = '{v}') AS {n}" for n, v in MATRIX_CATEGORIES.items())},
+       avg(middle_coffee_cup) AS all_venues
+FROM clean WHERE district IS NOT NULL GROUP BY district""")
+
 VENUE_SEAT_HISTOGRAM_SQL = _on_clean("""
 , s AS (SELECT CAST(seats AS DOUBLE) AS v FROM clean WHERE seats IS NOT NULL),
 r AS (SELECT min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 70 AS w FROM s),

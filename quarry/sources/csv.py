@@ -2,8 +2,8 @@
 
 Every field is read as text first, so a bad value never silently turns into a null:
 missing-value tokens become null, every other field is cast to its declared type, and
-a row with any field that does not parse goes to the quarantine table with the names
-of the failing columns. The valid rows are written as a typed Parquet table.
+a row with any field that does not parse, and a line with too few or too many fields,
+goes to the quarantine table with the names of the failing columns. The valid rows are written as a typed Parquet table.
 """
 
 from __future__ import annotations
@@ -12,19 +12,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from quarry.sources.versioned import read_output, write_table
 
 DEFAULT_NULL_TOKENS = ("", "NA", "NaN")
+# A line whose number of fields differs from the declared columns, kept as it was read.
+MALFORMED = "_malformed_line"
+WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
     """All declared columns as strings, in file order, with header, comma separator and
-    double-quote quoting; Cyrillic and other UTF-8 text is kept as is."""
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    double-quote quoting; Cyrillic and other UTF-8 text is kept as is. ``_malformed_line``
+    holds a line with too few or too many fields, else null."""
+    text_schema = StructType([StructField(name, StringType(), True) for name in [*schema.fieldNames(), MALFORMED]])
     return (spark.read.schema(text_schema).option("header", True).option("sep", ",").option("quote", '"')
             .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", False)
             .option("nullValue", None).option("emptyValue", "").csv(paths if isinstance(paths, str) else list(paths)))
 
 
@@ -34,19 +40,25 @@ def _typed(raw: Column, data_type, tokens: Sequence[str]) -> tuple[Column, Colum
     text = F.when(~missing, raw)
     if isinstance(data_type, StringType):
         return text, F.lit(False)
-    value = text.try_cast(data_type)
+    if isinstance(data_type, NumericType):
+        # A cast alone would also take texts such as 1d.
+        text_form = WHOLE_NUMBER if isinstance(data_type, IntegralType) else NUMBER
+        value = F.when(text.rlike(text_form), text).try_cast(data_type)
+    else:
+        value = text.try_cast(data_type)
     return value, text.isNotNull() & value.isNull()
 
 
 def parse_typed(raw: DataFrame, schema: StructType, null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
-    """Typed columns plus ``_failed``: the names of columns whose text did not parse."""
-    typed, failed = [], []
+    """Typed columns plus ``_failed``: the names of columns whose text did not parse, or
+    ``_malformed_line``; ``_raw`` is the row's text."""
+    typed, failed = [], [F.when(F.col(MALFORMED).isNotNull(), F.lit(MALFORMED))]
     for f in schema.fields:
         value, bad = _typed(F.col(f.name), f.dataType, null_tokens)
         typed.append(value.alias(f.name))
         failed.append(F.when(bad, F.lit(f.name)))
     return raw.select(*typed, F.array_compact(F.array(*failed)).alias("_failed"),
-                      F.to_json(F.struct(*[F.col(f.name) for f in schema.fields])).alias("_raw"))
+                      F.coalesce(MALFORMED, F.to_json(F.struct(*schema.fieldNames()))).alias("_raw"))
 
 
 def ingest_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType, out_dir: str,
@@ -54,11 +66,10 @@ def ingest_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructTy
     """Job: read CSV files with a declared schema, write valid rows to ``out_dir/table``
     and failing rows (raw text and failed columns) to ``out_dir/quarantine`` as versioned
     tables; return the typed table. A rerun replaces what readers of both see."""
-    parsed = parse_typed(read_csv_text(spark, paths, schema), schema, null_tokens).persist()
+    parsed = parse_typed(read_csv_text(spark, paths, schema), schema, null_tokens)
     valid = parsed.where(F.size("_failed") == 0).select(*schema.fieldNames())
     bad = parsed.where(F.size("_failed") > 0).select(
         F.array_join("_failed", ",").alias("failed_columns"), F.col("_raw").alias("raw_row"))
     write_table(valid, f"{out_dir}/table")
     write_table(bad, f"{out_dir}/quarantine")
-    parsed.unpersist()
     return read_output(spark, f"{out_dir}/table", schema=schema)

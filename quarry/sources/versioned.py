@@ -30,6 +30,9 @@ def new_version() -> str:
 
 def write_version(df: DataFrame, root: str, version: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` as ``version`` of the table at ``root``, then commit it."""
+    if partition_by:
+        # One task holds a whole partition unless it is large, so files don't multiply.
+        df = df.hint("rebalance", *partition_by)
     (df.withColumn(VERSION, F.lit(version)).write.mode("append")
      .partitionBy(*partition_by, VERSION).parquet(f"{root}/data"))
     spark = df.sparkSession

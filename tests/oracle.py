@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "ticket_orders", "shows", "fx_rates", "app_sessions", "games", "venues", "venue_prices",
     "reader_hours", "company_rounds", "acquisitions", "people", "education",
+    "orders", "game_purchases", "real_estate_listings", "conference_talks", "salon_ledger",
 ]
 
 

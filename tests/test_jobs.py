@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.plans import ab_test, games, startups, tickets, venues
+from quarry.plans import ab_test, games, readers, startups, tickets, venues
 from quarry.sources.csv import ingest_csv
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import load_named_tables
@@ -26,6 +27,9 @@ def test_csv_ingest_quarantines_unparsable_rows(spark, tmp_path):
         "2,a2,2024-06-02,2024-06-02 11:00:00,6,Другое,0,kzt,desktop,NaN,Весь зал,1,50.0,,2024-06-02 11:00:00",
         "3,a3,not-a-date,2024-06-02 11:00:00,6,x,0,rub,mobile,1.0,p,1,1.0,,2024-06-02 11:00:00",
         "4,a4,2024-06-03,2024-06-03 09:00:00,7,x,twelve,rub,mobile,1.0,p,1,1.0,3,2024-06-03 09:00:00",
+        "5,a5,2024-06-03,2024-06-03 09:00:00,7,x,0,rub,mobile,1d,p,1,1.0,3,2024-06-03 09:00:00",
+        "6,a6,2024-06-03,2024-06-03 09:00:00,7,x,0,rub",
+        "7,a7,2024-06-03,2024-06-03 09:00:00,7,x,0,rub,mobile,1.0,p,1,1.0,3,2024-06-03 09:00:00,extra",
     ])
     src = tmp_path / "csv"
     src.mkdir()
@@ -39,7 +43,7 @@ def test_csv_ingest_quarantines_unparsable_rows(spark, tmp_path):
     assert rows[2].revenue is None and rows[2].cinema_circuit == "Другое"
     bad = {r.failed_columns for r in
            read_latest(spark, f"{out}/quarantine", StructType.fromJson(QUARANTINE_SCHEMA)).collect()}
-    assert bad == {"created_dt_msk", "age_limit"}
+    assert bad == {"created_dt_msk", "age_limit", "revenue", "_malformed_line"}
     again = ingest_csv(spark, str(src), SCHEMAS["ticket_orders"], out)
     assert again.count() == 2
     # the rerun added a version; readers see one copy, nothing was deleted
@@ -97,3 +101,36 @@ def test_reports_agree_with_their_queries(spark, data_root):
     assert {"table_rows", "funding_quantile", "mean_rounds"} <= funding
     ab = {r.item for r in ab_test.ab_test_report(spark, base).where(F.col("section") == "plan").collect()}
     assert ab == {"sample_per_arm", "avg_daily_users", "days_two_arms"}
+
+
+def test_job_tables_hold_what_the_plain_queries_return(spark, data_root):
+    base = f"{data_root}/odd"
+    pairs = [(tickets.ticket_orders_table, tickets.ticket_orders_clean), (games.games_table, games.games_clean),
+             (ab_test.app_sessions_table, ab_test.app_sessions_load), (venues.venues_table, venues.venues_clean),
+             (readers.readers_table, readers.reader_hours_dedup),
+             (startups.companies_table, startups.company_round_split)]
+    for job, query in pairs:
+        written, expected = job(spark, base), query(spark, base)
+        assert written.schema.simpleString() == expected.schema.simpleString()
+        assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+
+def test_report_sections_match_their_queries(spark, data_root):
+    base = f"{data_root}/odd"
+
+    def section(report, name):
+        return {r.item: r.value for r in report.where(F.col("section") == name).collect()}
+
+    venue_report = venues.venue_market_report(spark, base)
+    assert section(venue_report, "median_bill") == {
+        r.district: r.median for r in venues.venue_bill_by_district(spark, base).collect()}
+    assert section(venue_report, "chain_share") == {
+        r.category: r.share for r in venues.venue_chain_share(spark, base).where("chain = 1").collect()}
+    assert sum(section(venue_report, "district_share").values()) == pytest.approx(1)
+    funding = startups.funding_report(spark, base)
+    overlap = startups.person_key_overlap(spark, base).first()
+    assert section(funding, "person_key_overlap") == {
+        c: overlap[c] for c in ["both", "people_only", "education_only"]}
+    assert sum(section(funding, "token_price_sales").values()) == startups.token_price_acquisitions(spark, base).count()
+    assert section(funding, "company_key_overlap") == {
+        r.tables: r["keys"] for r in startups.company_key_overlap(spark, base).collect()}

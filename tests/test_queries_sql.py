@@ -7,7 +7,9 @@ on the 0.01 scale tables for the ticket and A/B-test jobs.
 import pytest
 
 from oracle import assert_same
-from quarry.plans import ab_test, catalog, games, readers, startups, tickets, venues
+from quarry.plans import (
+    ab_test, catalog, games, listings, players, readers, salon, shop, startups, talks, tickets, venues,
+)
 
 CASES = [
     (catalog, "table_null_profile"), (catalog, "table_key_audit"),
@@ -36,7 +38,12 @@ CASES = [
     (venues, "venue_category_mix"), (venues, "venue_chain_share"), (venues, "venue_seats_by_category"),
     (venues, "venue_seat_histogram"), (venues, "venue_seat_boxplot"), (venues, "venue_district_rating"),
     (venues, "venue_round_the_clock_share"), (venues, "venue_top_names"), (venues, "venue_top_name_categories"),
-    (venues, "venue_bill_by_district"),
+    (venues, "venue_bill_by_district"), (venues, "venue_coffee_price_matrix"),
+    (tickets, "ticket_buyer_profiles"), (ab_test, "app_retention_cohorts"),
+    (startups, "funding_outlier_companies"), (startups, "company_role_overlap"),
+    (shop, "shop_sales_trend"), (shop, "delivery_customer_base"), (players, "payer_share_by_race"),
+    (players, "game_item_popularity"), (listings, "listing_days_on_market"), (talks, "talk_topic_popularity"),
+    (salon, "salon_cost_structure"),
 ]
 
 
