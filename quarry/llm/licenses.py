@@ -1,16 +1,21 @@
 """License notices in documents, recognised by conditional compression.
 
-A notice compresses well when the compressor already knows the right template. Each candidate
-line is compressed with every template as a raw zstandard dictionary; templates are ranked by
-the bytes they save, and the best one whose wording the line really has wins.
+A notice compresses well when the compressor already knows the right template. Templates are
+short notices, the headers of source files and whole license texts. Where the words of a
+document resemble a template, across line breaks and comment marks, that passage is compressed
+with the template as a raw zstandard dictionary. Passages whose wording the template really has
+are ranked by the bytes they save, and each part of a text goes to the best one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from importlib.resources import files
 
 import pyarrow as pa
 import zstandard
@@ -19,83 +24,241 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text import read_corpus, text_of
 
-#: Usual one-line notices by SPDX identifier.
-TEMPLATES = {
-    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
+#: Usual short notices by SPDX identifier.
+NOTICES = {
+    "AGPL-3.0": ("Licensed under the GNU Affero General Public License, version 3.", "Licensed under the GNU AGPL 3.",
+                 "Licensed under the AGPLv3.", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", "Released under the 2-Clause BSD License.", "BSD-2-Clause"),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", "Released under the 3-Clause BSD License.", "BSD-3-Clause"),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "Licensed under Creative Commons Attribution 4.0.", "CC-BY-4.0"),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "Licensed under Creative Commons Attribution-NonCommercial 4.0.",
+                     "CC-BY-NC-4.0"),
+    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.",
+                        "Licensed under Creative Commons Attribution-NonCommercial-ShareAlike 4.0.", "CC-BY-NC-SA-4.0"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "Licensed under Creative Commons Attribution-ShareAlike 4.0.",
+                     "CC-BY-SA-4.0"),
+    "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.", "Licensed under CC0 1.0.", "CC0-1.0"),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU GPL 2.",
+                "Licensed under the GPL 2.", "Licensed under the GPLv2.", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU GPL 3.",
+                "Licensed under the GPL 3.", "Licensed under the GPLv3.", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "LGPL-2.0": ("Licensed under the GNU Library General Public License, version 2.", "LGPL-2.0", "LGPL-2.0-only",
+                 "LGPL-2.0-or-later"),
+    "LGPL-2.1": ("Licensed under the GNU Lesser General Public License, version 2.1.", "Licensed under the GNU LGPL 2.1.",
+                 "Licensed under the LGPLv2.1.", "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"),
+    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3.", "Licensed under the GNU LGPL 3.",
+                 "Licensed under the LGPLv3.", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "MIT": ("Released under the MIT License.",),
+    "MPL-2.0": ("Licensed under the Mozilla Public License, Version 2.0.", "Licensed under the MPL 2.0.", "MPL-2.0"),
 }
-#: Lines that may hold a notice.
-CUES = r"(?i)licen[cs]ed?\b|released under|public domain"
+GNU_HEADERS = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
+    "version.",
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation, version {version}.",
+)
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public License", "3"), "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"), "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+#: Texts without any of these hold no notice.
+CUES = (r"(?i)licen[cs]|released\W+under|public\W+domain|hereby\W+granted|redistribution\W+and|creative\W+commons"
+        r"|free\W+software|\bcc0|\bcc[ -]by|\b[al]?gpl|\bunder\W+(?:the\W+)?(?:terms|mit|apache|bsd|mpl|mozilla)\b")
 #: Words that notices of one license exchange freely; all other words must be there.
-FREE_WORDS = {"this", "work", "is", "licensed", "released", "dedicated", "to", "under", "the", "a", "license", "version"}
-#: Distinct lines that a task remembers.
+FREE_WORDS = {"this", "work", "is", "licensed", "released", "dedicated", "to", "under", "the", "a", "license", "version",
+              "v", "terms", "of"}
+#: A license's name counts as a notice next to one of these, with only names and free words between.
+LINKS = {"license", "licensed", "released", "dedicated", "distributed", "published", "spdx-license-identifier"}
+JOINING = {"or", "and", "both", "either", "dual", "at", "your", "option"}
+#: Names of so many words that aren't free need no such link.
+CLEAR_NAME = 3
+#: Share of a longer template's words that may be missing, and that may be added.
+TOLERANCE = 0.08
+#: Of templates with so many words an excerpt, at least half of them, is enough.
+EXCERPT = 1000
+#: Passages of longer templates are found by runs of so many words.
+RUN = 4
+#: Distinct passages that a task remembers.
 REMEMBERED = 100_000
 
-RESULT = "notices array<struct<license: string, line: string, saved_bytes: int, missing: string, added: string>>"
+RESULT = ("notices array<struct<license: string, line: string, saved_bytes: int, missing: string, added: string, "
+          "start: int, end: int>>")
+
+
+def placed_words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """The words of a text in their usual form, and where they stand."""
+    found, places = [], []
+    for match in re.finditer(r"[^\W_]+(?:[.-][^\W_]+)*", text):
+        word = re.sub(r"^licen[cs]e(d?)s?$", r"license\1", match[0].lower())
+        found.append(re.sub(r"^v?(\d+(?:\.\d+)*?)(?:\.0)*$", r"\1", word))
+        places.append(match.span())
+    return found, places
 
 
 def words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", text.lower())
+    return placed_words(text)[0]
+
+
+@lru_cache(maxsize=1)
+def templates() -> tuple[list[tuple[str, str, list[str]]], dict, dict]:
+    """All templates (license, text, words), the short ones by their first word that isn't free,
+    and the places of the longer ones' runs of words."""
+    table, short, runs = [], defaultdict(list), defaultdict(list)
+    for name, notices in NOTICES.items():
+        for notice in notices:
+            parts = words(notice)
+            core = next(i for i, w in enumerate(parts) if w not in FREE_WORDS)
+            short[parts[core]].append((len(table), core))
+            table.append((name, notice, parts))
+    longer = [(name, header.format(name=title, version=version))
+              for name, (title, version) in GNU_LICENSES.items() for header in GNU_HEADERS]
+    for file in sorted(files("quarry.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        # What follows the terms is advice on how to apply them.
+        longer.append((file.name.removesuffix(".txt"), file.read_text("utf-8").split("END OF TERMS AND CONDITIONS")[0]))
+    for name, text in longer:
+        parts = words(text)
+        for i in range(len(parts) - RUN + 1):
+            runs[tuple(parts[i:i + RUN])].append((len(table), i))
+        table.append((name, text, parts))
+    return table, dict(short), dict(runs)
+
+
+@lru_cache(maxsize=None)
+def compressor(template: int | None) -> zstandard.ZstdCompressor:
+    if template is None:
+        return zstandard.ZstdCompressor(level=19)
+    data = templates()[0][template][1].lower().encode()
+    return zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
+        data, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+
+@lru_cache(maxsize=REMEMBERED)
+def saved_bytes(passage: str, template: int) -> int:
+    data = passage.lower().encode()
+    return len(compressor(None).compress(data)) - len(compressor(template).compress(data))
 
 
-def wording_difference(line: str, template: str) -> tuple[list[str], list[str]]:
-    """Words of the template that the line lacks, and words that it adds in their midst."""
-    ours, theirs = words(line), words(template)
+@lru_cache(maxsize=REMEMBERED)
+def wording_difference(ours: tuple[str, ...], template: int) -> tuple[list[str], list[str], int, int]:
+    """Words of a short template that a passage lacks, words that it adds in their midst, and
+    the first and last word (excluded) that they share."""
+    theirs = templates()[0][template][2]
     steps = SequenceMatcher(None, theirs, ours, autojunk=False).get_opcodes()
     missing = [w for kind, a, b, _, _ in steps if kind in ("delete", "replace") for w in theirs[a:b]]
-    added = [w for kind, a, _, c, d in steps if kind in ("insert", "replace") and 0 < a < len(theirs) for w in ours[c:d]]
-    return missing, added
+    same = [(c, d) for kind, _, _, c, d in steps if kind == "equal"]
+    first, last = (same[0][0], same[-1][1]) if same else (0, 0)
+    added = [w for kind, _, _, c, d in steps if kind in ("insert", "replace") for w in ours[max(c, first):min(d, last)]]
+    return missing, added, first, last
 
 
 @lru_cache(maxsize=1)
-def compressors() -> dict[str | None, zstandard.ZstdCompressor]:
-    raw = lambda t: zstandard.ZstdCompressionDict(t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return {None: zstandard.ZstdCompressor(level=19)} | {
-        name: zstandard.ZstdCompressor(level=19, dict_data=raw(t)) for name, t in TEMPLATES.items()}
+def name_words() -> set[str]:
+    return {w for notices in NOTICES.values() for n in notices for w in words(n)} | JOINING
 
 
-@lru_cache(maxsize=REMEMBERED)
-def recognise(line: str) -> dict | None:
-    """The license of a line, with the bytes its template saves and the differences in wording."""
-    data = line.lower().encode()
-    sizes = {name: len(c.compress(data)) for name, c in compressors().items()}
-    alone = sizes.pop(None)
-    for name in sorted(sizes, key=lambda n: (sizes[n], n)):
-        missing, added = wording_difference(line, TEMPLATES[name])
-        if sizes[name] < alone and not set(missing + added) - FREE_WORDS:
-            return {"license": name, "line": line, "saved_bytes": alone - sizes[name],
-                    "missing": " ".join(missing), "added": " ".join(added)}
-    return None
+def linked(found: list[str], start: int, end: int) -> bool:
+    """Whether the words from ``start`` to ``end`` or the names around them speak of a license."""
+    if LINKS & set(found[start:end]):
+        return True
+    for step, i in ((-1, start - 1), (1, end)):
+        while 0 <= i < len(found) and found[i] in name_words() | LINKS:
+            if found[i] in LINKS:
+                return True
+            i += step
+    return False
+
+
+def short_passages(found: list[str]) -> Iterator[tuple[int, int, int, list[str], list[str]]]:
+    table, short, _ = templates()
+    for i, word in enumerate(found):
+        for template, core in short.get(word, ()):
+            parts = table[template][2]
+            # What stands before the name may belong to another name.
+            for begin in (max(0, i - core), i):
+                missing, added, first, last = wording_difference(tuple(found[begin:i + len(parts) - core + 3]), template)
+                if not set(missing + added) - FREE_WORDS and begin + first <= i < begin + last:
+                    break
+            else:
+                continue
+            clear = len(set(parts) - FREE_WORDS) >= CLEAR_NAME or "-" in word
+            if clear or linked(found, begin + first, begin + last):
+                yield template, begin + first, begin + last, missing, added
+
+
+def first_kind(parts: list[str]) -> str | None:
+    """Which General Public License (GNU, Lesser, Affero ...) a passage names first."""
+    return next((a for a, b in zip(parts, parts[1:]) if b == "general"), None)
+
+
+def long_passages(found: list[str]) -> Iterator[tuple[int, int, int, list[str], list[str]]]:
+    table, _, runs = templates()
+    hits = defaultdict(list)
+    for i in range(len(found) - RUN + 1):
+        for template, place in runs.get(tuple(found[i:i + RUN]), ()):
+            hits[template].append((i - place, i, place))
+    for template, shifts in hits.items():
+        parts = table[template][2]
+        shifts.sort()
+        starts, tried = [s for s, _, _ in shifts], []
+        # Runs that belong together are shifted alike, but for words added or left out.
+        width = int(2 * TOLERANCE * len(parts)) + 2
+        sizes = [(at - bisect_right(starts, s + width), at) for at, s in enumerate(starts)]
+        for size, at in sorted(sizes):
+            if -2 * size < len(parts):
+                break
+            if any(abs(starts[at] - s) <= width for s in tried):
+                continue
+            tried.append(starts[at])
+            places, origins = zip(*((i, place) for _, i, place in shifts[at:at - size]))
+            first, last = min(places), max(places) + RUN
+            ours, theirs = found[first:last], parts
+            if len(parts) >= EXCERPT:
+                theirs = parts[min(origins):max(origins) + RUN]
+            missing = list((Counter(theirs) - Counter(ours)).elements())
+            added = list((Counter(ours) - Counter(theirs)).elements())
+            if (max(len(missing), len(added)) <= TOLERANCE * len(theirs) and first_kind(ours) == first_kind(theirs)
+                    and (theirs is not parts or not any(w[0].isdigit() for w in missing))):
+                yield template, first, last, missing, added
+
+
+def recognise(text: str) -> list[dict]:
+    """All notices of a text in its order, each with its license, the lines it stands on, the
+    bytes its template saves, the differences in wording and its place (characters from 0)."""
+    found, places = placed_words(text)
+    table, ranked = templates()[0], []
+    for template, first, last, missing, added in (*short_passages(found), *long_passages(found)):
+        start, end = places[first][0], places[last - 1][1]
+        ranked.append((-saved_bytes(text[start:end], template), first - last, table[template][0], start, end, missing, added))
+    taken = []
+    for saved, _, name, start, end, missing, added in sorted(ranked):
+        if all(end <= n["start"] or n["end"] <= start for n in taken):
+            line_end = text.find("\n", end)
+            line = text[text.rfind("\n", 0, start) + 1:line_end if line_end >= 0 else len(text)].removesuffix("\r")
+            taken.append({"license": name, "line": line, "saved_bytes": -saved, "missing": " ".join(missing),
+                          "added": " ".join(added), "start": start, "end": end})
+    return sorted(taken, key=lambda n: n["start"])
 
 
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``notices`` of every row: each line that is a license notice, in the text's order.
+    """``id`` and ``notices`` of every row: each license notice, in the text's order.
 
-    Only candidate lines leave the JVM. Null and empty texts have no notices.
+    Only texts with a cue leave the JVM. Null and empty texts have no notices.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct({"license": pa.string(), "line": pa.string(), "saved_bytes": pa.int32(),
-                                   "missing": pa.string(), "added": pa.string()}))
+                                   "missing": pa.string(), "added": pa.string(), "start": pa.int32(), "end": pa.int32()}))
         for batch in batches:
-            found = [[n for n in map(recognise, lines) if n] for lines in batch["lines"].to_pylist()]
+            found = [recognise(text) if text else [] for text in batch["text"].to_pylist()]
             yield pa.record_batch({"id": batch["id"], "notices": pa.array(found, kind)})
 
-    lines = F.filter(F.split(text_of(text_col), r"\r?\n"), lambda line: line.rlike(CUES))
-    return docs.select(F.col(id_col).alias("id"), lines.alias("lines")).mapInArrow(run, f"id {id_type}, {RESULT}")
+    text = F.when(text_of(text_col).rlike(CUES), F.col(text_col)).alias("text")
+    return docs.select(F.col(id_col).alias("id"), text).mapInArrow(run, f"id {id_type}, {RESULT}")
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

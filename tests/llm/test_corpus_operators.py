@@ -222,3 +222,23 @@ def test_license_notices(spark):
     found = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [[n.license for n in r.notices] for r in sorted(found)] == [
         ["MIT"], ["Apache-2.0"], [], [], ["GPL-2.0"], [], ["CC-BY-NC-4.0"]]
+
+
+def test_license_texts_headers_and_lists(spark):
+    text = lambda name: licenses.files("quarry.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+    header = licenses.GNU_HEADERS[0].format(name="General Public License", version="2").split()
+    wrapped = "\n".join(" * " + " ".join(header[i:i + 9]) for i in range(0, len(header), 9))
+    cases = [
+        (f"Copyright 2020 A. Body\n\n{text('MIT')}\nTHE SOFTWARE IS PROVIDED AS IS", ["MIT"]),
+        (text("BSD-2-Clause"), ["BSD-2-Clause"]), (text("BSD-3-Clause"), ["BSD-3-Clause"]),
+        (f"/*\n{wrapped}\n */\nint x;", ["GPL-2.0"]), (text("GPL-3.0")[3000:], ["GPL-3.0"]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+        ("some words, released under\nthe MIT\nLicense, and more", ["MIT"]),
+        ("Licensed under MIT or Apache 2.0 or GPLv3", ["MIT", "Apache-2.0", "GPL-3.0"]),
+        ("Licensed under the GNU Library General Public License, version 2.", ["LGPL-2.0"]),
+        ("They studied at MIT and were licensed.", []),
+    ]
+    found = licenses.find_notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string"))
+    for row, (text, expected) in zip(sorted(found.collect()), cases):
+        assert [n.license for n in row.notices] == expected
+        assert all(text[n.start:n.end] in n.line for n in row.notices)
