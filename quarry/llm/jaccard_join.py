@@ -29,7 +29,7 @@ MIN_PERCENT = 85
 #: A token that so many documents have, or twice, four times ... as many, is of a frequent class.
 FREQUENT = 32
 #: Frequent tokens that tasks hold in memory (9 bytes each). If there are more, the least
-#: frequent classes count as rare, which costs time but changes no result.
+#: frequent classes count as rare, which costs time and changes no result.
 MAX_FREQUENT_TOKENS = 4_000_000
 #: Larger sets index frequent tokens one by one: their pairs would be too many.
 MAX_PAIRED_SET = 400
@@ -106,9 +106,10 @@ def frequent_in_part(table: pa.Table) -> pa.Table:
     return pa.table({"token": tokens[often].astype(np.int64), "class": classes})
 
 
-def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, bool]:
     """The tokens (upper 48 bits, sorted) that many documents share, and their classes: 1 for
-    the least frequent ones, one more for each doubling. Counted over all documents."""
+    the least frequent ones, one more for each doubling. Counted over all documents. The last
+    value tells whether there are more, which count as rare."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (texts.select("words").mapInArrow(count_tokens(size, 4 * partitions), "part int, tokens binary")
                .groupBy("part").applyInArrow(frequent_in_part, "token long, class int"))
@@ -120,7 +121,7 @@ def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
             lowest = row["class"] + 1
             break
     table = counted.filter(F.col("class") >= lowest).orderBy("token").toArrow()
-    return table["token"].to_numpy().view(np.uint64), table["class"].to_numpy().astype(np.uint8)
+    return table["token"].to_numpy().view(np.uint64), table["class"].to_numpy().astype(np.uint8), lowest > 1
 
 
 def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -310,7 +311,8 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = F.transform(blank_separated_words(ascii_lower(text)), lambda w: F.xxhash64(w))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), words.alias("words"))
     spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_tokens(texts, size))
+    *held, crowded_rare = frequent_tokens(texts, size)
+    frequent = spark.sparkContext.broadcast(held)
     id_type = texts.schema["id"].dataType.simpleString()
     indexed = materialize(texts.mapInArrow(index_sets(size, percent, frequent), (
         f"id {id_type}, text_hash long, set long, n long, keys array<long>, places array<int>")), "indexed-sets")
@@ -328,8 +330,16 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "neighbours")
     candidates = met.filter("b is not null").groupBy("a", "b").agg(
         F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.max("possible").alias("possible"))
-    candidates = materialize(candidates.filter("possible and shared >= needed").select("a", "b"), "candidates")
     crowded = met.filter("b is null").select(F.col("a").alias("set"), "key", "n", "place")
+    candidates = candidates.filter("possible")
+    if crowded_rare:
+        # Two sets may share rare tokens without having met there, if many sets have them.
+        unmet = crowded.filter("place >= 0").groupBy("set").agg(F.count(F.lit(1)).alias("unmet"))
+        for side in ("a", "b"):
+            candidates = candidates.join(unmet.toDF(side, f"unmet_{side}"), side, "left")
+        candidates = candidates.withColumn("shared", F.col("shared") + F.least(
+            F.coalesce("unmet_a", F.lit(0)), F.coalesce("unmet_b", F.lit(0))))
+    candidates = materialize(candidates.filter("shared >= needed").select("a", "b"), "candidates")
 
     # One document of each class that may have links is read again for its whole set.
     wanted = candidates.select("a").union(candidates.select("b")).union(crowded.select("set")).distinct().toDF("set")

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from quarry.llm import (decontaminate, jaccard_join, licenses, personal_data, quality_model, quality_rules, sharding,
@@ -131,6 +132,24 @@ def test_similarity_groups_match_brute_force(docs, rows, size, percent):
     same_rows(found.select("id", "n", "component").collect(), expected)
 
 
+def test_common_words_that_count_as_rare_lose_no_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MAX_FREQUENT_TOKENS", 0)
+    hashed = spark.range(22_000).selectExpr("concat('w', id) as word").selectExpr("word", "xxhash64(word) as h").toPandas()
+    tokens = jaccard_join.mixed(hashed["h"].to_numpy().view("uint64"), np.uint64(1))
+    # In the order of the index: words of one text, of one pair, of nearly all texts, and others.
+    in_order = iter(hashed["word"].to_numpy()[tokens.argsort()])
+    take = lambda n: [next(in_order) for _ in range(n)]
+    own, first, common = [take(8) for _ in range(40)], [take(1) for _ in range(20)], take(7)
+    texts = []
+    for i in range(20):
+        rest = take(84)
+        texts += [own[2 * i + k] + first[i] + common + rest for k in range(2)]
+    texts += [common + take(93) for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = jaccard_join.near_duplicate_groups(docs, size=1, percent=85)
+    same_rows(found.select("id", "component").collect(), [(i, i - i % 2 if i < 40 else i) for i in range(240)])
+
+
 def test_similarity_join_of_nothing(empty):
     assert jaccard_join.keep_one_of_each_group(empty).count() == 0
 
