@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,24 @@ MAX_PAIRED_SET = 400
 NEIGHBOURS = FREQUENT - 1
 #: Up to so many ids of documents (24 bytes each) are broadcast to find their texts again.
 MAX_BROADCAST_ROWS = 2_000_000
-#: Tokens that a task sorts at once, and keys that one group of the candidate search holds.
+#: Tokens that a task sorts at once, and keys that one range of the candidate search holds.
 TOKENS_AT_ONCE = 4_000_000
-KEYS_PER_GROUP = 1_000_000
-
-#: Keys that agree in these bits are searched together. Keys made of two tokens have them from the
-#: first one, so a pair of sets that shares many such keys is found in few groups.
+KEYS_PER_RANGE = 1_000_000
+#: Of these so many at once are paired with their neighbours.
+POSTINGS_AT_ONCE = 100_000
+#: Sets of a key that one part of the second search holds.
+SLICE = 10_000
+
+#: Keys that agree in these bits are next to each other. Keys made of two tokens have them from the
+#: first one, so a pair of sets that shares many such keys is found in few ranges.
 GROUP_BITS = 0xFFFFFF
 
+#: What the candidate search finds: pairs, members of crowded keys, and ends of ranges.
+MET = {"a": pa.int64(), "b": pa.int64(), "shared": pa.int64(), "needed": pa.int64(), "possible": pa.bool_(),
+       "key": pa.int64(), "n": pa.int64(), "place": pa.int32(), "mixed": pa.bool_(), "listed": pa.bool_(), "part": pa.int32()}
+MET_SCHEMA = ("a long, b long, shared long, needed long, possible boolean, key long, n long, place int, mixed boolean, "
+              "listed boolean, part int")
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -188,70 +200,94 @@ def least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -(-(n + m) * percent // (100 + percent))
 
 
-def neighbours(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs of each set with its next neighbours (by size) under each key.
+def neighbours(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of each set with its next neighbours (by size) under each key, in a range of postings.
 
     Each pair ``a``, ``b`` comes with the rare tokens that both prefixes ``shared`` here, how many
-    are ``needed`` in all groups together, and whether one of them is ``possible`` as the first.
-    The members of keys with more sets than that follow, as ``a`` with their ``key``.
+    are ``needed`` in all ranges together, and whether one of them is ``possible`` as the first.
+    The members of keys with more sets than that follow, as ``a`` with their ``key``. Last come
+    the range's first and last postings with its number as ``part``, for the pairs across ranges.
+    Postings that already have a ``part`` are such ends: only pairs across ranges are new there.
     """
 
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending"), ("n", "ascending"), ("set", "ascending")])
-        key, sets, n, place, mixed_prefix = (table[c].to_numpy() for c in ("key", "set", "n", "place", "mixed"))
-        left, found = np.arange(len(key)), []
-        for step in range(1, NEIGHBOURS + 1):
-            left = left[left + step < len(key)]
-            # Under a key sizes rise, so once a partner is too large, all later ones are.
-            left = left[(key[left] == key[left + step]) & (n[left] * 100 >= n[left + step] * percent)]
-            found.append(np.stack([left, left + step]))
-        left, right = np.concatenate(found, axis=1)
-        # Shared tokens lie in both prefixes or behind the prefix that ends first.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        table = table.append_column("bits", pc.bit_wise_and(table["key"], GROUP_BITS)).sort_by(
+            [(c, "ascending") for c in ("bits", "key", "n", "set")])
+        key, sets, n, place, mixed_prefix, part, listed = (
+            table[c].to_numpy() for c in ("key", "set", "n", "place", "mixed", "part", "listed"))
+        ends = part[0] >= 0
         behind = n - prefix_length(n, percent)
-        needed = least_overlap(n[left], n[right], percent) - np.maximum(behind[left], behind[right])
-        needed[mixed_prefix[left] | mixed_prefix[right]] = 0
-        pairs = pa.table({"a": np.minimum(sets[left], sets[right]), "b": np.maximum(sets[left], sets[right]),
-                          "needed": needed, "possible": possible(n, place, left, right, percent)})
-        pairs = pairs.group_by(["a", "b"]).aggregate([("needed", "max"), ("possible", "max"), ("needed", "count")])
-        _, run_of, length = np.unique(key, return_inverse=True, return_counts=True)
-        crowded = table.filter(pa.array(length[run_of] > NEIGHBOURS + 1))
-        pairs = pairs.select(["a", "b", "needed_count", "needed_max", "possible_max"]).rename_columns(
-            ["a", "b", "shared", "needed", "possible"])
-        crowded = crowded.select(["set", "key", "n", "place"]).rename_columns(["a", "key", "n", "place"])
-        return pa.concat_tables([pairs, crowded], promote_options="default").select(
-            ["a", "b", "shared", "needed", "possible", "key", "n", "place"])
+        for start in range(0, len(key), POSTINGS_AT_ONCE):
+            left, found = np.arange(start, min(start + POSTINGS_AT_ONCE, len(key))), []
+            for step in range(1, NEIGHBOURS + 1):
+                left = left[left + step < len(key)]
+                # Under a key sizes rise, so once a partner is too large, all later ones are.
+                left = left[(key[left] == key[left + step]) & (n[left] * 100 >= n[left + step] * percent)]
+                found.append(np.stack([left, left + step]))
+            left, right = np.concatenate(found, axis=1)
+            if ends:
+                across = part[left] != part[right]
+                left, right = left[across], right[across]
+            # Shared tokens lie in both prefixes or behind the prefix that ends first.
+            needed = least_overlap(n[left], n[right], percent) - np.maximum(behind[left], behind[right])
+            needed[mixed_prefix[left] | mixed_prefix[right]] = 0
+            first = possible(n, place, left, right, percent)
+            useful = first | (needed > 0)
+            left, right = left[useful], right[useful]
+            pairs = pa.table({"a": np.minimum(sets[left], sets[right]), "b": np.maximum(sets[left], sets[right]),
+                              "needed": needed[useful], "possible": first[useful]})
+            pairs = pairs.group_by(["a", "b"]).aggregate([("needed", "max"), ("possible", "max"), ("needed", "count")])
+            yield from met_rows(a=pairs["a"], b=pairs["b"], shared=pairs["needed_count"], needed=pairs["needed_max"],
+                                possible=pairs["possible_max"])
+        starts = np.flatnonzero(np.diff(key, prepend=~key[0]))
+        crowded = np.repeat(np.diff(starts, append=len(key)) > NEIGHBOURS + 1, np.diff(starts, append=len(key)))
+        new = crowded & ~listed
+        yield from met_rows(a=sets[new], key=key[new], n=n[new], place=place[new])
+        if not ends:
+            at = np.unique(np.r_[:min(len(key), NEIGHBOURS + 1), max(0, len(key) - NEIGHBOURS - 1):len(key)])
+            yield from met_rows(a=sets[at], key=key[at], n=n[at], place=place[at], mixed=mixed_prefix[at],
+                                listed=crowded[at], part=np.full(len(at), TaskContext.get().partitionId()))
 
     return run
 
 
-def distinct_pairs(sets: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    a, b = (sets[np.concatenate(side)] for side in zip(*pairs))
-    return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-
-
-def unconnected_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """All pairs under each key whose sets are in different components and can be similar."""
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("key", "ascending")])
-        key, sets, n, place, component = (table[c].to_numpy() for c in ("key", "set", "n", "place", "component"))
-        bounds = np.flatnonzero(np.diff(key, prepend=key[0] - 1, append=key[-1] + 1))
-        found = [np.empty((2, 0), np.int64)]
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            here = component[start:end]
-            names, sizes = np.unique(here, return_counts=True)
-            # The largest component needs no search of its own: the others find it.
-            pairs = []
-            for i in np.flatnonzero(here != names[sizes.argmax()]) + start if len(names) > 1 else ():
-                others = np.flatnonzero(here != component[i]) + start
-                others = others[possible(n, place, np.full(len(others), i), others, percent)]
-                pairs.append((np.full(len(others), i), others))
-            if pairs:
-                found.append(distinct_pairs(sets, pairs))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": a, "b": b})
+def met_rows(**columns) -> Iterator[pa.RecordBatch]:
+    """The given columns of ``MET``, the others null."""
+    size = len(columns["a"])
+    yield from pa.table({name: pa.chunked_array([columns[name]]).cast(kind) if isinstance(columns.get(name), np.ndarray)
+                         else columns[name].cast(kind) if name in columns else pa.nulls(size, kind)
+                         for name, kind in MET.items()}).to_batches(max_chunksize=100_000)
 
-    return run
+
+def in_ranges(postings: DataFrame, ranges: int) -> DataFrame:
+    """Postings in ranges of about equal length, by key and size. A key with many sets is cut."""
+    return postings.repartitionByRange(ranges, F.col("key").bitwiseAND(GROUP_BITS), "key", "n", "set")
+
+
+def unconnected_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs under each key whose sets are in different components and can be similar.
+
+    The largest component of a key needs no search of its own: the others find it. They meet
+    the key's sets in slices of bounded length."""
+    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+    keys = sizes.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("largest"),
+                                    F.sum("size").alias("sets"), F.count(F.lit(1)).alias("components"))
+    keys = materialize(keys.filter("components > 1").select(
+        "key", "largest", F.ceil(F.col("sets") / SLICE).cast("int").alias("slices")), "divided-keys")
+    divided = placed.join(keys, "key")
+    members = divided.withColumn("slice", F.pmod(F.xxhash64("set"), F.col("slices")).cast("int"))
+    others = divided.filter("component != largest").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    x, y = others.alias("x"), members.alias("y")
+    before = lambda side: F.when(F.col(f"{side}.place") < 0, -1 - F.col(f"{side}.place")).otherwise(F.col(f"{side}.place"))
+    left = F.least(F.col("x.n") - before("x"), F.col("y.n") - before("y"))
+    can_be = left * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.slice") == F.col("y.slice"))
+                 & (F.col("x.component") != F.col("y.component")) & can_be)
+    return met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
 
 
 def token_lists(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -321,13 +357,14 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = indexed.filter("n > 0").select("set", "n", "keys", "places").dropDuplicates(["set"])
     classes = classes.withColumn("mixed", F.exists("places", lambda p: p < 0))
     keys = indexed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, keys // KEYS_PER_GROUP)
-    group = F.pmod(F.xxhash64(F.col("key").bitwiseAND(GROUP_BITS)), F.lit(groups)).alias("group")
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_RANGE)
     postings = classes.select("set", "n", "mixed", F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
-        "set", "n", "mixed", F.col("k.keys").alias("key"), F.col("k.places").alias("place"))
-    met = materialize(postings.groupBy(group).applyInArrow(
-        neighbours(percent), "a long, b long, shared long, needed long, possible boolean, key long, n long, place int"),
-        "neighbours")
+        "set", "n", "mixed", F.col("k.keys").alias("key"), F.col("k.places").alias("place"),
+        F.lit(-1).alias("part"), F.lit(False).alias("listed"))
+    within = materialize(in_ranges(postings, ranges).mapInArrow(neighbours(percent), MET_SCHEMA), "neighbours")
+    ends = within.filter("part is not null").select(F.col("a").alias("set"), "n", "mixed", "key", "place", "part", "listed")
+    across = materialize(ends.coalesce(1).mapInArrow(neighbours(percent), MET_SCHEMA), "neighbours-across")
+    met = within.filter("part is null").union(across)
     candidates = met.filter("b is not null").groupBy("a", "b").agg(
         F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.max("possible").alias("possible"))
     crowded = met.filter("b is null").select(F.col("a").alias("set"), "key", "n", "place")
@@ -355,7 +392,7 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     components = connected_components(materialize(similar(candidates, sets, percent), "links"))
     placed = crowded.join(components.select(F.col("node").alias("set"), "root"), "set", "left").select(
         "set", "key", "n", "place", F.coalesce("root", "set").alias("component"))
-    missed = placed.groupBy(group).applyInArrow(unconnected_pairs(percent), "a long, b long").distinct()
+    missed = unconnected_pairs(materialize(placed, "crowded-keys"), percent)
     more = materialize(similar(missed, sets, percent), "more-links")
     if not more.isEmpty():
         known = components.filter("node != root").toDF("a", "b")

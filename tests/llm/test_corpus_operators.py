@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import (decontaminate, jaccard_join, licenses, personal_data, quality_model, quality_rules, sharding,
                         source_mix, token_counts, warc)
@@ -150,6 +151,24 @@ def test_common_words_that_count_as_rare_lose_no_links(spark, monkeypatch):
     same_rows(found.select("id", "component").collect(), [(i, i - i % 2 if i < 40 else i) for i in range(240)])
 
 
+def test_a_key_of_many_sets_is_cut(spark):
+    postings = spark.range(20_000).selectExpr("id as set", "100L as n", "7L as key")
+    sizes = jaccard_join.in_ranges(postings, 8).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) == 8 and sizes.max() < 5_000
+
+
+def test_near_copies_in_many_ranges_are_one_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "KEYS_PER_RANGE", 500)
+    monkeypatch.setattr(jaccard_join, "SLICE", 20)
+    rng = random.Random(5)
+    near = sentence(rng, 150).split()
+    texts = [" ".join(near[:k] + [f"changed{i}"] + near[k + 1:]) for i in range(3) for k in range(0, 150, 2)]
+    texts += [sentence(rng, 50) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_join.near_duplicate_groups(docs)
+    same_rows(found.select("id", "component").collect(), [(i, 0 if i < 225 else i) for i in range(245)])
+
+
 def test_similarity_join_of_nothing(empty):
     assert jaccard_join.keep_one_of_each_group(empty).count() == 0
 
