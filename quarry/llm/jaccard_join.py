@@ -403,30 +403,43 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``id``, ``text_hash`` and ``n`` of every row with its ``component``, the smallest id that
-    links lead to. Rows without words keep their own id, also a null one."""
+    links lead to. Rows without words keep their own id, also a null one. ``group`` tells groups
+    apart whose rows have no id; it is null for rows without words."""
     with temporary_tables(docs.sparkSession):
         members, components = similarity_join(docs, id_col, text_col, size, percent)
         classes = members.filter("n > 0").groupBy("set").agg(F.min("id").alias("first"))
         linked = components.join(classes, components["node"] == classes["set"]).select("node", "root", "first")
         smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
-        linked = linked.join(smallest, "root").select(F.col("node").alias("set"), "smallest")
+        linked = linked.join(smallest, "root").select(F.col("node").alias("set"), "root", "smallest")
         classes = materialize(classes.join(linked, "set", "left").select(
-            "set", F.coalesce("smallest", "first").alias("component")), "components")
+            "set", F.coalesce("root", "set").alias("group"), F.coalesce("smallest", "first").alias("component")), "components")
         component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component")
-        groups = members.join(classes, "set", "left").select("id", "text_hash", "n", component)
+        groups = members.join(classes, "set", "left").select("id", "text_hash", "n", component, "group")
         return materialize(groups, "near-duplicate-groups", keep=True)
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """``docs`` without the rows whose group of near-duplicates has a smaller id. Rows without
-    words are in no group and stay; so does every row with the smallest id, if it repeats."""
-    key, text_hash = fresh_name(docs, "surplus_id"), fresh_name(docs, "surplus_text")
-    groups = near_duplicate_groups(docs, id_col, text_col, size, percent)
-    surplus = materialize(groups.filter(~F.col("id").eqNullSafe(F.col("component"))).select(
-        F.col("id").alias(key), F.col("text_hash").alias(text_hash)).distinct(), "surplus")
-    same = docs[id_col].eqNullSafe(surplus[key]) & (F.xxhash64(text_of(docs[text_col])) == surplus[text_hash])
-    return docs.join(surplus, same, "left_anti")
+    """One row of ``docs`` for each group of near-duplicates: one with the smallest id, or any if
+    none has an id. Rows without words are in no group and stay."""
+    key, text_hash = fresh_name(docs, "group_id"), fresh_name(docs, "group_text")
+    groups = near_duplicate_groups(docs, id_col, text_col, size, percent).filter("n > 0")
+    rows = groups.groupBy("group", "id", "text_hash").agg(F.count(F.lit(1)).alias("times"))
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
+    first = rows.groupBy("group").agg(F.min(order).alias("first"))
+    rows = materialize(rows.join(first, "group").select(
+        F.col("id").alias(key), F.col("text_hash").alias(text_hash), "times", order.eqNullSafe(F.col("first")).alias("kept"))
+        .filter("not kept or times > 1"), "surplus")
+
+    def among(table: DataFrame, wanted: DataFrame, kind: str) -> DataFrame:
+        same = table[id_col].eqNullSafe(wanted[key]) & (F.xxhash64(text_of(table[text_col])) == wanted[text_hash])
+        return table.join(wanted, same, kind)
+
+    repeated = rows.filter("kept")
+    if repeated.isEmpty():
+        return among(docs, rows, "left_anti")
+    once = among(docs, repeated, "left_semi").dropDuplicates([id_col, text_col])
+    return among(docs, rows, "left_anti").unionByName(once)
 
 
 def document_similarity_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -169,6 +169,15 @@ def test_near_copies_in_many_ranges_are_one_group(spark, monkeypatch):
     same_rows(found.select("id", "component").collect(), [(i, 0 if i < 225 else i) for i in range(245)])
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, b + " end"), (None, c), (3, ""), (3, ""), (4, c + " end")]
+    kept = jaccard_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text[:20] for r in kept) == sorted(["", "", a[:20], b[:20], c[:20]])
+    assert {r.doc_id for r in kept} == {1, None, 3, 4}
+
+
 def test_similarity_join_of_nothing(empty):
     assert jaccard_join.keep_one_of_each_group(empty).count() == 0
 
