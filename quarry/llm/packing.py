@@ -46,6 +46,10 @@ class Encoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        words = self.tokenizer.get_vocab()
+        # A byte-level vocabulary spells each byte as one character.
+        self.lengths = np.zeros(max(words.values()) + 1, np.int64)
+        self.lengths[list(words.values())] = list(map(len, words))
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -61,10 +65,23 @@ class Encoder:
         new = [p for p in dict.fromkeys(pieces) if p not in self.known]
         if len(self.known) + len(new) > MAX_KNOWN:
             self.known, new = {}, list(dict.fromkeys(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        # Pieces between two cuts have the same tokens in any company, so they are encoded together.
+        inner = [p for p in new if p[:1] == " " and not p[-1].isspace()]
+        ids = self._ids("".join(inner))
+        ends = np.cumsum([len(p.encode()) for p in inner])
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right") * 4
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(inner, ends.tolist()):
+            self.known[piece] = data[start:end]
+            start = end
+        for piece in new:
+            if piece not in self.known:
+                self.known[piece] = self._ids(piece).tobytes()
         return b"".join(map(self.known.__getitem__, pieces))
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
 
 class Packer:
     """Online packing of pieces into windows; finished windows come out as lists of pieces."""
