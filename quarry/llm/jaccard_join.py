@@ -7,8 +7,11 @@ which stand in passages that many documents share, are indexed in pairs over a p
 is one token longer. Candidates are then verified on their whole sets.
 
 Documents with equal sets form one class and are joined as one, so copies cost nothing. Nor
-are all pairs of a large family of near-copies compared: under each key a set first meets a
-few neighbours, and after that only sets that no link has connected to it yet.
+are all pairs of a large family of near-copies compared. Under each key a set first meets a
+few neighbours and the set with the fewest rare tokens, which is closest to what the family
+has in common. After that only sets that no link has connected yet can be missing a link, and
+they share no rare token with each other. So their frequent tokens alone decide: sets that have
+the same ones are compared as one, and only with sets of a size that these tokens can match.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.text import ascii_lower, blank_separated_words, fresh_name, read_corpus, text_of
@@ -30,22 +33,22 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 #: A token that so many documents have, or twice, four times ... as many, is of a frequent class.
 FREQUENT = 32
-#: Frequent tokens that tasks hold in memory (9 bytes each). If there are more, the least
-#: frequent classes count as rare, which costs time and changes no result.
+#: Frequent tokens that tasks hold in memory (9 bytes each). If there would be more, tokens count as
+#: frequent from twice, four times ... as many documents on.
 MAX_FREQUENT_TOKENS = 4_000_000
 #: Larger sets index frequent tokens one by one: their pairs would be too many.
 MAX_PAIRED_SET = 400
-#: Sets that each set meets under a key at first: all of them if the key is a rare token.
-NEIGHBOURS = FREQUENT - 1
 #: Up to so many ids of documents (24 bytes each) are broadcast to find their texts again.
 MAX_BROADCAST_ROWS = 2_000_000
 #: Tokens that a task sorts at once, and keys that one range of the candidate search holds.
 TOKENS_AT_ONCE = 4_000_000
 KEYS_PER_RANGE = 1_000_000
-#: Of these so many at once are paired with their neighbours.
-POSTINGS_AT_ONCE = 100_000
+#: Pairs of neighbours that are tried at once.
+PAIRS_AT_ONCE = 3_000_000
 #: Sets of a key that one part of the second search holds.
 SLICE = 10_000
+#: Sets whose sizes differ by this factor at most are searched together.
+SIZE_STEP = 1.05
 
 #: Keys that agree in these bits are next to each other. Keys made of two tokens have them from the
 #: first one, so a pair of sets that shares many such keys is found in few ranges.
@@ -118,10 +121,9 @@ def frequent_in_part(table: pa.Table) -> pa.Table:
     return pa.table({"token": tokens[often].astype(np.int64), "class": classes})
 
 
-def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The tokens (upper 48 bits, sorted) that many documents share, and their classes: 1 for
-    the least frequent ones, one more for each doubling. Counted over all documents. The last
-    value tells whether there are more, which count as rare."""
+def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The tokens (upper 48 bits, sorted) that many documents share, and their classes: one more for
+    each doubling. Counted over all documents. All other tokens are in fewer documents than the last value."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (texts.select("words").mapInArrow(count_tokens(size, 4 * partitions), "part int, tokens binary")
                .groupBy("part").applyInArrow(frequent_in_part, "token long, class int"))
@@ -133,7 +135,20 @@ def frequent_tokens(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
             lowest = row["class"] + 1
             break
     table = counted.filter(F.col("class") >= lowest).orderBy("token").toArrow()
-    return table["token"].to_numpy().view(np.uint64), table["class"].to_numpy().astype(np.uint8), lowest > 1
+    return table["token"].to_numpy().view(np.uint64), table["class"].to_numpy().astype(np.uint8), FREQUENT << lowest - 1
+
+
+def classes_of(tokens: np.ndarray, often: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The class of each token, 0 for rare ones."""
+    if not len(often):
+        return np.zeros(len(tokens), np.uint8)
+    at = np.searchsorted(often, tokens >> np.uint64(16))
+    at[at == len(often)] = 0
+    return np.where(often[at] == tokens >> np.uint64(16), levels[at], 0)
+
+
+def hash_of(tokens: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def prefix_length(n: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -164,27 +179,28 @@ def prefix_keys(tokens: np.ndarray, classes: np.ndarray, percent: int) -> tuple[
 
 
 def index_sets(size: int, percent: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Gives every document its class (a hash of its set), the set's size and its keys."""
+    """Gives every document its class (a hash of its set), the set's size and its keys, how many of its tokens
+    are ``common``, and a hash of these and the size as ``core``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, levels = frequent.value
         for batch in batches:
-            sets, sizes, keys, places = [], [], [], []
+            sets, sizes, keys, places, common, cores = [], [], [], [], [], []
             for tokens in shingle_sets(batch["words"], size):
-                at = np.searchsorted(often, tokens >> np.uint64(16))
-                at[at == len(often)] = 0
-                classes = (np.where(often[at] == tokens >> np.uint64(16), levels[at], 0) if len(often)
-                           else np.zeros(len(tokens), np.uint8))
+                classes = classes_of(tokens, *frequent.value)
                 found = prefix_keys(tokens, classes, percent) if len(tokens) else (tokens, tokens)
-                sets.append(int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True))
+                shared = tokens[classes > 0]
+                sets.append(hash_of(tokens))
                 sizes.append(len(tokens))
+                common.append(len(shared))
+                cores.append(hash_of(np.append(shared, np.uint64(len(tokens)))))
                 keys.append(found[0].view(np.int64))
                 places.append(found[1].astype(np.int32))
             offsets = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
             lists = lambda parts, kind: pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts), kind))
             yield pa.record_batch({
                 "id": batch["id"], "text_hash": batch["text_hash"], "set": pa.array(sets, pa.int64()),
-                "n": pa.array(sizes, pa.int64()), "keys": lists(keys, pa.int64()), "places": lists(places, pa.int32())})
+                "n": pa.array(sizes, pa.int64()), "common": pa.array(common, pa.int64()), "core": pa.array(cores, pa.int64()),
+                "keys": lists(keys, pa.int64()), "places": lists(places, pa.int32())})
 
     return run
 
@@ -200,14 +216,15 @@ def least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -(-(n + m) * percent // (100 + percent))
 
 
-def neighbours(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of each set with its next neighbours (by size) under each key, in a range of postings.
+def neighbours(percent: int, reach: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of each set with the next ``reach`` sets (by size) under each key, in a range of postings.
 
     Each pair ``a``, ``b`` comes with the rare tokens that both prefixes ``shared`` here, how many
     are ``needed`` in all ranges together, and whether one of them is ``possible`` as the first.
-    The members of keys with more sets than that follow, as ``a`` with their ``key``. Last come
-    the range's first and last postings with its number as ``part``, for the pairs across ranges.
-    Postings that already have a ``part`` are such ends: only pairs across ranges are new there.
+    Keys with more sets than that are crowded. There a set also meets the one with the fewest tokens
+    before the key, and the members follow, as ``a`` with their ``key``. Last come the range's first
+    and last postings with its number as ``part``, for the pairs across ranges. Postings that already
+    have a ``part`` are such ends: only pairs across ranges are new there.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,14 +238,11 @@ def neighbours(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             table[c].to_numpy() for c in ("key", "set", "n", "place", "mixed", "part", "listed"))
         ends = part[0] >= 0
         behind = n - prefix_length(n, percent)
-        for start in range(0, len(key), POSTINGS_AT_ONCE):
-            left, found = np.arange(start, min(start + POSTINGS_AT_ONCE, len(key))), []
-            for step in range(1, NEIGHBOURS + 1):
-                left = left[left + step < len(key)]
-                # Under a key sizes rise, so once a partner is too large, all later ones are.
-                left = left[(key[left] == key[left + step]) & (n[left] * 100 >= n[left + step] * percent)]
-                found.append(np.stack([left, left + step]))
-            left, right = np.concatenate(found, axis=1)
+        starts = np.flatnonzero(np.diff(key, prepend=~key[0]))
+        lengths = np.diff(starts, append=len(key))
+        crowded = np.repeat(lengths > reach + 1, lengths)
+
+        def pairs_of(left: np.ndarray, right: np.ndarray) -> Iterator[pa.RecordBatch]:
             if ends:
                 across = part[left] != part[right]
                 left, right = left[across], right[across]
@@ -243,12 +257,32 @@ def neighbours(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             pairs = pairs.group_by(["a", "b"]).aggregate([("needed", "max"), ("possible", "max"), ("needed", "count")])
             yield from met_rows(a=pairs["a"], b=pairs["b"], shared=pairs["needed_count"], needed=pairs["needed_max"],
                                 possible=pairs["possible_max"])
-        starts = np.flatnonzero(np.diff(key, prepend=~key[0]))
-        crowded = np.repeat(np.diff(starts, append=len(key)) > NEIGHBOURS + 1, np.diff(starts, append=len(key)))
+
+        at_once = max(1, PAIRS_AT_ONCE // reach)
+        for start in range(0, len(key), at_once):
+            left, found = np.arange(start, min(start + at_once, len(key))), []
+            for step in range(1, reach + 1):
+                left = left[left + step < len(key)]
+                # Under a key sizes rise, so once a partner is too large, all later ones are.
+                left = left[(key[left] == key[left + step]) & (n[left] * 100 >= n[left + step] * percent)]
+                if not len(left):
+                    break
+                found.append(np.stack([left, left + step]))
+            if found:
+                yield from pairs_of(*np.concatenate(found, axis=1))
+        if crowded.any():
+            many = np.flatnonzero(crowded)
+            own = -1 - place[many].astype(np.int64)  # only frequent tokens have crowded keys
+            run_of = np.repeat(np.arange(len(starts)), lengths)[many]
+            first = np.r_[0, np.flatnonzero(np.diff(run_of)) + 1]
+            order = np.lexsort((own, run_of))
+            middle = np.repeat(many[order[first]], np.diff(first, append=len(many)))
+            near = (many != middle) & (np.minimum(n[many], n[middle]) * 100 >= np.maximum(n[many], n[middle]) * percent)
+            yield from pairs_of(many[near], middle[near])
         new = crowded & ~listed
         yield from met_rows(a=sets[new], key=key[new], n=n[new], place=place[new])
         if not ends:
-            at = np.unique(np.r_[:min(len(key), NEIGHBOURS + 1), max(0, len(key) - NEIGHBOURS - 1):len(key)])
+            at = np.unique(np.r_[:min(len(key), reach + 1), max(0, len(key) - reach - 1):len(key)])
             yield from met_rows(a=sets[at], key=key[at], n=n[at], place=place[at], mixed=mixed_prefix[at],
                                 listed=crowded[at], part=np.full(len(at), TaskContext.get().partitionId()))
 
@@ -268,33 +302,46 @@ def in_ranges(postings: DataFrame, ranges: int) -> DataFrame:
     return postings.repartitionByRange(ranges, F.col("key").bitwiseAND(GROUP_BITS), "key", "n", "set")
 
 
+def largest_partner(percent: int) -> Column:
+    """Size of the largest set that a set can be similar to if they share frequent tokens only."""
+    return F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
+
+
 def unconnected_pairs(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs under each key whose sets are in different components and can be similar.
+    """Pairs under each key whose sets are in different components and can be similar, though they share
+    no rare tokens.
 
-    The largest component of a key needs no search of its own: the others find it. They meet
-    the key's sets in slices of bounded length."""
+    The largest component of a key needs no search of its own: the others find it. They meet the key's
+    sets by size, and in slices of bounded length."""
     sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
     keys = sizes.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("largest"),
                                     F.sum("size").alias("sets"), F.count(F.lit(1)).alias("components"))
     keys = materialize(keys.filter("components > 1").select(
         "key", "largest", F.ceil(F.col("sets") / SLICE).cast("int").alias("slices")), "divided-keys")
+    step = lambda size: F.floor(F.log(size) / F.log(F.lit(SIZE_STEP)))
     divided = placed.join(keys, "key")
-    members = divided.withColumn("slice", F.pmod(F.xxhash64("set"), F.col("slices")).cast("int"))
-    others = divided.filter("component != largest").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    members = divided.withColumn("slice", F.pmod(F.xxhash64("set"), F.col("slices")).cast("int")).withColumn("step", step(F.col("n")))
+    least, most = F.ceil(F.col("n") * percent / 100), F.least(F.col("largest_partner"), F.floor(F.col("n") * 100 / percent))
+    others = (divided.filter("component != largest").withColumn("step", F.explode(F.sequence(step(least), step(most))))
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))))
     x, y = others.alias("x"), members.alias("y")
     before = lambda side: F.when(F.col(f"{side}.place") < 0, -1 - F.col(f"{side}.place")).otherwise(F.col(f"{side}.place"))
-    left = F.least(F.col("x.n") - before("x"), F.col("y.n") - before("y"))
+    left = F.least(F.col("x.n") - before("x"), F.col("y.n") - before("y"), F.col("x.common"), F.col("y.common"))
     can_be = left * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
     met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.slice") == F.col("y.slice"))
-                 & (F.col("x.component") != F.col("y.component")) & can_be)
+                 & (F.col("x.step") == F.col("y.step")) & (F.col("x.component") != F.col("y.component")) & can_be)
     return met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
 
 
-def token_lists(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def token_lists(size: int, frequent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The whole sets, and their frequent tokens once more."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, tokens in enumerate(shingle_sets(batch["words"], size)):
-                yield pa.record_batch({"set": batch["set"].slice(i, 1), "tokens": pa.array([tokens.view(np.int64)])})
+                common = tokens[classes_of(tokens, *frequent.value) > 0]
+                yield pa.record_batch({"set": batch["set"].slice(i, 1), "tokens": pa.array([tokens.view(np.int64)]),
+                                       "common_tokens": pa.array([common.view(np.int64)], pa.list_(pa.int64()))})
 
     return run
 
@@ -323,12 +370,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root").union(edges.select("b", "b").distinct())
 
 
-def similar(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs whose whole sets are similar."""
-    side = lambda c: sets.select(F.col("set").alias(c), F.col("tokens").alias(f"tokens_{c}"))
+def similar(candidates: DataFrame, sets: DataFrame, percent: int, tokens: str = "tokens") -> DataFrame:
+    """The candidate pairs whose sets are similar by the given tokens."""
+    side = lambda c: sets.select(F.col("set").alias(c), F.col(tokens).alias(f"tokens_{c}"), F.size("tokens").alias(f"n_{c}"))
     both = candidates.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared"),
-        (F.size("tokens_a") + F.size("tokens_b")).alias("total"))
+        "a", "b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared"), (F.col("n_a") + F.col("n_b")).alias("total"))
     return both.filter(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
@@ -347,56 +393,64 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words = F.transform(blank_separated_words(ascii_lower(text)), lambda w: F.xxhash64(w))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), words.alias("words"))
     spark = docs.sparkSession
-    *held, crowded_rare = frequent_tokens(texts, size)
+    *held, rare_below = frequent_tokens(texts, size)
     frequent = spark.sparkContext.broadcast(held)
+    search = neighbours(percent, rare_below - 1)  # so each pair that shares a rare token meets
     id_type = texts.schema["id"].dataType.simpleString()
     indexed = materialize(texts.mapInArrow(index_sets(size, percent, frequent), (
-        f"id {id_type}, text_hash long, set long, n long, keys array<long>, places array<int>")), "indexed-sets")
+        f"id {id_type}, text_hash long, set long, n long, common long, core long, keys array<long>, places array<int>")), "indexed-sets")
     members = indexed.select("id", "text_hash", "set", "n")
 
-    classes = indexed.filter("n > 0").select("set", "n", "keys", "places").dropDuplicates(["set"])
-    classes = classes.withColumn("mixed", F.exists("places", lambda p: p < 0))
+    classes = indexed.filter("n > 0").select("set", "n", "common", "core", "keys", "places").dropDuplicates(["set"])
     keys = indexed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_RANGE)
-    postings = classes.select("set", "n", "mixed", F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
+    postings = classes.select("set", "n", F.exists("places", lambda p: p < 0).alias("mixed"),
+                              F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
         "set", "n", "mixed", F.col("k.keys").alias("key"), F.col("k.places").alias("place"),
         F.lit(-1).alias("part"), F.lit(False).alias("listed"))
-    within = materialize(in_ranges(postings, ranges).mapInArrow(neighbours(percent), MET_SCHEMA), "neighbours")
+    within = materialize(in_ranges(postings, ranges).mapInArrow(search, MET_SCHEMA), "neighbours")
     ends = within.filter("part is not null").select(F.col("a").alias("set"), "n", "mixed", "key", "place", "part", "listed")
-    across = materialize(ends.coalesce(1).mapInArrow(neighbours(percent), MET_SCHEMA), "neighbours-across")
+    across = materialize(ends.repartition("key").mapInArrow(search, MET_SCHEMA), "neighbours-across")
     met = within.filter("part is null").union(across)
     candidates = met.filter("b is not null").groupBy("a", "b").agg(
         F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.max("possible").alias("possible"))
-    crowded = met.filter("b is null").select(F.col("a").alias("set"), "key", "n", "place")
-    candidates = candidates.filter("possible")
-    if crowded_rare:
-        # Two sets may share rare tokens without having met there, if many sets have them.
-        unmet = crowded.filter("place >= 0").groupBy("set").agg(F.count(F.lit(1)).alias("unmet"))
-        for side in ("a", "b"):
-            candidates = candidates.join(unmet.toDF(side, f"unmet_{side}"), side, "left")
-        candidates = candidates.withColumn("shared", F.col("shared") + F.least(
-            F.coalesce("unmet_a", F.lit(0)), F.coalesce("unmet_b", F.lit(0))))
-    candidates = materialize(candidates.filter("shared >= needed").select("a", "b"), "candidates")
+    candidates = materialize(candidates.filter("possible and shared >= needed").select("a", "b"), "candidates")
+
+    # Sets of one size with the same frequent tokens have the same crowded keys: one stands for all.
+    crowded = met.filter("b is null").select(F.col("a").alias("set"), "key", "place")
+    alike = classes.select("set", "n", "common", "core").join(crowded.select("set").distinct(), "set")
+    alike = alike.withColumn("largest_partner", largest_partner(percent)).filter(F.col("largest_partner") * 100 >= F.col("n") * percent)
+    alike = materialize(alike.withColumn("one", F.min("set").over(Window.partitionBy("core"))), "alike-sets")
 
     # One document of each class that may have links is read again for its whole set.
-    wanted = candidates.select("a").union(candidates.select("b")).union(crowded.select("set")).distinct().toDF("set")
+    wanted = candidates.select("a").union(candidates.select("b")).union(alike.select("one")).distinct().toDF("set")
     chosen = (members.join(wanted, "set").groupBy("set").agg(F.min(F.struct("id", "text_hash")).alias("one"))
               .select("set", F.col("one.id").alias("chosen_id"), F.col("one.text_hash").alias("chosen_hash")))
     chosen = materialize(chosen, "chosen")
     if chosen.count() <= MAX_BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     same = texts["id"].eqNullSafe(chosen["chosen_id"]) & (texts["text_hash"] == chosen["chosen_hash"])
-    sets = texts.join(chosen, same).select("set", "words").mapInArrow(token_lists(size), "set long, tokens array<long>")
+    sets = texts.join(chosen, same).select("set", "words").mapInArrow(
+        token_lists(size, frequent), "set long, tokens array<long>, common_tokens array<long>")
     sets = materialize(sets.dropDuplicates(["set"]), "whole-sets")
 
-    components = connected_components(materialize(similar(candidates, sets, percent), "links"))
-    placed = crowded.join(components.select(F.col("node").alias("set"), "root"), "set", "left").select(
-        "set", "key", "n", "place", F.coalesce("root", "set").alias("component"))
+    # Equal frequent tokens may be enough for a link.
+    linked = alike.filter(F.col("set") != F.col("one")).select(F.col("set").alias("a"), F.col("one").alias("b"), "n", "common")
+    enough = linked.filter(F.col("common") * (100 + percent) >= 2 * F.col("n") * percent).select("a", "b")
+    components = connected_components(materialize(similar(candidates, sets, percent).union(enough), "links"))
+    roots = alike.join(components, alike["set"] == components["node"], "left").withColumn("component", F.coalesce("root", "set"))
+    roots = roots.groupBy("one").agg(*(F.first(c).alias(c) for c in ("n", "common", "largest_partner")),
+                                     F.min("component").alias("component"), F.max("component").alias("other"))
+    # Sets that are alike and yet not linked may all be linked to others: they count as a component of their own.
+    roots = roots.withColumn("component", F.when(F.col("component") == F.col("other"), F.col("component"))
+                             .otherwise(F.xxhash64("one", "other")))
+    placed = crowded.join(roots.drop("other").withColumnRenamed("one", "set"), "set")
     missed = unconnected_pairs(materialize(placed, "crowded-keys"), percent)
-    more = materialize(similar(missed, sets, percent), "more-links")
+    more = materialize(similar(missed, sets, percent, "common_tokens"), "more-links")
     if not more.isEmpty():
+        ends = more.select("a").union(more.select("b")).distinct().toDF("b")
         known = components.filter("node != root").toDF("a", "b")
-        components = connected_components(known.union(more))
+        components = connected_components(known.union(more).union(linked.select("a", "b").join(ends, "b").select("a", "b")))
     return members, components
 
 

@@ -169,6 +169,34 @@ def test_near_copies_in_many_ranges_are_one_group(spark, monkeypatch):
     same_rows(found.select("id", "component").collect(), [(i, 0 if i < 225 else i) for i in range(245)])
 
 
+@pytest.mark.parametrize("changes, length", [(1, 53), (1, 50), (2, 60)])
+def test_pairs_compared_grow_with_the_family(spark, monkeypatch, changes, length):
+    compared, similar = [], jaccard_join.similar
+    monkeypatch.setattr(jaccard_join, "similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    rng = random.Random(7)
+    base, totals = sentence(rng, length).split(), []
+    for members in (300, 600):
+        texts = []
+        for i in range(members):
+            words = base.copy()
+            for k in range(changes):
+                words[rng.randrange(length)] = f"changed{i}x{k}"
+            texts.append(" ".join(words))
+        compared.clear()
+        found = jaccard_join.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        found = {r.id: r.component for r in found.collect()}
+        totals.append(sum(compared))
+        sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+        root = list(range(members))
+        for a in range(members):
+            for b in range(a):
+                if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    old, new = max(root[a], root[b]), min(root[a], root[b])
+                    root = [new if r == old else r for r in root]
+        assert found == dict(enumerate(root))
+    assert totals[1] < 2.6 * totals[0] + 1000
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(6)
     a, b, c = (sentence(rng, 60) for _ in range(3))
