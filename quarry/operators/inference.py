@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import f_upper_tail, normal_quantile, normal_sf, student_t_two_sided_p
-from quarry.operators._util import as_list, attach_by_key, safe_div
+from quarry.operators._util import as_list, attach_by_key, non_null_keys, safe_div
 from quarry.operators.quantiles import group_median, ranked_values
 
 
@@ -53,28 +53,29 @@ def mann_whitney_u(df: DataFrame, sample: str, value: str, first, second, by=Non
     return out.withColumn("p_value", normal_sf(F.col("z")))
 
 
-def _two_sample_moments(x: DataFrame, sample: str, value: str, a, b) -> DataFrame:
+def _two_sample_moments(x: DataFrame, sample: str, value: str, a, b, by: list[str]) -> DataFrame:
     aggs = []
     for tag, label in (("a", a), ("b", b)):
         v = F.when(F.col(sample) == F.lit(label), F.col(value).cast("double"))
         aggs += [F.count(v).alias(f"n_{tag}"), F.avg(v).alias(f"mean_{tag}"), F.var_samp(v).alias(f"var_{tag}")]
-    return x.agg(*aggs)
+    return x.groupBy(*by).agg(*aggs)
 
 
-def levene_and_t_test(df: DataFrame, sample: str, value: str, a="A", b="B", alpha: float = 0.05) -> DataFrame:
+def levene_and_t_test(df: DataFrame, sample: str, value: str, a="A", b="B", alpha: float = 0.05, by=None) -> DataFrame:
     """Median-centred Levene (Brown-Forsythe) test of equal variances of two samples,
     then a two-sided t-test of mean a - mean b: Student's pooled test when Levene's
-    p > alpha, otherwise Welch's. One row: n_a, n_b, levene_f, levene_p, equal_var,
-    t_stat, df, t_p. Statistics are null when a sample has fewer than two values or
-    zero variance."""
-    x = df.where(F.col(sample).isin(a, b) & F.col(value).isNotNull())
-    medians = group_median(x, value, sample, name="_med")
-    dev = attach_by_key(x, medians, [sample]).withColumn("_d", F.abs(F.col(value) - F.col("_med")))
+    p > alpha, otherwise Welch's. One row per ``by`` group: n_a, n_b, levene_f, levene_p,
+    equal_var, t_stat, df, t_p. Statistics are null when a sample has fewer than two values
+    or zero variance. Rows with a null group key are left out."""
+    by = as_list(by)
+    x = non_null_keys(df.where(F.col(sample).isin(a, b) & F.col(value).isNotNull()), by)
+    medians = group_median(x, value, [*by, sample], name="_med")
+    dev = attach_by_key(x, medians, [*by, sample]).withColumn("_d", F.abs(F.col(value) - F.col("_med")))
     # One-way ANOVA on absolute deviations with two groups.
-    d = _two_sample_moments(dev, sample, "_d", a, b).select(
-        *[F.col(c).alias(f"d_{c}") for c in ["n_a", "mean_a", "var_a", "n_b", "mean_b", "var_b"]])
-    m = _two_sample_moments(x, sample, value, a, b)
-    both = m.crossJoin(d)
+    d = _two_sample_moments(dev, sample, "_d", a, b, by).select(
+        *by, *[F.col(c).alias(f"d_{c}") for c in ["n_a", "mean_a", "var_a", "n_b", "mean_b", "var_b"]])
+    m = _two_sample_moments(x, sample, value, a, b, by)
+    both = attach_by_key(m, d, by)
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     grand = (na * F.col("d_mean_a") + nb * F.col("d_mean_b")) / (na + nb)
     between = na * F.pow(F.col("d_mean_a") - grand, 2) + nb * F.pow(F.col("d_mean_b") - grand, 2)
@@ -82,7 +83,7 @@ def levene_and_t_test(df: DataFrame, sample: str, value: str, a="A", b="B", alph
     ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & (F.col("var_a") > 0) & (F.col("var_b") > 0)
     lev_f = F.when(ok & (within > 0), between / (within / (na + nb - 2)))
     lev_p = f_upper_tail(lev_f, F.lit(1.0), na + nb - 2)
-    s = both.select("n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b",
+    s = both.select(*by, "n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b",
                     lev_f.alias("levene_f"), lev_p.alias("levene_p"))
     s = s.withColumn("equal_var", F.col("levene_p") > alpha)
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
@@ -95,19 +96,20 @@ def levene_and_t_test(df: DataFrame, sample: str, value: str, a="A", b="B", alph
     diff = F.col("mean_a") - F.col("mean_b")
     t_stat = F.when(valid, F.when(F.col("equal_var"), diff / se_student).otherwise(diff / se_welch))
     dof = F.when(valid, F.when(F.col("equal_var"), na + nb - 2).otherwise(welch_df))
-    s = s.select(F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint"), "levene_f", "levene_p", "equal_var",
+    s = s.select(*by, F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint"), "levene_f", "levene_p", "equal_var",
                  t_stat.alias("t_stat"), dof.alias("df"))
     return s.withColumn("t_p", student_t_two_sided_p(F.col("t_stat"), F.col("df")))
 
 
-def proportion_z_test(df: DataFrame, sample: str, success: Column, a="A", b="B") -> DataFrame:
+def proportion_z_test(df: DataFrame, sample: str, success: Column, a="A", b="B", by=None) -> DataFrame:
     """Two-sided pooled two-proportion z-test without continuity correction, a first.
 
-    One row: n_a, n_b, successes_a, successes_b, z, p_value (null when the pooled
-    rate is 0 or 1)."""
-    x = df.where(F.col(sample).isin(a, b))
+    One row per ``by`` group: n_a, n_b, successes_a, successes_b, z, p_value (null when the
+    pooled rate is 0 or 1, or a sample is empty). Rows with a null group key are left out."""
+    by = as_list(by)
+    x = non_null_keys(df.where(F.col(sample).isin(a, b)), by)
     good = F.coalesce(success, F.lit(False))
-    counts = x.agg(
+    counts = x.groupBy(*by).agg(
         F.count_if(F.col(sample) == F.lit(a)).alias("n_a"), F.count_if(F.col(sample) == F.lit(b)).alias("n_b"),
         F.count_if((F.col(sample) == F.lit(a)) & good).alias("successes_a"),
         F.count_if((F.col(sample) == F.lit(b)) & good).alias("successes_b"))
@@ -116,20 +118,32 @@ def proportion_z_test(df: DataFrame, sample: str, success: Column, a="A", b="B")
     p = safe_div(F.col("successes_a") + F.col("successes_b"), na + nb)
     valid = (p > 0) & (p < 1) & (F.col("n_a") > 0) & (F.col("n_b") > 0)
     z = F.when(valid, (pa - pb) / F.sqrt(p * (1 - p) * (1 / na + 1 / nb)))
-    out = counts.select("n_a", "n_b", "successes_a", "successes_b", z.alias("z"))
+    out = counts.select(*by, "n_a", "n_b", "successes_a", "successes_b", z.alias("z"))
     return out.withColumn("p_value", 2 * normal_sf(F.abs(F.col("z"))))
 
 
-def kde_density(df: DataFrame, value: str, by=None, points: int = 200, clip=(None, None),
-                prebin: float | None = None) -> DataFrame:
+#: Terms of the series by which a cell of values counts in a density, and cells per bandwidth.
+KERNEL_TERMS, CELLS_PER_BANDWIDTH = 13, 2
+
+
+def hermite(k: int) -> list[float]:
+    """Coefficients of the probabilists' Hermite polynomial, lowest power first."""
+    before, now = [0.0], [1.0]
+    for n in range(k):
+        before, now = now, [a - n * b for a, b in zip([0.0, *now], [*before, 0.0, 0.0])]
+    return now
+
+
+def kde_density(df: DataFrame, value: str, by=None, points: int = 200, clip=(None, None)) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth h = s·n^(-1/5), per group.
 
     The grid has ``points`` equally spaced points from max(min - 3h, clip_lo) to
     min(max + 3h, clip_hi); the clip bounds only the grid, all values count, nothing
-    is renormalised. Values are first reduced to (group, value, count), so the cost is
-    distinct values x grid points. With ``prebin`` = f, values are first rounded to
-    multiples of f·h, which bounds the cost by range / (f·h) per group at an error of
-    order f in the density; the default is exact. Groups with n < 2 or s = 0 give no rows.
+    is renormalised. Values are first summed up in cells of half a bandwidth, by powers of
+    their distance d from the middle. The kernel at u - d is exp(-u²/2)·Σ He_k(u)·d^k/k!,
+    so these sums give the density with an error below 1e-9 of a single kernel's peak. The
+    cost is occupied cells x grid points, however many distinct values there are. Groups with
+    n < 2 or s = 0 give no rows.
     """
     by = as_list(by)
     data = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
@@ -148,16 +162,21 @@ def kde_density(df: DataFrame, value: str, by=None, points: int = 200, clip=(Non
                         "_glo", "_ghi")
     grid = grid.select(*by, "_n", "_h", F.col("point").cast("int"),
                        (F.col("_glo") + (F.col("_ghi") - F.col("_glo")) * F.col("point") / (points - 1)).alias("hours"))
-    if prebin is not None:
-        step = stats.select(*by, (F.col("_h") * float(prebin)).alias("_step"))
-        data = attach_by_key(data, step, by).withColumn(
-            "_x", F.round(F.col("_x") / F.col("_step")) * F.col("_step")).drop("_step")
-    counted = data.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    # The grid is groups x points rows; the join fans each distinct value out to its group's grid.
-    joined = attach_by_key(counted, grid, by)
-    u = (F.col("hours") - F.col("_x")) / F.col("_h")
+    scaled = F.col("_x") / F.col("_h")
+    cells = attach_by_key(data, stats.select(*by, "_h"), by).select(
+        *by, F.rint(scaled * CELLS_PER_BANDWIDTH).alias("_cell"), scaled.alias("_scaled"))
+    d = F.col("_scaled") - F.col("_cell") / CELLS_PER_BANDWIDTH
+    cells = cells.groupBy(*by, "_cell").agg(*[F.sum(F.pow(d, F.lit(k))).alias(f"_m{k}") for k in range(KERNEL_TERMS)])
+    # The grid is groups x points rows; the join fans each cell out to its group's grid.
+    joined = attach_by_key(cells, grid, by).withColumn("_u", F.col("hours") / F.col("_h") - F.col("_cell") / CELLS_PER_BANDWIDTH)
+    u, series = F.col("_u"), F.lit(0.0)
+    for k in range(KERNEL_TERMS):
+        polynomial = F.lit(0.0)
+        for c in reversed(hermite(k)):
+            polynomial = polynomial * u + c
+        series = series + F.col(f"_m{k}") * polynomial / math.factorial(k)
     phi = F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
-    dens = joined.groupBy(*by, "point", "hours", "_n", "_h").agg(F.sum(F.col("_c") * phi).alias("_sum"))
+    dens = joined.groupBy(*by, "point", "hours", "_n", "_h").agg(F.sum(series * phi).alias("_sum"))
     return dens.select(*by, "point", "hours", (F.col("_sum") / (F.col("_n") * F.col("_h"))).alias("density"))
 
 

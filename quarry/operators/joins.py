@@ -113,21 +113,65 @@ def role_overlap(df: DataFrame, key: str, roles: dict[str, Column], name: str =
 def key_overlap_many(tables: dict[str, tuple[DataFrame, str]], main: str | None = None) -> DataFrame:
     """Assess a join key across several tables in one shuffle on the key.
 
-    Output: one row per combination of tables that share keys (``tables`` = the sorted
-    names joined by '+'), with ``keys`` = distinct non-null keys present in exactly those
-    tables and, when ``main`` is given, ``share_of_main`` = keys / distinct keys of main.
+    Output: one row per combination of tables (``tables`` = their names joined by '+', in the
+    given order), with ``keys`` = distinct non-null keys that all of them have, whatever other
+    tables have them too, and, when ``main`` is given, ``share_of_main`` = keys / distinct keys
+    of main. Each key has one mask of the tables that hold it; the masks' counts are then summed
+    up for every combination.
     """
     names = list(tables)
-    parts = [df.select(F.col(key).alias("_k"), *[F.lit(int(n == name)).alias(f"_in_{n}") for n in names])
-             for name, (df, key) in tables.items()]
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    member = tagged.where(F.col("_k").isNotNull()).groupBy("_k").agg(*[F.max(f"_in_{n}").alias(n) for n in names])
-    combo = F.concat_ws("+", *[F.when(F.col(n) == 1, F.lit(n)) for n in names])
-    counts = member.groupBy(combo.alias("tables"), *names).agg(F.count(F.lit(1)).alias("keys"))
+    tagged = reduce(DataFrame.unionByName, [df.select(F.col(key).alias("_k"), F.lit(1 << i).alias("_mask"))
+                                            for i, (df, key) in enumerate(tables.values())])
+    masks = (tagged.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.bit_or("_mask").alias("_mask"))
+             .groupBy("_mask").agg(F.count(F.lit(1)).alias("_n")))
+    combos = {mask: "+".join(n for i, n in enumerate(names) if mask >> i & 1) for mask in range(1, 1 << len(names))}
+    has = lambda mask: F.sum(F.when(F.col("_mask").bitwiseAND(mask) == mask, F.col("_n")))
+    counts = masks.agg(*[F.coalesce(has(mask), F.lit(0)).alias(f"_c{mask}") for mask in combos])
+    rows = F.stack(F.lit(len(combos)), *[x for mask, name in combos.items() for x in (F.lit(name), F.col(f"_c{mask}"))])
     if main is None:
-        return counts.select("tables", "keys")
-    total = member.agg(F.count_if(F.col(main) == 1).alias("_main"))
-    return counts.crossJoin(total).select("tables", "keys", F.try_divide(F.col("keys").cast("double"),
-                                                                         F.col("_main")).alias("share_of_main"))
+        return counts.select(rows.alias("tables", "keys"))
+    whole = F.col(f"_c{1 << names.index(main)}")
+    return counts.select(whole.alias("_main"), rows.alias("tables", "keys")).select(
+        "tables", "keys", safe_div(F.col("keys"), F.col("_main")).alias("share_of_main"))
+
+
+def shared_values(tables: dict[str, DataFrame], types: Sequence[str] = ("bigint", "string")) -> DataFrame:
+    """Which columns of different tables could join them, judged by their values.
+
+    One row per ordered pair of columns of one of the ``types`` from two tables: table_name,
+    column_name, other_table, other_column, distinct_values of the first, how many of them the
+    other has too (``shared``), their ``share``, and ``other_unique``, whether no non-null value
+    of the other repeats. Text is compared as stored. Every value gets one mask of the columns
+    that hold it, in one shuffle; pairs are read off the few different masks.
+    """
+    columns = [(table, f.name, f.dataType.simpleString()) for table, df in tables.items() for f in df.schema.fields
+               if f.dataType.simpleString() in types]
+    if len(columns) > 63:
+        raise ValueError("at most 63 columns can be compared at once")
+    parts, filled = [], []
+    for table, df in tables.items():
+        own = [(i, name) for i, (t, name, _) in enumerate(columns) if t == table]
+        values = F.explode(F.array(*[F.struct(F.lit(columns[i][2]).alias("type"), F.col(f"`{name}`").cast("string").alias("value"),
+                                              F.lit(1 << i).cast("bigint").alias("mask")) for i, name in own]))
+        parts.append(df.select(values.alias("v")).select("v.*").where(F.col("value").isNotNull()))
+        counts = [x for i, name in own for x in (F.lit(i), F.col(f"`c{i}`"))]
+        filled.append(df.agg(*[F.count(F.col(f"`{name}`")).alias(f"c{i}") for i, name in own])
+                      .select(F.stack(F.lit(len(own)), *counts).alias("column", "filled")))
+    masks = (reduce(DataFrame.unionByName, parts).groupBy("type", "value").agg(F.bit_or("mask").alias("mask"))
+             .groupBy("mask").agg(F.count(F.lit(1)).alias("n")))
+    # From here on there is a row for each pair of columns at most.
+    held = F.filter(F.array(*map(F.lit, range(len(columns)))), lambda i: F.getbit("mask", i) == 1)
+    met = masks.select("n", held.alias("held")).select("n", "held", F.explode("held").alias("a")).select(
+        "n", "a", F.explode("held").alias("b")).groupBy("a", "b").agg(F.sum("n").alias("shared"))
+    spark = masks.sparkSession
+    pairs = spark.createDataFrame([(i, j, *a[:2], *b[:2]) for i, a in enumerate(columns) for j, b in enumerate(columns)
+                                   if a[0] != b[0] and a[2] == b[2]],
+                                  "a int, b int, table_name string, column_name string, other_table string, other_column string")
+    distinct = met.where("a = b")
+    own = distinct.select("a", F.col("shared").alias("distinct_values"))
+    other = reduce(DataFrame.unionByName, filled).join(distinct.select(F.col("a").alias("column"), F.col("shared").alias("values")), "column", "left")
+    other = other.select(F.col("column").alias("b"), (F.col("filled") == F.coalesce("values", F.lit(0))).alias("other_unique"))
+    found = pairs.join(met, ["a", "b"], "left").join(own, "a", "left").join(other, "b", "left")
+    shared, values = (F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("shared", "distinct_values"))
+    return found.select("table_name", "column_name", "other_table", "other_column", values, shared,
+                        safe_div(shared, values).alias("share"), "other_unique")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -90,9 +91,9 @@ def phik_from_chi2(chi2: float, n: float, rows: int, cols: int, pedestal: float)
 
 
 def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = pdf[["other_column", "pairs", "chi2"]].copy()
-    out["phik"] = [phik_from_chi2(c, n, int(r), int(k), p) for c, n, r, k, p in
-                   zip(pdf["chi2"], pdf["pairs"], pdf["rows"], pdf["cols"], pdf["pedestal"])]
+    out = pdf[["column_a", "column_b", "pairs", "chi2"]].copy()
+    out["phik"] = [1.0 if a == b else phik_from_chi2(c, n, int(r), int(k), p) for a, b, c, n, r, k, p in
+                   zip(pdf["column_a"], pdf["column_b"], pdf["chi2"], pdf["pairs"], pdf["rows"], pdf["cols"], pdf["pedestal"])]
     return out
 
 
@@ -108,48 +109,58 @@ def _bin_expr(c: str, bins: int):
     return F.when(v.isNotNull(), k.cast("int"))
 
 
-def phik_against(df: DataFrame, target: str, others: Sequence[str], interval_cols: Sequence[str],
-                 bins: int = 10) -> DataFrame:
-    """φK of ``target`` with each column of ``others``.
+def phik_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], interval_cols: Sequence[str], bins: int = 10) -> DataFrame:
+    """φK of pairs of columns, their contingency tables counted in one pass.
 
     Interval columns are cut into ``bins`` equal-width bins over their range (empty
     bins stay in the table); other columns are categories. Rows null in either column
-    of a pair are dropped for that pair. Output: other_column, pairs, chi2, phik.
+    of a pair are dropped for that pair. Output: column_a, column_b, pairs, chi2, phik;
+    φK of a column with itself is 1.
     """
-    interval = [c for c in [target, *others] if c in interval_cols]
+    used = list(dict.fromkeys(c for pair in pairs for c in pair))
+    interval = [c for c in used if c in interval_cols]
     ranges = df.agg(*[a for c in interval for a in (F.min(F.col(c).cast("double")).alias(f"_{c}_lo"),
-                                                     F.max(F.col(c).cast("double")).alias(f"_{c}_hi"))])
+                                                     F.max(F.col(c).cast("double")).alias(f"_{c}_hi"))]) if interval else None
     data = attach_one_row(df, ranges) if interval else df
-
-    def coded(c: str):
-        return _bin_expr(c, bins).cast("string") if c in interval_cols else F.col(c).cast("string")
-
-    long = data.select(coded(target).alias("_t"), F.explode(F.array(*[
-        F.struct(F.lit(o).alias("other_column"), coded(o).alias("_o")) for o in others])).alias("_p"))
-    long = long.select("_t", "_p.*").where(F.col("_t").isNotNull() & F.col("_o").isNotNull())
-    cells = long.groupBy("other_column", "_t", "_o").agg(F.count(F.lit(1)).alias("_obs"))
-
-    per_pair = Window.partitionBy("other_column")
-    row_tot = F.sum("_obs").over(Window.partitionBy("other_column", "_t"))
-    col_tot = F.sum("_obs").over(Window.partitionBy("other_column", "_o"))
-    cells = cells.select("other_column", "_t", "_o", "_obs",
-                         (F.col("_obs").cast("double") ** 2 / (row_tot * col_tot)).alias("_q"),
-                         F.sum("_obs").over(per_pair).alias("pairs"))
-    summary = cells.groupBy("other_column").agg(
-        F.first("pairs").alias("pairs"), F.sum("_q").alias("_sq"),
+    coded = data.select(*[(_bin_expr(c, bins) if c in interval_cols else F.col(c)).cast("string").alias(c) for c in used])
+    # Equal combinations are counted before they are taken apart into pairs.
+    coded = coded.groupBy(*used).agg(F.count(F.lit(1)).alias("_rows"))
+    key = ["column_a", "column_b"]
+    long = coded.select("_rows", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(a).alias("_t"), F.col(b).alias("_o"))
+        for a, b in pairs])).alias("_p")).select("_rows", "_p.*").where(F.col("_t").isNotNull() & F.col("_o").isNotNull())
+    cells = long.groupBy(*key, "_t", "_o").agg(F.sum("_rows").alias("_obs"))
+
+    row_tot = F.sum("_obs").over(Window.partitionBy(*key, "_t"))
+    col_tot = F.sum("_obs").over(Window.partitionBy(*key, "_o"))
+    cells = cells.select(*key, "_t", "_o", "_obs", (F.col("_obs").cast("double") ** 2 / (row_tot * col_tot)).alias("_q"))
+    summary = cells.groupBy(*key).agg(
+        F.sum("_obs").alias("pairs"), F.sum("_q").alias("_sq"),
         F.size(F.collect_set("_t")).alias("_t_present"), F.size(F.collect_set("_o")).alias("_o_present"))
+    size = lambda column, present: F.when(F.col(column).isin(interval), F.lit(bins)).otherwise(F.col(present))
     summary = summary.select(
-        "other_column", F.col("pairs").cast("bigint"),
-        (F.col("pairs") * (F.col("_sq") - 1)).alias("chi2"),
-        (F.lit(bins) if target in interval_cols else F.col("_t_present")).alias("rows"),
-        F.when(F.col("other_column").isin(*interval_cols) if interval_cols else F.lit(False), F.lit(bins))
-        .otherwise(F.col("_o_present")).alias("cols"),
-        "_t_present", "_o_present")
+        *key, F.col("pairs").cast("bigint"), (F.col("pairs") * (F.col("_sq") - 1)).alias("chi2"),
+        size("column_a", "_t_present").alias("rows"), size("column_b", "_o_present").alias("cols"), "_t_present", "_o_present")
     empty_rows = F.col("rows") - F.col("_t_present")
     empty_cols = F.col("cols") - F.col("_o_present")
     empty_expected = empty_rows * F.col("cols") + empty_cols * F.col("rows") - empty_rows * empty_cols
-    summary = summary.select("other_column", "pairs", "chi2", F.col("rows").cast("int"), F.col("cols").cast("int"),
+    summary = summary.select(*key, "pairs", "chi2", F.col("rows").cast("int"), F.col("cols").cast("int"),
                              ((F.col("rows") - 1) * (F.col("cols") - 1) - empty_expected).cast("double")
                              .alias("pedestal"))
-    return summary.groupBy("other_column").applyInPandas(
-        _solve_group, "other_column string, pairs bigint, chi2 double, phik double")
+    return summary.groupBy(*key).applyInPandas(
+        _solve_group, "column_a string, column_b string, pairs bigint, chi2 double, phik double")
+
+
+def phik_against(df: DataFrame, target: str, others: Sequence[str], interval_cols: Sequence[str],
+                 bins: int = 10) -> DataFrame:
+    """φK of ``target`` with each column of ``others``: other_column, pairs, chi2, phik."""
+    return phik_pairs(df, [(target, other) for other in others], interval_cols, bins).select(
+        F.col("column_b").alias("other_column"), "pairs", "chi2", "phik")
+
+
+def phik_matrix(df: DataFrame, columns: Sequence[str], interval_cols: Sequence[str], bins: int = 10) -> DataFrame:
+    """φK of every ordered pair of ``columns``, each unordered pair computed once."""
+    pairs = phik_pairs(df, list(combinations_with_replacement(columns, 2)), interval_cols, bins)
+    mirrored = pairs.where("column_a != column_b").select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "pairs", "chi2", "phik")
+    return pairs.unionByName(mirrored)

@@ -68,43 +68,35 @@ def copy_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
 
 
 def nested_copy_counts(df: DataFrame, key_sets: dict[str, Sequence[str]]) -> DataFrame:
-    """Copies under successively coarser keys, each computed on the previous level's
-    distinct rows, so only the first level shuffles the full table.
+    """Copies under successively coarser keys, from one scan: each level groups the rows of the
+    level before and carries its counts along.
 
     ``key_sets`` maps an output name to its key columns; each set must be a subset of
     the one before. Output: ``rows`` and, per name, rows minus distinct keys.
     """
     names = list(key_sets)
-    level = df.groupBy(*[F.col(f"`{c}`") for c in key_sets[names[0]]]).agg(F.count(F.lit(1)).alias("_c"))
-    totals = [level.agg(F.sum("_c").alias("rows"), F.count(F.lit(1)).alias(f"_d_{names[0]}"))]
-    for name in names[1:]:
-        level = level.groupBy(*[F.col(f"`{c}`") for c in key_sets[name]]).agg(F.sum("_c").alias("_c"))
-        totals.append(level.agg(F.count(F.lit(1)).alias(f"_d_{name}")))
-    out = totals[0]
-    for t in totals[1:]:
-        out = out.crossJoin(t)
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    return out.select(rows.alias("rows"), *[(rows - F.col(f"_d_{n}")).cast("bigint").alias(n) for n in names])
+    level, carried = df, {"rows": F.count(F.lit(1))}
+    for name in names:
+        level = level.groupBy(*[F.col(f"`{c}`") for c in key_sets[name]]).agg(*[v.alias(f"_n_{k}") for k, v in carried.items()])
+        carried = {k: F.sum(f"_n_{k}") for k in carried} | {name: F.count(F.lit(1))}
+    out = level.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(k) for k, v in carried.items()])
+    return out.select("rows", *[(F.col("rows") - F.col(n)).alias(n) for n in names])
 
 
 def key_audit(df: DataFrame, table_name: str, key: str | None = None) -> DataFrame:
     """Audit a key column (the first column by default): rows, null keys, distinct
-    non-null keys, repeated keys and whole-row copies, compared exactly."""
+    non-null keys, repeated keys and whole-row copies, compared exactly. One scan: equal
+    rows are counted first, then their counts per key."""
     key = key or df.columns[0]
-    rows_by_content = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    content = rows_by_content.agg(
-        F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("_distinct_rows"),
-        F.sum(F.when(F.col(f"`{key}`").isNull(), F.col("_c"))).alias("null_keys"))
-    keys = rows_by_content.where(F.col(f"`{key}`").isNotNull()).select(f"`{key}`").distinct().agg(
-        F.count(F.lit(1)).alias("distinct_keys"))
-    out = content.crossJoin(keys)
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    nulls = F.coalesce(F.col("null_keys"), F.lit(0)).cast("bigint")
-    return out.select(
-        F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), rows.alias("rows"),
-        nulls.alias("null_keys"), F.col("distinct_keys").cast("bigint"),
-        (rows - nulls - F.col("distinct_keys")).cast("bigint").alias("repeated_keys"),
-        (rows - F.col("_distinct_rows")).cast("bigint").alias("row_copies"))
+    contents = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    keys = contents.groupBy(F.col(f"`{key}`").alias("_key")).agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_contents"))
+    total = keys.agg(F.sum("_rows").alias("rows"), F.sum("_contents").alias("contents"), F.count("_key").alias("distinct_keys"),
+                     F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))).alias("null_keys"))
+    rows, contents, nulls = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("rows", "contents", "null_keys"))
+    return total.select(
+        F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), rows.alias("rows"), nulls.alias("null_keys"),
+        F.col("distinct_keys").cast("bigint"), (rows - nulls - F.col("distinct_keys")).cast("bigint").alias("repeated_keys"),
+        (rows - contents).alias("row_copies"))
 
 
 def row_attrition(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
@@ -116,6 +108,11 @@ def row_attrition(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
+    return attrition_of_counts(counts)
+
+
+def attrition_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`row_attrition` of stages that are counted already: ``step``, ``stage`` and ``rows``."""
     # The window spans one row per stage only.
     w = Window.orderBy("step")
     first = F.first("rows").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -21,6 +21,19 @@ from quarry.operators._util import as_list, attach_by_key, attach_one_row, safe_
 from quarry.session import materialize
 
 
+#: Distinct values of a group from which on it is ranked in several ranges.
+RANGE_VALUES = 50_000
+
+
+def _below(splits: Column, value: Column) -> Column:
+    """How many of the sorted ``splits`` are below ``value``: first by every 64th, then within those 64."""
+    step = 64
+    coarse = F.filter(F.transform(F.sequence(F.lit(1), F.greatest(F.floor(F.size(splits) / step), F.lit(1)).cast("int")),
+                                  lambda k: F.get(splits, k * step - 1)), lambda s: s < value)
+    start = F.size(coarse) * step
+    return start + F.size(F.filter(F.slice(splits, start + 1, F.lit(step)), lambda s: s < value))
+
+
 def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column | None] | None = None,
                   below: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
     """One row per group and distinct non-null ``value``.
@@ -28,8 +41,9 @@ def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column |
     ``counts`` maps an output name to a row condition (None = every row). For each name
     in ``below`` the result has ``below_<name>``: rows of that count with a strictly
     smaller value in the same group, and ``total_<name>``: rows of that count in the
-    group. Rows with a null value or group key are ignored. Values are ranked in
-    ``buckets`` ranges per group, by default as many as there are shuffle partitions.
+    group. Rows with a null value or group key are ignored. A group with many distinct
+    values is ranked in ``buckets`` ranges, by default as many as there are shuffle
+    partitions; smaller groups are one range each.
     """
     by = as_list(by)
     counts = counts or {"n": None}
@@ -53,10 +67,10 @@ def ranked_values(df: DataFrame, value: str, by=None, counts: dict[str, Column |
         bucketed = distinct_values.withColumn("_bucket", F.lit(0))
     else:
         probs = [i / buckets for i in range(1, buckets)]
-        splits = distinct_values.groupBy(*by).agg(
-            F.percentile_approx(F.when(always, F.col(value)), probs, max(100, 8 * buckets)).alias("_splits"))
+        splits = F.percentile_approx(F.when(always, F.col(value)), probs, max(100, 8 * buckets))
+        splits = distinct_values.groupBy(*by).agg(F.when(F.count(F.lit(1)) > RANGE_VALUES, splits).alias("_splits"))
         bucketed = attach_by_key(distinct_values, splits, by).withColumn(
-            "_bucket", F.size(F.filter(F.col("_splits"), lambda s: s < F.col(value)))).drop("_splits")
+            "_bucket", F.when(F.col("_splits").isNull(), 0).otherwise(_below(F.col("_splits"), F.col(value)))).drop("_splits")
 
     # Per-bucket totals are tiny (groups x buckets); their prefix sums give each bucket's offset.
     bucket_totals = bucketed.groupBy(*by, "_bucket").agg(

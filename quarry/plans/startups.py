@@ -414,7 +414,7 @@ FUNDING_QUANTILES_SQL = " UNION ALL ".join(
 
 def company_key_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assess company_id as the key joining companies, staff and acquisitions: distinct
-    keys found in each combination of the three tables and their share of the
+    keys that all tables of each combination have and their share of the
     companies' keys, in one shuffle on the key."""
     return key_overlap_many({
         "companies": (_read(spark, base_dir, "company_rounds"), "company_id"),
@@ -430,10 +430,11 @@ WITH k AS (
   UNION ALL SELECT acquired_company_id, 0, 0, 1 FROM acquisitions WHERE acquired_company_id IS NOT NULL),
 m AS (SELECT k, max(c) AS c, max(p) AS p, max(a) AS a FROM k GROUP BY k),
 t AS (SELECT count(*) FILTER (WHERE c = 1) AS main FROM m)
-SELECT concat_ws('+', CASE WHEN c = 1 THEN 'companies' END, CASE WHEN p = 1 THEN 'people' END,
-                 CASE WHEN a = 1 THEN 'acquisitions' END) AS tables,
-       count(*) AS keys, CASE WHEN any_value(t.main) > 0 THEN count(*) / any_value(t.main) END AS share_of_main
-FROM m, t GROUP BY c, p, a
+s AS (SELECT * FROM (VALUES (0), (1)) x(c), (VALUES (0), (1)) y(p), (VALUES (0), (1)) z(a) WHERE c + p + a > 0)
+SELECT concat_ws('+', CASE WHEN s.c = 1 THEN 'companies' END, CASE WHEN s.p = 1 THEN 'people' END,
+                 CASE WHEN s.a = 1 THEN 'acquisitions' END) AS tables,
+       count(m.k) AS keys, CASE WHEN any_value(t.main) > 0 THEN count(m.k) / any_value(t.main) END AS share_of_main
+FROM s CROSS JOIN t LEFT JOIN m ON m.c >= s.c AND m.p >= s.p AND m.a >= s.a GROUP BY s.c, s.p, s.a
 """
 
 FUNDING_OUTLIER_COMPANIES_SQL = f"""

@@ -17,7 +17,7 @@ from quarry.operators.aggregate import pivot_counts, rank_rows, segment_shares,
 from quarry.operators.clean import dedup_keep_first
 from quarry.operators.inference import mann_whitney_u
 from quarry.operators.joins import convert_currency, filter_to_span, join_left
-from quarry.operators.quality import nested_copy_counts, row_attrition
+from quarry.operators.quality import nested_copy_counts, attrition_of_counts
 from quarry.operators.quantiles import (
     approx_quantiles, boxplot_stats, describe_numeric, quantile_columns,
 )
@@ -94,14 +94,21 @@ def clean_orders(orders: DataFrame, shows: DataFrame, rates: DataFrame, bounds:
         season_of("created_dt_msk").alias("season"))
 
 
-def clean_order_stages(orders: DataFrame, bounds: DataFrame, clean: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The rows to count stage by stage; ``clean`` is the finished table, a row per kept order."""
-    revenue_trim = orders.join(bounds, on="currency_code").where(
-        (F.col("revenue") >= 0) & (F.col("revenue") < F.col("revenue_bound")))
-    ticket_trim = trim_orders(orders, bounds)
-    except_id = ticket_trim.select(*[c for c in ORDER_COLUMNS if c != "order_id"]).distinct()
-    return [("raw", orders), ("revenue_trimmed", revenue_trim), ("tickets_trimmed", ticket_trim),
-            ("repeats_except_id_dropped", except_id), ("repeats_on_facts_dropped", clean)]
+def clean_order_stages(orders: DataFrame, bounds: DataFrame, clean: DataFrame) -> DataFrame:
+    """Rows left after each stage; ``clean`` is the finished table, a row per kept order. The
+    orders are read once: rows equal but for the id are counted together, with the trims that
+    they pass."""
+    joined = orders.join(bounds, on="currency_code", how="left")
+    in_revenue = (F.col("revenue") >= 0) & (F.col("revenue") < F.col("revenue_bound"))
+    in_tickets = in_revenue & (F.col("tickets_count") < F.col("tickets_bound"))
+    alike = joined.groupBy(*[c for c in ORDER_COLUMNS if c != "order_id"]).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(in_revenue).alias("_revenue"), F.count_if(in_tickets).alias("_tickets"))
+    counts = alike.agg(F.sum("_n"), F.sum("_revenue"), F.sum("_tickets"), F.count_if(F.col("_tickets") > 0)).toDF("a", "b", "c", "d")
+    counts = counts.crossJoin(clean.agg(F.count(F.lit(1)).alias("e")))  # one row each
+    stages = ["raw", "revenue_trimmed", "tickets_trimmed", "repeats_except_id_dropped", "repeats_on_facts_dropped"]
+    rows = [x for k, (name, c) in enumerate(zip(stages, counts.columns), 1)
+            for x in (F.lit(k), F.lit(name), F.coalesce(F.col(c), F.lit(0)))]
+    return attrition_of_counts(counts.select(F.stack(F.lit(len(stages)), *rows).alias("step", "stage", "rows")))
 
 
 def buyer_profiles(clean: DataFrame) -> DataFrame:
@@ -517,7 +524,7 @@ def write_clean_orders(spark: SparkSession, base_dir: str, out_dir: str) -> tupl
     table = clean_orders(orders, shows, rates, bounds)
     write_table(table, f"{out_dir}/clean", partition_by=["created_dt_msk"])
     clean = read_output(spark, f"{out_dir}/clean", table)
-    stages = row_attrition(clean_order_stages(orders, bounds, clean))
+    stages = clean_order_stages(orders, bounds, clean)
     write_table(stages, f"{out_dir}/stages")
     return clean, read_output(spark, f"{out_dir}/stages", stages)
 

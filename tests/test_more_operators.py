@@ -71,7 +71,8 @@ def test_suffixed_join_and_intersections(spark):
     c = spark.createDataFrame([(3,), (5,)], "k int")
     got = {r.tables: (r.keys, r.share_of_main) for r in
            key_overlap_many({"a": (a, "k"), "b": (b, "k"), "c": (c, "k")}, main="a").collect()}
-    assert got == {"a": (1, 1 / 3), "a+b": (1, 1 / 3), "a+b+c": (1, 1 / 3), "b": (1, 1 / 3), "c": (1, 1 / 3)}
+    assert got == {"a": (3, 1), "b": (3, 1), "c": (2, 2 / 3), "a+b": (2, 2 / 3), "a+c": (1, 1 / 3), "b+c": (1, 1 / 3),
+                   "a+b+c": (1, 1 / 3)}
 
 
 def test_grouped_summaries(spark):
@@ -120,17 +121,22 @@ def test_histogram_per_group(spark):
     assert got == {("a", 1): 1, ("a", 2): 2, ("b", 1): 1, ("b", 2): 0}
 
 
-def test_prebinned_density_is_close(spark):
+def test_density_equals_the_sum_of_all_kernels(spark):
     import random
 
+    import numpy as np
+
     from quarry.operators.inference import kde_density
 
     rng = random.Random(4)
-    df = spark.createDataFrame([("c", rng.gauss(10, 3)) for _ in range(2000)], "g string, v double")
-    exact = {r.point: r.density for r in kde_density(df, "v", "g").collect()}
-    approx = {r.point: r.density for r in kde_density(df, "v", "g", prebin=0.01).collect()}
-    peak = max(exact.values())
-    assert all(abs(exact[p] - approx[p]) < 0.01 * peak for p in exact)
+    values = np.array([rng.gauss(10, 3) for _ in range(2000)] + [500.0, 10.0, 10.0])
+    df = spark.createDataFrame([("c", float(v)) for v in values] + [("d", 1.0)], "g string, v double")
+    found = kde_density(df, "v", "g", clip=(0, 30)).collect()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    assert len(found) == 200
+    for r in found:
+        kernels = np.exp(-0.5 * ((r.hours - values) / h) ** 2) / np.sqrt(2 * np.pi)
+        assert abs(r.density - kernels.mean() / h) < 1e-10 / h
 
 
 def test_cli_lists_jobs():

@@ -12,6 +12,19 @@ from quarry.operators.quantiles import (
 )
 
 
+@pytest.fixture(autouse=True)
+def several_ranges(monkeypatch):
+    monkeypatch.setattr("quarry.operators.quantiles.RANGE_VALUES", 10)
+
+
+def test_medians_of_many_groups(spark, monkeypatch):
+    monkeypatch.setattr("quarry.operators.quantiles.RANGE_VALUES", 50_000)
+    df = spark.range(300_000).selectExpr("id % 100000 as g", "cast(pmod(xxhash64(id), 1000) as double) as v")
+    expected = df.toPandas().groupby("g")["v"].median()
+    found = exact_quantiles(df, "v", [0.5], "g").toPandas().set_index("g")["value"]
+    assert len(found) == 100_000 and (found.sort_index() == expected.sort_index()).all()
+
+
 def _rows(seed=7):
     rng = random.Random(seed)
     rows = [(rng.choice(["a", "b"]), float(rng.choice([rng.randint(0, 20), round(rng.random() * 50, 2)])))
