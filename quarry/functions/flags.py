@@ -55,3 +55,8 @@ def all_missing_flag(*cols) -> Column:
     for c in cols:
         cond = cond & _col(c).isNull()
     return cond.cast("int")
+
+
+def missing_flags(names: dict[str, str]) -> dict[str, Column]:
+    """A true/false flag per column (column -> name of its flag) that tells whether its value is missing."""
+    return {flag: F.col(c).isNull() for c, flag in names.items()}

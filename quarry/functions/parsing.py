@@ -39,3 +39,8 @@ def price_midpoint(c, prefix: str) -> Column:
 def replace_text(c, old: str, new: str) -> Column:
     """Literal (not pattern) replacement of every occurrence of ``old``."""
     return F.replace(_col(c), F.lit(old), F.lit(new))
+
+
+def round_half_even(c, digits: int = 0) -> Column:
+    """Rounded to ``digits`` decimals, halves to the even neighbour, so sums aren't biased upwards."""
+    return F.bround(_col(c), digits)

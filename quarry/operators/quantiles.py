@@ -97,8 +97,8 @@ def _prob_label(p: float) -> str:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
-                    buckets: int | None = None) -> DataFrame:
-    """Exact quantiles per group: one row per group and p, columns ``(*by, p, value)``.
+                    buckets: int | None = None, name: str = "value") -> DataFrame:
+    """Exact quantiles per group: one row per group and p, columns ``(*by, p, name)``.
 
     The p quantile of n sorted values x_0..x_{n-1} is x_k + (x_{k+1} - x_k)·f at position
     p·(n-1) = k + f. Groups without a non-null value produce no row.
@@ -127,15 +127,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by=None,
         F.max(F.when(covers(upper_index(F.col("p"))), F.col(value))).cast("double").alias("_hi"),
         F.first("total_n").alias("total_n"))
     frac = position(F.col("p")) - lower_index(F.col("p"))
-    return picked.select(*by, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("value"))
+    return picked.select(*by, "p", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias(name))
 
 
 def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by=None,
                      buckets: int | None = None) -> DataFrame:
     """Exact quantiles per group as named columns, e.g. ``{'q1': .25, 'q3': .75}``."""
     by = as_list(by)
-    long = exact_quantiles(df, value, list(probs.values()), by, buckets)
-    aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name)
+    long = exact_quantiles(df, value, list(probs.values()), by, buckets, name="_quantile")
+    aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("_quantile"))).alias(name)
             for name, p in probs.items()]
     return long.groupBy(*by).agg(*aggs)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.flags import threshold_flag
-from quarry.operators._util import attach_one_row, safe_div
+from quarry.operators._util import as_list, attach_one_row, safe_div
 from quarry.operators.aggregate import value_counts
 from quarry.operators.inference import levene_and_t_test, proportion_z_test, sample_size_per_arm
 from quarry.operators.windows import ordinal_within_key, time_bucket
@@ -65,13 +65,15 @@ def daily_good_rate(hist: DataFrame) -> DataFrame:
     return per_day.withColumn("good_rate", safe_div(F.col("good_sessions"), F.col("sessions")))
 
 
-def plan(hist: DataFrame, effect: float = 0.03, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+def plan(hist: DataFrame, effect: float = 0.03, alpha: float = 0.05, power: float = 0.8, by=None) -> DataFrame:
     """Per-arm sample for a standardized ``effect`` and the days needed at the mean
-    historical daily traffic (distinct users per day)."""
+    historical daily traffic (distinct users per day) of each ``by`` group."""
+    by = as_list(by)
     n = math.floor(sample_size_per_arm(effect, alpha, power))
-    daily = hist.groupBy("session_date").agg(F.count_distinct("user_id").alias("_users"))
-    avg = daily.agg(F.avg("_users").alias("avg_daily_users"))
+    daily = hist.groupBy(*by, "session_date").agg(F.count_distinct("user_id").alias("_users"))
+    avg = daily.groupBy(*by).agg(F.avg("_users").alias("avg_daily_users"))
     return avg.select(
+        *by,
         F.lit(effect).alias("effect"), F.lit(alpha).alias("alpha"), F.lit(power).alias("power"),
         F.lit(n).cast("bigint").alias("sample_per_arm"), "avg_daily_users",
         F.ceil(F.try_divide(F.lit(float(n)), F.col("avg_daily_users"))).cast("int").alias("days_one_arm"),
@@ -122,6 +124,29 @@ def good_rate_lift(test: DataFrame) -> DataFrame:
                         F.when(lift > 0, "B").when(lift < 0, "A").when(lift == 0, "tie").alias("leader"))
 
 
+def by_segment(sessions: DataFrame, covariates=("device", "region")) -> DataFrame:
+    """Each session once per covariate, with that ``covariate`` and its non-null ``value``."""
+    segments = F.explode(F.array(*[F.struct(F.lit(c).alias("covariate"), F.col(c).cast("string").alias("value"))
+                                   for c in covariates]))
+    return sessions.select("test_group", "session_date", "session_id", "user_id", "page_counter", segments.alias("_s")).select(
+        "*", "_s.*").drop("_s").where(F.col("value").isNotNull())
+
+
+def segment_report(sessions: DataFrame) -> DataFrame:
+    """The test's read-out within each device and region. All segments are tested in one grouped plan."""
+    segment = ["covariate", "value"]
+    rows = by_segment(sessions)
+    test = test_rows(rows)
+    rates = proportion_z_test(test, "test_group", is_good(), "A", "B", by=segment)
+    daily = test.groupBy(*segment, "session_date", "test_group").agg(F.count_distinct("session_id").alias("x"))
+    traffic = levene_and_t_test(daily, "test_group", "x", "A", "B", by=segment).select(*segment, "equal_var", "t_stat", "t_p")
+    length = plan(history(rows), by=segment).select(*segment, "days_two_arms")
+    rate_a, rate_b = (safe_div(F.col(f"successes_{arm}"), F.col(f"n_{arm}")) for arm in "ab")
+    return rates.join(traffic, segment, "left").join(length, segment, "left").select(
+        *segment, F.col("n_a").alias("sessions_a"), F.col("n_b").alias("sessions_b"), rate_a.alias("rate_a"),
+        rate_b.alias("rate_b"), (rate_b - rate_a).alias("lift"), "z", "p_value", "equal_var", "t_stat", "t_p", "days_two_arms")
+
+
 def heaviest_user(hist: DataFrame) -> DataFrame:
     """Every history row of the user with most distinct sessions (ties: smallest id)."""
     per_user = hist.groupBy("user_id").agg(F.count_distinct("session_id").alias("_s"))
@@ -191,6 +216,11 @@ def good_session_z_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return proportion_z_test(test_rows(_sessions(spark, base_dir)), "test_group", is_good(), "A", "B")
 
 
+def ab_segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Good-session rates, their significance, traffic and test length within each device and region."""
+    return segment_report(_sessions(spark, base_dir))
+
+
 def good_session_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good-session rate per arm, B minus A, and the leading arm."""
     return good_rate_lift(test_rows(_sessions(spark, base_dir)))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators._util import safe_div
+from quarry.operators._util import attach_one_row, safe_div
+from quarry.operators.clean import fill_missing
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 
@@ -47,6 +49,42 @@ def customer_base(orders: DataFrame) -> DataFrame:
                             "revenue_per_customer": safe_div(F.col("revenue"), F.col("active_customers"))})
 
 
+def cohort_value(orders: DataFrame) -> DataFrame:
+    """Cumulative revenue per customer for each cohort of customers who first ordered in the same
+    month, for every month since."""
+    months = _by_month(orders).where(F.col("o_custkey").isNotNull()).groupBy("o_custkey", "month").agg(
+        F.sum("o_totalprice").alias("revenue"))
+    placed = months.withColumn("cohort", F.min("month").over(Window.partitionBy("o_custkey")))
+    per = placed.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+    # One row per cohort and month from here on.
+    per = materialize(per, "cohort-months")
+    first = per.where("month = cohort").select("cohort", F.col("active_customers").alias("customers"))
+    calendar = attach_one_row(first, per.agg(F.max("month").alias("_last"))).select(
+        "cohort", "customers", F.explode(F.sequence("cohort", "_last", F.expr("interval 1 month"))).alias("month"))
+    filled = fill_missing(calendar.join(per, ["cohort", "month"], "left"), {"active_customers": 0, "revenue": 0.0})
+    so_far = F.sum("revenue").over(Window.partitionBy("cohort").orderBy("month"))
+    return filled.select("cohort", F.months_between("month", "cohort").cast("int").alias("month_number"), "customers",
+                         "active_customers", "revenue", (so_far / F.col("customers")).alias("value_per_customer"))
+
+
+def delivery_cohort_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer lifetime value of a delivery service by monthly cohort."""
+    return cohort_value(read_table(spark, base_dir, "orders"))
+
+
+DELIVERY_COHORT_VALUE_SQL = """
+WITH o AS (SELECT o_custkey AS c, CAST(date_trunc('month', o_orderdate) AS DATE) AS month, o_totalprice AS price
+           FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+f AS (SELECT c, min(month) AS cohort FROM o GROUP BY c),
+n AS (SELECT cohort, count(*) AS customers FROM f GROUP BY cohort),
+k AS (SELECT cohort, customers, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM o), INTERVAL 1 MONTH)) AS DATE) AS month FROM n),
+r AS (SELECT cohort, month, count(DISTINCT c) AS active, sum(price) AS revenue FROM o JOIN f USING (c) GROUP BY cohort, month),
+j AS (SELECT k.*, coalesce(r.active, 0) AS active_customers, coalesce(r.revenue, 0) AS revenue FROM k LEFT JOIN r USING (cohort, month))
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_number, customers, active_customers, revenue,
+       sum(revenue) OVER (PARTITION BY cohort ORDER BY month) / customers AS value_per_customer FROM j
+"""
+
+
 def shop_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales with the change from the month before."""
     return sales_trend(read_table(spark, base_dir, "orders"))

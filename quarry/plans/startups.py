@@ -7,13 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.flags import size_band
+from quarry.functions.flags import all_missing_flag, missing_flags, size_band
 from quarry.operators._util import safe_div
 from quarry.operators.aggregate import rank_rows, value_counts
-from quarry.operators.clean import dedup_keep_first, split_entity
-from quarry.operators.joins import key_overlap, key_overlap_many, role_overlap
+from quarry.operators.clean import dedup_keep_first, fill_missing, sentinel_to_null, split_entity
+from quarry.operators.joins import key_overlap, key_overlap_many, role_overlap, shared_values
 from quarry.operators.quality import row_attrition
-from quarry.operators.quantiles import exact_quantiles, iqr_fences, quantile_columns
+from quarry.operators.quantiles import exact_quantiles, group_median, iqr_fences, quantile_columns
 from quarry.session import materialize, scratch_path
 from quarry.sources.schemas import COMPANY_COLUMNS, ROUND_COLUMNS
 from quarry.sources.tables import load_named_tables, read_table
@@ -429,7 +429,7 @@ WITH k AS (
   UNION ALL SELECT company_id, 0, 1, 0 FROM people WHERE company_id IS NOT NULL
   UNION ALL SELECT acquired_company_id, 0, 0, 1 FROM acquisitions WHERE acquired_company_id IS NOT NULL),
 m AS (SELECT k, max(c) AS c, max(p) AS p, max(a) AS a FROM k GROUP BY k),
-t AS (SELECT count(*) FILTER (WHERE c = 1) AS main FROM m)
+t AS (SELECT count(*) FILTER (WHERE c = 1) AS main FROM m),
 s AS (SELECT * FROM (VALUES (0), (1)) x(c), (VALUES (0), (1)) y(p), (VALUES (0), (1)) z(a) WHERE c + p + a > 0)
 SELECT concat_ws('+', CASE WHEN s.c = 1 THEN 'companies' END, CASE WHEN s.p = 1 THEN 'people' END,
                  CASE WHEN s.a = 1 THEN 'acquisitions' END) AS tables,
@@ -459,3 +459,116 @@ n AS (SELECT 'raised' AS roles, count(*) FILTER (WHERE r) AS companies FROM m
 t AS (SELECT count(*) AS any_role FROM m WHERE r OR i OR a)
 SELECT roles, companies, CASE WHEN any_role > 0 THEN companies / any_role END AS share FROM n, t
 """
+
+
+def staff_table(people: DataFrame, education: DataFrame) -> DataFrame:
+    """One row per staff name with its education, and a flag for each missing education field."""
+    return first_row_per_name(people, education).withColumns(
+        {**missing_flags({"instituition": "inst_isna", "graduated_at": "grad_isna"}),
+         "not_education": all_missing_flag("instituition", "graduated_at")}).select(
+        F.col("id").alias("person_id"), "first_name", "last_name", "company_id", "network_username",
+        F.col("edu_id").alias("education_id"), "instituition", "graduated_at", "inst_isna", "grad_isna", "not_education")
+
+
+def staff_education_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the staff table with education attached to the shared folder and return it."""
+    return materialize(staff_table(_read(spark, base_dir, "people"), _read(spark, base_dir, "education")), "staff-education")
+
+
+STAFF_EDUCATION_TABLE_SQL = """
+SELECT p.id AS person_id, first_name, last_name, company_id, network_username, e.id AS education_id, instituition, graduated_at,
+       instituition IS NULL AS inst_isna, graduated_at IS NULL AS grad_isna,
+       CAST(instituition IS NULL AND graduated_at IS NULL AS INTEGER) AS not_education
+FROM people p LEFT JOIN education e ON p.id = e.person_id
+QUALIFY row_number() OVER (PARTITION BY first_name, last_name ORDER BY p.id, e.id NULLS LAST) = 1
+"""
+
+# Stands for a missing category while grouping, as missing group keys are otherwise left out.
+NO_CATEGORY = "\0"
+
+
+def price_by_rounds(acquisitions: DataFrame, company_rounds: DataFrame) -> DataFrame:
+    """Median price, and price as a multiple of the money raised, of real purchases by category and by
+    the number of funding rounds before the purchase. Prices of 0 and 1 dollar are tokens."""
+    bought = acquisitions.where((F.col("price_amount") > 1) & F.col("acquired_at").isNotNull()).select(
+        F.col("id").alias("purchase"), F.col("acquired_company_id").alias("company"), "price_amount", "acquired_at")
+    earlier = bought.join(rounds(company_rounds), (F.col("company") == F.col("round_company_id"))
+                          & (F.col("funded_at") < F.col("acquired_at"))).groupBy("purchase").agg(
+        F.count(F.lit(1)).alias("rounds_before"), F.sum("raised_amount").alias("_raised"))
+    category = companies(company_rounds).groupBy(F.col("company_id").alias("company")).agg(F.min("category_code").alias("category_code"))
+    sold = bought.join(earlier, "purchase", "left").join(category, "company", "left").withColumn(
+        "multiple", F.when(F.col("_raised") > 0, F.col("price_amount") / F.col("_raised")))
+    sold = materialize(fill_missing(sold, {"rounds_before": 0, "category_code": NO_CATEGORY}), "priced-purchases")
+    group = ["category_code", "rounds_before"]
+    found = sold.groupBy(*group).agg(F.count(F.lit(1)).alias("purchases")).join(
+        group_median(sold, "price_amount", group, "median_price"), group).join(
+        group_median(sold, "multiple", group, "median_multiple"), group, "left")
+    return sentinel_to_null(found, {"category_code": NO_CATEGORY})
+
+
+def acquisition_price_by_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What buyers really paid for startups, by category and earlier funding rounds."""
+    return price_by_rounds(_read(spark, base_dir, "acquisitions"), _read(spark, base_dir, "company_rounds"))
+
+
+ACQUISITION_PRICE_BY_ROUNDS_SQL = f"""
+WITH b AS (SELECT * FROM acquisitions WHERE price_amount > 1 AND acquired_at IS NOT NULL),
+r AS ({FUNDING_ROUNDS_EXTRACT_SQL.strip()}),
+e AS (SELECT b.id, count(*) AS n, sum(raised_amount) AS raised FROM b JOIN r ON r.round_company_id = b.acquired_company_id
+      AND r.funded_at < b.acquired_at GROUP BY b.id),
+c AS (SELECT company_id, min(category_code) AS category_code FROM company_rounds WHERE company_id IS NOT NULL GROUP BY company_id)
+SELECT category_code, coalesce(n, 0) AS rounds_before, count(*) AS purchases, median(price_amount) AS median_price,
+       median(CASE WHEN raised > 0 THEN price_amount / raised END) AS median_multiple
+FROM b LEFT JOIN e USING (id) LEFT JOIN c ON c.company_id = b.acquired_company_id GROUP BY ALL
+"""
+
+
+def ultimate_owners(acquisitions: DataFrame) -> DataFrame:
+    """The last owner of each acquired company, following owners that were acquired themselves.
+
+    Every round doubles the way that each company has looked ahead, so chains of any length end
+    after a few rounds. A round in which no way ends proves that the rest lead into circles: if a
+    longer way did end, part of it would have ended now."""
+    owners = acquisitions.where(F.col("acquired_company_id") != F.col("acquiring_company_id")).groupBy(
+        F.col("acquired_company_id").alias("company_id")).agg(
+        F.max_by("acquiring_company_id", F.struct("acquired_at", "id")).alias("direct_owner"))
+    acquired = owners.select(F.col("company_id").alias("at"), F.lit(False).alias("ended"))
+    state = owners.withColumn("at", F.col("direct_owner")).join(acquired, "at", "left").select(
+        "company_id", "direct_owner", "at", F.lit(1).cast("bigint").alias("steps"), F.coalesce("ended", F.lit(True)).alias("ended"))
+    state, before = materialize(state, "owners"), None
+    while (open_ways := state.where(~F.col("ended")).count()) not in (0, before):
+        ahead = state.select(F.col("company_id").alias("at"), F.col("at").alias("_at"), F.col("steps").alias("_steps"),
+                             F.col("ended").alias("_ended"))
+        moved = state.where(~F.col("ended")).join(ahead, "at").select(
+            "company_id", "direct_owner", F.col("_at").alias("at"), (F.col("steps") + F.col("_steps")).alias("steps"),
+            F.col("_ended").alias("ended"))
+        state, before = materialize(state.where("ended").unionByName(moved), "owners"), open_ways
+    found = state.select("company_id", "direct_owner", *[F.when(F.col("ended"), F.col(c)).alias(name)
+                                                         for c, name in (("at", "ultimate_owner"), ("steps", "steps"))])
+    owned = found.where(F.col("ultimate_owner").isNotNull()).groupBy("ultimate_owner").agg(F.count(F.lit(1)).alias("owned_companies"))
+    return found.join(owned, "ultimate_owner", "left").select("company_id", "direct_owner", "ultimate_owner", "steps", "owned_companies")
+
+
+def company_ultimate_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who owns each acquired company in the end."""
+    return ultimate_owners(_read(spark, base_dir, "acquisitions"))
+
+
+COMPANY_ULTIMATE_OWNERS_SQL = """
+WITH RECURSIVE o AS (
+  SELECT acquired_company_id AS c, acquiring_company_id AS d FROM acquisitions WHERE acquired_company_id != acquiring_company_id
+  QUALIFY row_number() OVER (PARTITION BY acquired_company_id ORDER BY acquired_at DESC NULLS LAST, id DESC) = 1),
+w AS (SELECT c, d AS owner, 1 AS steps FROM o
+      UNION ALL SELECT w.c, o.d, steps + 1 FROM w JOIN o ON o.c = w.owner WHERE steps <= (SELECT count(*) FROM o)),
+u AS (SELECT c, owner, steps FROM w WHERE owner NOT IN (SELECT c FROM o))
+SELECT o.c AS company_id, o.d AS direct_owner, u.owner AS ultimate_owner, CAST(u.steps AS BIGINT) AS steps,
+       CASE WHEN u.owner IS NOT NULL THEN count(*) OVER (PARTITION BY u.owner) END AS owned_companies
+FROM o LEFT JOIN u USING (c)
+"""
+
+JOINED_TABLES = ["company_rounds", "acquisitions", "people", "education"]
+
+
+def startup_join_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many values each pair of columns from two startup tables has in common."""
+    return shared_values({name: _read(spark, base_dir, name) for name in JOINED_TABLES})

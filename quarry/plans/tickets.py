@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import SEASONS, day_type, season_of
-from quarry.operators._util import safe_div
+from quarry.operators._util import attach_one_row, safe_div
 from quarry.operators.aggregate import pivot_counts, rank_rows, segment_shares, share_of_total
 from quarry.operators.clean import dedup_keep_first
 from quarry.operators.inference import mann_whitney_u
 from quarry.operators.joins import convert_currency, filter_to_span, join_left
 from quarry.operators.quality import nested_copy_counts, attrition_of_counts
 from quarry.operators.quantiles import (
-    approx_quantiles, boxplot_stats, describe_numeric, quantile_columns,
+    approx_quantiles, boxplot_stats, describe_numeric, descending_rank, quantile_columns,
 )
 from quarry.operators.windows import previous_value, time_bucket
 from quarry.sources.schemas import SCHEMAS
@@ -557,6 +557,50 @@ SELECT g.*, CASE WHEN orders > 1 THEN (last_order - first_order) / (orders - 1)
 FROM g LEFT JOIN dev ON dev.user_id IS NOT DISTINCT FROM g.user_id LEFT JOIN typ ON typ.user_id IS NOT DISTINCT FROM g.user_id""")
 
 
+def demand_shift(clean: DataFrame) -> DataFrame:
+    """Summer and autumn orders, buyers and order shares of every show, organizer and venue.
+
+    Orders are first counted per buyer, so distinct buyers need no pass of their own."""
+    both = clean.where(F.col("season").isin(SUMMER, AUTUMN))
+    levels = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.col(value).cast("string").alias("value"), F.col(name).alias("name"))
+        for level, value, name in (("show", "event_name", "event_name"), ("organizer", "organizers", "organizers"),
+                                   ("venue", "venue_id", "venue_name"))]))
+    buyers = both.select("season", "user_id", levels.alias("_l")).select("season", "user_id", "_l.*").where(
+        F.col("value").isNotNull()).groupBy("level", "value", "season", "user_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.min("name").alias("name"))
+    summer, autumn_rows = F.col("season") == SUMMER, F.col("season") == AUTUMN
+    per = buyers.groupBy("level", "value").agg(
+        F.min("name").alias("name"), *[F.coalesce(F.sum(F.when(cond, F.col("_orders"))), F.lit(0)).alias(f"{season}_orders")
+                                       for season, cond in (("summer", summer), ("autumn", autumn_rows))],
+        F.count_if(summer).alias("summer_buyers"), F.count_if(autumn_rows).alias("autumn_buyers"))
+    totals = both.agg(F.count_if(summer).alias("_summer"), F.count_if(autumn_rows).alias("_autumn"))
+    ranked = attach_one_row(descending_rank(per, "autumn_orders", by="level", name="autumn_rank"), totals)
+    before, after = safe_div(F.col("summer_orders"), F.col("_summer")), safe_div(F.col("autumn_orders"), F.col("_autumn"))
+    return ranked.select("level", "value", "name", "summer_orders", "autumn_orders", "summer_buyers", "autumn_buyers",
+                         before.alias("summer_share"), after.alias("autumn_share"), (after - before).alias("share_change"), "autumn_rank")
+
+
+def ticket_demand_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shows, organizers and venues that gained or lost ticket demand from summer to autumn."""
+    return demand_shift(materialize(ticket_orders_clean(spark, base_dir), "demand-shift-orders"))
+
+
+TICKET_DEMAND_SHIFT_SQL = _on_clean(ctes=f"""
+b AS (SELECT * FROM clean WHERE season IN ('{SUMMER}', '{AUTUMN}')),
+l AS (SELECT 'show' AS level, event_name AS value, event_name AS name, season, user_id FROM b
+      UNION ALL SELECT 'organizer', organizers, organizers, season, user_id FROM b
+      UNION ALL SELECT 'venue', CAST(venue_id AS VARCHAR), venue_name, season, user_id FROM b),
+g AS (SELECT level, value, min(name) AS name, count(*) FILTER (WHERE season = '{SUMMER}') AS summer_orders,
+             count(*) FILTER (WHERE season = '{AUTUMN}') AS autumn_orders,
+             count(DISTINCT user_id) FILTER (WHERE season = '{SUMMER}') AS summer_buyers,
+             count(DISTINCT user_id) FILTER (WHERE season = '{AUTUMN}') AS autumn_buyers FROM l WHERE value IS NOT NULL GROUP BY level, value),
+t AS (SELECT nullif(count(*) FILTER (WHERE season = '{SUMMER}'), 0) AS s, nullif(count(*) FILTER (WHERE season = '{AUTUMN}'), 0) AS a FROM b)""",
+select="""
+SELECT g.*, summer_orders / s AS summer_share, autumn_orders / a AS autumn_share, autumn_orders / a - summer_orders / s AS share_change,
+       rank() OVER (PARTITION BY level ORDER BY autumn_orders DESC) AS autumn_rank FROM g, t""")
+
+
 def ticket_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole ticket-sales analysis as one long table: (section, item, value).
 

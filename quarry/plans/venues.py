@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.flags import equals_flag
-from quarry.functions.parsing import price_midpoint, replace_text
+from quarry.functions.parsing import price_midpoint, replace_text, round_half_even
 from quarry.operators._util import attach_one_row, safe_div
 from quarry.operators.aggregate import histogram, pivot_wide, share_within_group, top_k, value_counts
-from quarry.operators.clean import dedup_keep_first, surplus_rows
-from quarry.operators.phik import phik_against
+from quarry.operators.clean import dedup_keep_first, fill_missing, surplus_rows
+from quarry.operators.phik import phik_against, phik_matrix
 from quarry.operators.quantiles import boxplot_stats, describe_numeric, group_median
 from quarry.session import materialize, scratch_path
 from quarry.sources.tables import read_table
@@ -113,6 +113,30 @@ def rating_phik(clean: DataFrame) -> DataFrame:
                         interval_cols=["rating", "seats"], bins=10)
 
 
+def feature_phik_matrix(clean: DataFrame) -> DataFrame:
+    """φK of every pair of venue features, to see which of them move together."""
+    return phik_matrix(with_seats_and_price(clean), ["category", "district", "rating", "chain", "seats", "price", "is_24_7"],
+                       interval_cols=["rating", "seats"], bins=10)
+
+
+def niche_gaps(clean: DataFrame) -> DataFrame:
+    """How strongly each category is present in each district, compared with the whole city. A
+    ``saturation`` below 1 marks a gap; pairs without venues have 0."""
+    pair = ["district", "category"]
+    per = clean.groupBy(*pair).agg(F.count(F.lit(1)).alias("venues"), F.avg((F.col("chain") == 1).cast("int")).alias("chain_share"),
+                                   F.avg("rating").alias("mean_rating"))
+    per = materialize(per.join(group_median(clean, "middle_avg_bill", pair, name="bill"), pair, "left"), "venue-niches")
+    # A few districts and categories: all their pairs are wanted.
+    districts = per.groupBy("district").agg(F.sum("venues").alias("_in_district"))
+    categories = per.groupBy("category").agg(F.sum("venues").alias("_in_category"))
+    every = districts.crossJoin(categories).crossJoin(per.agg(F.sum("venues").alias("_all")))
+    filled = fill_missing(every.join(per, pair, "left"), {"venues": 0})
+    district_share, city_share = F.col("venues") / F.col("_in_district"), F.col("_in_category") / F.col("_all")
+    return filled.select(*pair, "venues", district_share.alias("district_share"), city_share.alias("city_share"),
+                         (district_share / city_share).alias("saturation"), "chain_share", "mean_rating",
+                         round_half_even("bill").cast("bigint").alias("typical_bill"))
+
+
 def coffee_price_matrix(clean: DataFrame) -> DataFrame:
     """Mean cappuccino price per district, a column per category; null without prices."""
     return pivot_wide(clean.where(F.col("district").isNotNull()), ["district"], "category", MATRIX_CATEGORIES,
@@ -362,3 +386,26 @@ g AS (SELECT CAST(range AS INTEGER) AS k FROM range(70))
 SELECT CAST(g.k + 1 AS INTEGER) AS bin, r.lo + g.k * r.w AS bin_lo, r.lo + (g.k + 1) * r.w AS bin_hi,
        coalesce(c.venues, 0) AS venues
 FROM g CROSS JOIN r LEFT JOIN c ON c.k = g.k""")
+
+
+def venue_phik_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full φK matrix of seven venue features."""
+    return feature_phik_matrix(clean_venues(*_tables(spark, base_dir)))
+
+
+def venue_niche_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories under-represented in a district, where a new venue would meet little competition."""
+    return niche_gaps(clean_venues(*_tables(spark, base_dir)))
+
+
+VENUE_NICHE_GAPS_SQL = f"""
+WITH clean AS ({VENUES_CLEAN_SQL}),
+p AS (SELECT d.district, c.category FROM (SELECT DISTINCT district FROM clean) d, (SELECT DISTINCT category FROM clean) c),
+g AS (SELECT p.district, p.category, count(v.id) AS venues, avg(CASE WHEN v.chain = 1 THEN 1.0 WHEN v.id IS NOT NULL THEN 0 END) AS chain_share,
+             avg(v.rating) AS mean_rating, CAST(round_even(median(v.middle_avg_bill), 0) AS BIGINT) AS typical_bill
+      FROM p LEFT JOIN clean v ON v.district = p.district AND v.category = p.category GROUP BY p.district, p.category),
+s AS (SELECT *, venues / sum(venues) OVER (PARTITION BY district) AS district_share,
+             sum(venues) OVER (PARTITION BY category) / sum(venues) OVER () AS city_share FROM g)
+SELECT district, category, venues, district_share, city_share, district_share / city_share AS saturation,
+       chain_share, mean_rating, typical_bill FROM s
+"""

@@ -1,25 +1,42 @@
-"""Header CSV ingest with a declared schema and a quarantine for unparsable rows.
+"""Header CSV files: ingest with a declared schema, or with types found from the data.
 
 Every field is read as text first, so a bad value never silently turns into a null:
 missing-value tokens become null, every other field is cast to its declared type, and
 a row with any field that does not parse, and a line with too few or too many fields,
-goes to the quarantine table with the names of the failing columns. The valid rows are written as a typed Parquet table.
+goes to the quarantine table with the names of the failing columns. The valid rows are
+written as a typed Parquet table.
+
+Exports without a known schema are read as text once to find the narrowest type that every
+value of a column fits, then written as typed tables. Quoted fields may hold line breaks, so
+a file is read by one task; large exports should come as a folder of files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DataType, DateType, DoubleType, IntegralType, LongType, NumericType, StringType, StructField, StructType, TimestampNTZType,
+)
 
+from quarry.operators.columns import normalize_columns
+from quarry.operators.quality import distinct_values
 from quarry.sources.versioned import read_output, write_table
 
 DEFAULT_NULL_TOKENS = ("", "NA", "NaN")
 # A line whose number of fields differs from the declared columns, kept as it was read.
 MALFORMED = "_malformed_line"
 WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+#: Types that a column can turn out to have, narrowest first, with the form of their values.
+FOUND_TYPES: list[tuple[DataType, str]] = [
+    (LongType(), r"\A[+-]?[0-9]+\z"),
+    (DoubleType(), r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
+    (DateType(), r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+    (TimestampNTZType(), r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"),
+]
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -31,7 +48,7 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], schema: Struc
     return (spark.read.schema(text_schema).option("header", True).option("sep", ",").option("quote", '"')
             .option("escape", '"').option("encoding", "UTF-8").option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", False)
-            .option("nullValue", None).option("emptyValue", "").csv(paths if isinstance(paths, str) else list(paths)))
+            .option("multiLine", True).option("nullValue", None).option("emptyValue", "").csv(paths if isinstance(paths, str) else list(paths)))
 
 
 def _typed(raw: Column, data_type, tokens: Sequence[str]) -> tuple[Column, Column]:
@@ -73,3 +90,49 @@ def ingest_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructTy
     write_table(valid, f"{out_dir}/table")
     write_table(bad, f"{out_dir}/quarantine")
     return read_output(spark, f"{out_dir}/table", schema=schema)
+
+
+def read_csv_export(spark: SparkSession, paths: str | Sequence[str], null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+    """All columns of header CSV files as text, missing-value tokens as nulls, with column names in
+    snake case. Other text is kept as it is, blanks and line breaks included."""
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("quote", '"').option("escape", '"')
+           .option("encoding", "UTF-8").option("multiLine", True).csv(paths if isinstance(paths, str) else list(paths)))
+    named = normalize_columns(raw)
+    return named.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in named.columns])
+
+
+def find_types(raw: DataFrame) -> StructType:
+    """The narrowest type of each text column that all its non-null values fit: whole number, number, date,
+    time, else text, which is also the type of a column without values. One aggregate over the table."""
+    fits = [F.every(F.when(F.col(c).isNotNull(), F.coalesce(F.col(c).rlike(form) & F.col(c).try_cast(kind).isNotNull(), F.lit(False))))
+            for c in raw.columns for kind, form in FOUND_TYPES]
+    found = raw.agg(*[fit.alias(f"f{i}") for i, fit in enumerate(fits)]).first()
+    types = len(FOUND_TYPES)
+    return StructType([StructField(c, next((kind for j, (kind, _) in enumerate(FOUND_TYPES) if found[i * types + j]), StringType()))
+                       for i, c in enumerate(raw.columns)])
+
+
+def load_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
+    """Job: write each CSV export (name -> path) as a typed table ``out_dir/<name>.parquet`` and report its columns.
+
+    One row per table and column: table_name, column_name, data_type, rows, missing, distinct_values (non-null
+    ones) and longest, the most characters of a text value."""
+    reports = []
+    for name, path in exports.items():
+        raw = read_csv_export(spark, path)
+        schema = find_types(raw)
+        raw.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(f"{out_dir}/{name}.parquet")
+        table = spark.read.parquet(f"{out_dir}/{name}.parquet")
+        # Minus zero equals zero.
+        values = distinct_values(table.select(*[(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DoubleType() else f.name
+                                                for f in schema]), schema.fieldNames())
+        counts = values.groupBy("column_name").agg(
+            F.sum("rows").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("missing"),
+            F.count("value").alias("distinct_values"), F.max(F.char_length("value")).cast("bigint").alias("longest"))
+        columns = spark.createDataFrame([(name, f.name, f.dataType.simpleString()) for f in schema],
+                                        "table_name string, column_name string, data_type string")
+        whole = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("rows", "missing", "distinct_values")}
+        reports.append(columns.join(counts, "column_name", "left").select(
+            "table_name", "column_name", F.upper("data_type").alias("data_type"), *[v.alias(c) for c, v in whole.items()],
+            F.when(F.col("data_type") == "string", F.col("longest")).alias("longest")))
+    return reduce(DataFrame.unionByName, reports)

@@ -32,8 +32,9 @@ def _is_missing_path(error: AnalysisException) -> bool:
 
 def read_csv_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.csv`` (a file or folder of header CSV files) with the
-    table's declared schema."""
-    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("escape", '"')
+    table's declared schema. A value that doesn't parse raises when it is read."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("mode", "FAILFAST")
             .csv(f"{base_dir.rstrip('/')}/{name}.csv"))
 
 

@@ -43,7 +43,9 @@ CASES = [
     (startups, "funding_outlier_companies"), (startups, "company_role_overlap"),
     (shop, "shop_sales_trend"), (shop, "delivery_customer_base"), (players, "payer_share_by_race"),
     (players, "game_item_popularity"), (listings, "listing_days_on_market"), (talks, "talk_topic_popularity"),
-    (salon, "salon_cost_structure"),
+    (salon, "salon_cost_structure"), (tickets, "ticket_demand_shift"), (startups, "staff_education_table"),
+    (startups, "acquisition_price_by_rounds"), (startups, "company_ultimate_owners"), (venues, "venue_niche_gaps"),
+    (shop, "delivery_cohort_value"),
 ]
 
 
