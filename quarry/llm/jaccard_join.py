@@ -402,10 +402,11 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = indexed.select("id", "text_hash", "set", "n")
 
     classes = indexed.filter("n > 0").select("set", "n", "common", "core", "keys", "places").dropDuplicates(["set"])
+    # Told here once per set; beside the explode below it would be told once per key.
+    classes = classes.withColumn("mixed", F.exists("places", lambda p: p < 0))
     keys = indexed.agg(F.coalesce(F.sum(F.size("keys")), F.lit(0))).first()[0]
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), keys // KEYS_PER_RANGE)
-    postings = classes.select("set", "n", F.exists("places", lambda p: p < 0).alias("mixed"),
-                              F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
+    postings = classes.select("set", "n", "mixed", F.explode(F.arrays_zip("keys", "places")).alias("k")).select(
         "set", "n", "mixed", F.col("k.keys").alias("key"), F.col("k.places").alias("place"),
         F.lit(-1).alias("part"), F.lit(False).alias("listed"))
     within = materialize(in_ranges(postings, ranges).mapInArrow(search, MET_SCHEMA), "neighbours")
