@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from quarry.llm.text import read_corpus, text_of
 
 KINDS = ("email", "ip", "card", "phone")
+#: An address is found from its @ backwards, so a long run of letters is read once and not from each of them.
+EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: Numbers joined by points; each four of them can be an IP address.
+POINTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -72,10 +75,32 @@ def is_valid(kind: str, text: str) -> bool:
     return 9 <= len(number) <= 15
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Places of ``[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+``, leftmost first, without overlap."""
+    last, at = 0, text.find("@")
+    while at >= 0:
+        start, end = at, at + 1
+        if host := EMAIL_HOST.match(text, at):
+            while start > last and text[start - 1] in EMAIL_NAME:
+                start -= 1
+            if start < at:
+                last = end = host.end()
+                yield start, end
+        at = text.find("@", end)
+
+
+def ip_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Places of ``[0-9]+(\\.[0-9]+)(\\.[0-9]+)(\\.[0-9]+)``, leftmost first, without overlap."""
+    for run in POINTED_NUMBERS.finditer(text):
+        ends = [m.end() for m in re.finditer("[0-9]+", run.group())]
+        for k in range(3, len(ends), 4):
+            yield run.start() + (ends[k - 4] + 1 if k > 3 else 0), run.start() + ends[k]
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Valid matches of each kind, in the order of the kinds, then of the text."""
-    return [(kind, m.start(), m.end()) for kind in KINDS for m in PATTERNS[kind].finditer(text)
-            if is_valid(kind, m.group())]
+    places = {"email": emails(text), "ip": ip_addresses(text)} | {k: (m.span() for m in p.finditer(text)) for k, p in PATTERNS.items()}
+    return [(kind, start, end) for kind in KINDS for start, end in places[kind] if is_valid(kind, text[start:end])]
 
 
 def regions(text: str) -> list[tuple[int, int]]:

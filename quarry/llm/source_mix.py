@@ -3,8 +3,9 @@
 Each source gets a target in words. Its documents are first taken whole as often as the
 target allows; the rest of the target is filled with a random sample of them. For that,
 documents are ranked by the odds of a random number divided by the odds of their inclusion,
-and the lowest ranks are taken until the words are reached. The random number is a hash of
-the document, so a rerun takes the same documents.
+and the lowest ranks are taken until the words are reached. The odds of inclusion grow with a
+document's length, so few long documents rather than many short ones fill the rest. The random
+number is a hash of the document, so a rerun takes the same documents.
 
 The outcome is one small row per source (copies, highest rank taken), which any table
 with the same documents can be joined with. No source is ever sorted as a whole.
@@ -36,8 +37,13 @@ def odds(p: Column) -> Column:
     return p / (1 - p)
 
 
+def rank_of(draw: Column, size: Column, inclusion: Column, mean_size: Column) -> Column:
+    """Place of a document in the order of sampling; null for one without words."""
+    return F.try_divide(odds(draw), odds(inclusion) * size / mean_size)
+
+
 def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """Adds ``target`` to a table of ``source`` and ``source_size``.
+    """Adds ``target`` to a table with ``source`` and ``source_size``.
 
     The total size is shared by weight. No target exceeds ``max_copies`` times its source;
     what is cut off is shared again among the others. This is the level at which every
@@ -53,21 +59,25 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: in
     everything = Window.partitionBy()
     table = table.withColumn("level", (F.sum("source_size").over(everything) - full) / open_weight)
     target = F.least(F.col("limit"), F.max("level").over(everything) * F.col("weight"))
-    return table.select("source", "source_size", target.alias("target"))
+    return table.select(*sizes.columns, target.alias("target"))
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """One row per source: ``source_size`` and ``target`` in words, ``copies`` that every
-    document gets, ``inclusion`` (share of the source that gets one more), ``last_rank`` (the
+    document gets, ``inclusion`` (share of the source that gets one more: the odds for a document of
+    the ``mean_size``, others have theirs in proportion to their size), ``last_rank`` (the
     highest rank among those) and ``extra_rank``, a single document beyond it whose size fills
     what is still open. Rows that repeat have one rank and are taken together.
     """
     text = text_of(text_col)
     drawn = docs.select(F.col(source_col).alias("source"), word_count(text).alias("size"),
                         uniform(F.col(id_col), text).alias("draw"))
-    drawn = materialize(drawn.groupBy("source", "draw").agg(F.sum("size").alias("size")), "draws")
-    shares = targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
+    drawn = materialize(drawn.groupBy("source", "draw", F.col("size").alias("own_size")).agg(
+        F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")), "draws")
+    sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"), (F.sum("size") / F.sum("rows")).alias("mean_size"))
+    sizes = materialize(sizes, "source-sizes")
+    shares = targets(sizes, weights, max_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     shares = materialize(
         shares.withColumn("copies", F.floor(ratio).cast("int")).withColumn("inclusion", ratio - F.col("copies"))
@@ -77,8 +87,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         right = right.withColumnRenamed("source", "source_")
         return left.join(right, left["source"].eqNullSafe(right["source_"]), kind).drop("source_")
 
-    ranked = join(drawn, shares.filter("inclusion > 0").select("source", "inclusion", "open"))
-    ranked = ranked.withColumn("rank", odds(F.col("draw")) / odds(F.col("inclusion")))
+    ranked = join(drawn, shares.filter("inclusion > 0").select("source", "inclusion", "mean_size", "open"))
+    ranked = ranked.withColumn("rank", rank_of(*map(F.col, ("draw", "own_size", "inclusion", "mean_size")))).filter("rank is not null")
     # rank / (1 + rank) lies between 0 and 1.
     ranked = ranked.withColumn("range", F.floor(F.col("rank") / (1 + F.col("rank")) * RANGES))
     so_far = Window.partitionBy("source").orderBy("range")
@@ -103,7 +113,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     spare = join(ranked, taken).filter((F.col("rank") > F.col("last_rank")) & (F.abs(gap - F.col("size")) < gap))
     extra = spare.groupBy("source").agg(F.min(F.struct(F.abs(gap - F.col("size")), "rank"))["rank"].alias("extra_rank"))
     plan = join(join(shares, taken.select("source", "last_rank"), "left"), extra, "left")
-    return materialize(plan.select("source", "source_size", "target", "copies", "inclusion", "last_rank", "extra_rank"),
+    return materialize(plan.select("source", "source_size", "mean_size", "target", "copies", "inclusion", "last_rank", "extra_rank"),
                        "mix")
 
 
@@ -116,7 +126,8 @@ def inverse_range(index: Column) -> Column:
 def add_copies(docs: DataFrame, plan: DataFrame, name: str, id_col: str = "doc_id", text_col: str = "text",
                source_col: str = "source") -> DataFrame:
     """``docs`` with the columns of ``plan`` and, as ``name``, how often the mix takes each row."""
-    rank = F.try_divide(odds(uniform(F.col(id_col), text_of(text_col))), odds(F.col("mix.inclusion")))
+    text = text_of(text_col)
+    rank = rank_of(uniform(F.col(id_col), text), word_count(text), F.col("mix.inclusion"), F.col("mix.mean_size"))
     more = (rank <= F.col("mix.last_rank")) | (rank == F.col("mix.extra_rank"))
     plan = plan.select(F.struct("*").alias("mix"))
     joined = docs.join(plan, docs[source_col].eqNullSafe(plan["mix.source"]), "left")

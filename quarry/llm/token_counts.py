@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Where a text may be cut before byte pairs are merged; part of the vocabulary's definition.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SECTION_END = "\n"
+#: The pattern's search for the end of white space needs a stack as deep as the run is long, so long
+#: runs are cut out first. These are the characters that the pattern takes for white space.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 
 RESULT = "n_tokens long, sections array<struct<first_char: long, n_chars: long, n_tokens: long>>"
 
@@ -35,6 +39,23 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Encodes texts with a vocabulary, runs of white space of any length included."""
+    coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    one_piece = tiktoken.Encoding("piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # By the pattern the last blank before a word is not part of the run's piece.
+            end = run.end() - (run.end() < len(text))
+            ids += coder.encode_ordinary(text[start:run.start()]) + one_piece.encode_ordinary(text[run.start():end])
+            start = end
+        return ids + coder.encode_ordinary(text[start:])
+
+    return encode
+
+
 def section_counts(text: str, encode: Callable[[str], list[int]], lengths: np.ndarray,
                    end: str = SECTION_END) -> tuple[int, list[dict]]:
     """Tokens of a text and of its sections, each of which ends after ``end``."""
@@ -63,13 +84,13 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encode = encoder(ranks.value)
         lengths = np.zeros(max(ranks.value.values()) + 1, np.int64)
         for token, rank in ranks.value.items():
             lengths[rank] = len(token)
         kind = pa.list_(pa.struct({"first_char": pa.int64(), "n_chars": pa.int64(), "n_tokens": pa.int64()}))
         for batch in batches:
-            counts = [section_counts(t.as_py(), coder.encode_ordinary, lengths) for t in batch["text"]]
+            counts = [section_counts(t.as_py(), encode, lengths) for t in batch["text"]]
             yield pa.record_batch({"id": batch["id"], "n_tokens": pa.array([c[0] for c in counts], pa.int64()),
                                    "sections": pa.array([c[1] for c in counts], kind)})
 

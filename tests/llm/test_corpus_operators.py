@@ -5,12 +5,15 @@ All texts, addresses and numbers here are made up for the tests.
 
 import base64
 import hashlib
+import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from quarry.llm import (decontaminate, jaccard_join, licenses, personal_data, quality_model, quality_rules, sharding,
@@ -268,6 +271,46 @@ def test_personal_data_in_known_and_new_forms(spark):
     assert sum(len(found[i].more) for i in range(300)) <= 3
 
 
+def test_patterns_match_the_regular_expressions():
+    rng = random.Random(12)
+    whole = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    for _ in range(20_000):
+        text = "".join(rng.choice("ab1.@_- 2.") for _ in range(rng.randint(1, 40)))
+        assert list(personal_data.emails(text)) == [m.span() for m in re.finditer(whole["email"], text)]
+        assert list(personal_data.ip_addresses(text)) == [m.span() for m in re.finditer(whole["ip"], text)]
+
+
+def test_very_long_runs_take_linear_time(spark):
+    texts = ["9" * 1_000_000, "a" * 1_000_000, " " * 1_000_000, "1." * 500_000, "a@" * 500_000, "+" + " 1" * 500_000]
+    start = time.monotonic()
+    assert [personal_data.pattern_spans(t) for t in texts[:3]] == [[], [], []]
+    assert len(personal_data.pattern_spans(texts[3])) == 125_000
+    assert [personal_data.pattern_spans(t) for t in texts[4:]] == [[], []]
+    assert time.monotonic() - start < 20
+
+
+def test_token_counts_of_long_blank_runs(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    texts = ["a" + " " * n + end for n in (4_999, 5_000, 7_001) for end in ("", "b", "\nb", "\u3000 .")]
+    encode, plain = token_counts.encoder(token_counts.load_ranks(vocabulary)), tiktoken.Encoding(
+        "t", pat_str=token_counts.PATTERN, mergeable_ranks=token_counts.load_ranks(vocabulary), special_tokens={})
+    assert all(encode(t) == plain.encode_ordinary(t) for t in texts)
+    long = [" " * 1_000_000 + "end", "9" * 1_000_000, None, "", "one\ntwo"]
+    docs = spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")
+    found = {r.id: r for r in token_counts.count_tokens(docs, vocabulary).collect()}
+    assert found[0].n_tokens > 1 and found[2].n_tokens == found[3].n_tokens == 0
+    assert all(sum(s.n_tokens for s in r.sections) == r.n_tokens for r in found.values())
+    assert [s.n_chars for s in found[4].sections] == [4, 3]
+
+
+def test_long_documents_are_sampled_more_often(spark):
+    rows = [(i, "w " * (30 if i % 2 else 10), "ab"[i % 4 > 1]) for i in range(4000)]
+    plan = source_mix.plan_mix(docs := spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = source_mix.add_copies(docs, plan, "times").selectExpr("source", "doc_id % 2 as long", "times - mix.copies as more")
+    rate = {(r.source, r.long): r[2] for r in taken.groupBy("source", "long").avg("more").collect()}
+    assert any(rate[s, 1] > 1.2 * rate[s, 0] > 0 for s in "ab") and all(rate[s, 1] >= rate[s, 0] for s in "ab")
+
+
 def test_quality_scores_of_unseen_documents(spark):
     rng = random.Random(4)
     texts = [(i, sentence(rng, 40) if i % 2 else " ## ".join(sentence(rng, 30).split())) for i in range(400)]
