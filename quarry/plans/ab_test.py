@@ -16,7 +16,7 @@ from quarry.operators._util import as_list, attach_one_row, safe_div
 from quarry.operators.aggregate import value_counts
 from quarry.operators.inference import levene_and_t_test, proportion_z_test, sample_size_per_arm
 from quarry.operators.windows import ordinal_within_key, time_bucket
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import read_table
 from quarry.sources.versioned import read_output, write_table
@@ -157,7 +157,7 @@ def heaviest_user(hist: DataFrame) -> DataFrame:
 def session_numbers(sessions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Each distinct session's ordinal for its user, counted per user and hour plus the
     sessions of the user's earlier hours, so a heavy user is split over many tasks."""
-    distinct = sessions.distinct()
+    distinct = materialize(sessions.distinct(), "distinct-sessions")  # read twice below
     numbered = ordinal_within_key(distinct, "user_id", ["session_start_ts", "session_id"],
                                   time_bucket("session_start_ts", bucket_seconds), out="computed_number")
     return numbered.select("session_id", "user_id", "session_number", "computed_number",
