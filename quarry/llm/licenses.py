@@ -1,10 +1,10 @@
 """License notices in documents, recognised by conditional compression.
 
 A notice compresses well when the compressor already knows the right template. Templates are
-short notices, the headers of source files and whole license texts. Where the words of a
-document resemble a template, across line breaks and comment marks, that passage is compressed
-with the template as a raw zstandard dictionary. Passages whose wording the template really has
-are ranked by the bytes they save, and each part of a text goes to the best one.
+short notices, the headers of source files and whole license texts. Blocks of a document that
+share the telling words of some template, across line breaks and comment marks, are candidates.
+Each is compressed with every template as a raw zstandard dictionary. The templates are then
+tried in the order of the bytes they save, and those whose exact wording the block has win.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib.resources import files
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import read_corpus, text_of
+from quarry.llm.text import read_corpus
 
 #: Usual short notices by SPDX identifier.
 NOTICES = {
@@ -65,9 +65,6 @@ GNU_LICENSES = {
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
 }
-#: Texts without any of these hold no notice.
-CUES = (r"(?i)licen[cs]|released\W+under|public\W+domain|hereby\W+granted|redistribution\W+and|creative\W+commons"
-        r"|free\W+software|\bcc0|\bcc[ -]by|\b[al]?gpl|\bunder\W+(?:the\W+)?(?:terms|mit|apache|bsd|mpl|mozilla)\b")
 #: Words that notices of one license exchange freely; all other words must be there.
 FREE_WORDS = {"this", "work", "is", "licensed", "released", "dedicated", "to", "under", "the", "a", "license", "version",
               "v", "terms", "of"}
@@ -82,25 +79,27 @@ TOLERANCE = 0.08
 EXCERPT = 1000
 #: Passages of longer templates are found by runs of so many words.
 RUN = 4
-#: Distinct passages that a task remembers.
+#: Up to so many words may stand between those of a short notice.
+SLACK = 3
+#: Compression only has to tell templates apart, so a fast level will do.
+LEVEL = 3
+#: Distinct words and blocks that a task remembers.
 REMEMBERED = 100_000
+WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 RESULT = ("notices array<struct<license: string, line: string, saved_bytes: int, missing: string, added: string, "
           "start: int, end: int>>")
 
 
-def placed_words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
-    """The words of a text in their usual form, and where they stand."""
-    found, places = [], []
-    for match in re.finditer(r"[^\W_]+(?:[.-][^\W_]+)*", text):
-        word = re.sub(r"^licen[cs]e(d?)s?$", r"license\1", match[0].lower())
-        found.append(re.sub(r"^v?(\d+(?:\.\d+)*?)(?:\.0)*$", r"\1", word))
-        places.append(match.span())
-    return found, places
+@lru_cache(maxsize=REMEMBERED)
+def usual_form(word: str) -> str:
+    word = re.sub(r"^licen[cs]e(d?)s?$", r"license\1", word.lower())
+    return re.sub(r"^v?(\d+(?:\.\d+)*?)(?:\.0)*$", r"\1", word)
 
 
 def words(text: str) -> list[str]:
-    return placed_words(text)[0]
+    """The words of a text in their usual form."""
+    return [usual_form(w) for w in WORD.findall(text)]
 
 
 @lru_cache(maxsize=1)
@@ -128,18 +127,20 @@ def templates() -> tuple[list[tuple[str, str, list[str]]], dict, dict]:
 
 
 @lru_cache(maxsize=None)
-def compressor(template: int | None) -> zstandard.ZstdCompressor:
-    if template is None:
-        return zstandard.ZstdCompressor(level=19)
-    data = templates()[0][template][1].lower().encode()
-    return zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
-        data, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+def compressors() -> list[zstandard.ZstdCompressor]:
+    """One for each template, and one without a dictionary."""
+    known = [zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+             for _, text, _ in templates()[0]]
+    return [*(zstandard.ZstdCompressor(level=LEVEL, dict_data=d) for d in known), zstandard.ZstdCompressor(level=LEVEL)]
 
 
-@lru_cache(maxsize=REMEMBERED)
-def saved_bytes(passage: str, template: int) -> int:
-    data = passage.lower().encode()
-    return len(compressor(None).compress(data)) - len(compressor(template).compress(data))
+@lru_cache(maxsize=REMEMBERED // 10)
+def ranking(block: str) -> list[tuple[int, int]]:
+    """All templates by the bytes that each saves in a block, as (bytes, template), the best first
+    and the longer one first among equals."""
+    data, table = block.lower().encode(), templates()[0]
+    *sizes, plain = (len(c.compress(data)) for c in compressors())
+    return sorted(((plain - size, i) for i, size in enumerate(sizes)), key=lambda r: (-r[0], -len(table[r[1]][2]), r[1]))
 
 
 @lru_cache(maxsize=REMEMBERED)
@@ -157,7 +158,7 @@ def wording_difference(ours: tuple[str, ...], template: int) -> tuple[list[str],
 
 @lru_cache(maxsize=1)
 def name_words() -> set[str]:
-    return {w for notices in NOTICES.values() for n in notices for w in words(n)} | JOINING
+    return {w for notices in NOTICES.values() for n in notices for w in words(n)} | JOINING | FREE_WORDS
 
 
 def linked(found: list[str], start: int, end: int) -> bool:
@@ -172,21 +173,29 @@ def linked(found: list[str], start: int, end: int) -> bool:
     return False
 
 
-def short_passages(found: list[str]) -> Iterator[tuple[int, int, int, list[str], list[str]]]:
+def short_candidates(found: list[str]) -> Iterator[tuple[int, int, int, Callable]]:
+    """Where all telling words of a short notice stand together: its template, the first and last
+    word (excluded) of the place, and a function that compares the wording."""
     table, short, _ = templates()
     for i, word in enumerate(found):
         for template, core in short.get(word, ()):
             parts = table[template][2]
-            # What stands before the name may belong to another name.
-            for begin in (max(0, i - core), i):
-                missing, added, first, last = wording_difference(tuple(found[begin:i + len(parts) - core + 3]), template)
-                if not set(missing + added) - FREE_WORDS and begin + first <= i < begin + last:
-                    break
-            else:
-                continue
-            clear = len(set(parts) - FREE_WORDS) >= CLEAR_NAME or "-" in word
-            if clear or linked(found, begin + first, begin + last):
-                yield template, begin + first, begin + last, missing, added
+            telling = set(parts) - FREE_WORDS
+            start, end = max(0, i - core), min(len(found), i + len(parts) - core + SLACK)
+            if telling <= set(found[start:end]) and (len(telling) >= CLEAR_NAME or "-" in word or linked(found, i, i + 1)):
+                yield template, start, end, partial(short_wording, found, template, i, core)
+
+
+def short_wording(found: list[str], template: int, i: int, core: int) -> tuple[int, int, list[str], list[str]] | None:
+    """The words from and to which a short notice stands around word ``i``, and how its wording
+    differs; nothing if more than free words do."""
+    length = len(templates()[0][template][2])
+    # What stands before the name may belong to another name.
+    for begin in (max(0, i - core), i):
+        missing, added, first, last = wording_difference(tuple(found[begin:i + length - core + SLACK]), template)
+        if not set(missing + added) - FREE_WORDS and begin + first <= i < begin + last:
+            return begin + first, begin + last, missing, added
+    return None
 
 
 def first_kind(parts: list[str]) -> str | None:
@@ -194,12 +203,14 @@ def first_kind(parts: list[str]) -> str | None:
     return next((a for a, b in zip(parts, parts[1:]) if b == "general"), None)
 
 
-def long_passages(found: list[str]) -> Iterator[tuple[int, int, int, list[str], list[str]]]:
+def long_candidates(found: list[str]) -> Iterator[tuple[int, int, int, Callable]]:
+    """Like ``short_candidates``, for places that have half the runs of a header or license text."""
     table, _, runs = templates()
     hits = defaultdict(list)
-    for i in range(len(found) - RUN + 1):
-        for template, place in runs.get(tuple(found[i:i + RUN]), ()):
-            hits[template].append((i - place, i, place))
+    for i, run in enumerate(zip(*(found[k:] for k in range(RUN)))):
+        if run in runs:
+            for template, place in runs[run]:
+                hits[template].append((i - place, i, place))
     for template, shifts in hits.items():
         parts = table[template][2]
         shifts.sort()
@@ -214,39 +225,58 @@ def long_passages(found: list[str]) -> Iterator[tuple[int, int, int, list[str],
                 continue
             tried.append(starts[at])
             places, origins = zip(*((i, place) for _, i, place in shifts[at:at - size]))
+            theirs = parts[min(origins):max(origins) + RUN] if len(parts) >= EXCERPT else parts
             first, last = min(places), max(places) + RUN
-            ours, theirs = found[first:last], parts
-            if len(parts) >= EXCERPT:
-                theirs = parts[min(origins):max(origins) + RUN]
-            missing = list((Counter(theirs) - Counter(ours)).elements())
-            added = list((Counter(ours) - Counter(theirs)).elements())
-            if (max(len(missing), len(added)) <= TOLERANCE * len(theirs) and first_kind(ours) == first_kind(theirs)
-                    and (theirs is not parts or not any(w[0].isdigit() for w in missing))):
-                yield template, first, last, missing, added
+            yield template, first, last, partial(long_wording, found, first, last, theirs, theirs is parts)
+
+
+def long_wording(found: list[str], first: int, last: int, theirs: list[str],
+                 whole: bool) -> tuple[int, int, list[str], list[str]] | None:
+    """Like ``short_wording``, for a header or license text: few words may differ, but neither
+    the license's name nor, in a ``whole`` template, a version."""
+    ours = found[first:last]
+    missing = list((Counter(theirs) - Counter(ours)).elements())
+    added = list((Counter(ours) - Counter(theirs)).elements())
+    if (max(len(missing), len(added)) > TOLERANCE * len(theirs) or first_kind(ours) != first_kind(theirs)
+            or whole and any(w[0].isdigit() for w in missing)):
+        return None
+    return first, last, missing, added
 
 
 def recognise(text: str) -> list[dict]:
     """All notices of a text in its order, each with its license, the lines it stands on, the
-    bytes its template saves, the differences in wording and its place (characters from 0)."""
-    found, places = placed_words(text)
-    table, ranked = templates()[0], []
-    for template, first, last, missing, added in (*short_passages(found), *long_passages(found)):
-        start, end = places[first][0], places[last - 1][1]
-        ranked.append((-saved_bytes(text[start:end], template), first - last, table[template][0], start, end, missing, added))
-    taken = []
-    for saved, _, name, start, end, missing, added in sorted(ranked):
-        if all(end <= n["start"] or n["end"] <= start for n in taken):
-            line_end = text.find("\n", end)
-            line = text[text.rfind("\n", 0, start) + 1:line_end if line_end >= 0 else len(text)].removesuffix("\r")
-            taken.append({"license": name, "line": line, "saved_bytes": -saved, "missing": " ".join(missing),
-                          "added": " ".join(added), "start": start, "end": end})
+    bytes its template saves in the block around it, the differences in wording and its place
+    (characters from 0)."""
+    found = words(text)
+    candidates = sorted((*short_candidates(found), *long_candidates(found)), key=lambda c: c[1:3])
+    if not candidates:
+        return []
+    places, table, taken = [m.span() for m in WORD.finditer(text)], templates()[0], []
+    blocks = []
+    for template, first, last, compare in candidates:
+        if not blocks or first >= blocks[-1][1]:
+            blocks.append([first, last, defaultdict(list)])
+        blocks[-1][1] = max(blocks[-1][1], last)
+        blocks[-1][2][template].append(compare)
+    for block_start, block_end, possible in blocks:
+        notices = []
+        for saved, template in ranking(text[places[block_start][0]:places[block_end - 1][1]]):
+            for first, last, missing, added in filter(None, (compare() for compare in possible.get(template, ()))):
+                start, end = places[first][0], places[last - 1][1]
+                if all(end <= n["start"] or n["end"] <= start for n in notices):
+                    line_end = text.find("\n", end)
+                    line = text[text.rfind("\n", 0, start) + 1:line_end if line_end >= 0 else len(text)].removesuffix("\r")
+                    notices.append({"license": table[template][0], "line": line, "saved_bytes": saved,
+                                    "missing": " ".join(missing), "added": " ".join(added), "start": start, "end": end})
+        taken += notices
     return sorted(taken, key=lambda n: n["start"])
 
 
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``notices`` of every row: each license notice, in the text's order.
 
-    Only texts with a cue leave the JVM. Null and empty texts have no notices.
+    Every text is searched as a whole. Null and empty texts have no notices, repeated rows have
+    the same ones, and other columns of ``docs`` play no part.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
@@ -257,8 +287,7 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             found = [recognise(text) if text else [] for text in batch["text"].to_pylist()]
             yield pa.record_batch({"id": batch["id"], "notices": pa.array(found, kind)})
 
-    text = F.when(text_of(text_col).rlike(CUES), F.col(text_col)).alias("text")
-    return docs.select(F.col(id_col).alias("id"), text).mapInArrow(run, f"id {id_type}, {RESULT}")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {id_type}, {RESULT}")
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

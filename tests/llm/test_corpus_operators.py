@@ -360,3 +360,22 @@ def test_license_texts_headers_and_lists(spark):
     for row, (text, expected) in zip(sorted(found.collect()), cases):
         assert [n.license for n in row.notices] == expected
         assert all(text[n.start:n.end] in n.line for n in row.notices)
+
+
+def test_every_license_template_is_recognised_and_ranked():
+    table = licenses.templates()[0]
+    for i, (name, text, _) in enumerate(table):
+        ranked = licenses.ranking(text)
+        assert sorted(t for _, t in ranked) == list(range(len(table)))
+        assert {n["license"] for n in licenses.recognise(f"Some words.\n{text}\nOther words.")} == {name}, text[:80]
+        if len(text) > 40:
+            assert table[ranked[0][1]][0] == name or ranked[0][0] == dict((t, s) for s, t in ranked)[i], text[:80]
+
+
+def test_license_notices_of_odd_rows(spark, docs, rows, empty):
+    found = licenses.find_notices(docs).collect()
+    same_rows([(r.id, len(r.notices)) for r in found], [(r[0], 0) for r in rows])
+    assert licenses.find_notices(empty).count() == 0
+    far = "word " * 300_000 + "\nMPL-2.0\n" + "wort mit " * 200_000
+    notices = licenses.recognise(far)
+    assert [(n["license"], n["line"], n["start"]) for n in notices] == [("MPL-2.0", "MPL-2.0", 1_500_001)]
