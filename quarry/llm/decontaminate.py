@@ -16,8 +16,8 @@ from quarry.session import materialize
 WINDOW = 13
 #: A document is contaminated when at least one word in so many lies in a benchmark window.
 WORDS_PER_HIT = 20
-#: Up to so many distinct benchmark windows (about 200 bytes each) are broadcast; a larger
-#: benchmark is joined by shuffling the fingerprints.
+#: Up to so many pairs of a distinct window and an item with it (about 200 bytes each) are
+#: broadcast; a larger benchmark is joined by shuffling fingerprints and places.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 #: Everything but digits, letters and non-ASCII characters separates words.
@@ -50,22 +50,28 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     return cut.groupBy("length", "wording").agg(F.collect_set("item").alias("items"))
 
 
+def equal_windows(at: Column, windows: Column) -> Column:
+    """Those of ``windows`` whose words a text has at a place, with their start and end there."""
+    start = at % F.size("words")
+    equal = F.filter(windows, lambda w: F.array_join(F.slice("words", start + 1, w["length"]), " ") == w["wording"])
+    return F.transform(equal, lambda w: F.struct(start.alias("start"), (start + w["length"]).alias("end"),
+                                                 w["items"].alias("items")))
+
+
 def scan(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What the windows of a benchmark hit in each document.
 
     Returns a row for each distinct pair of id and text: ``id``, ``text_hash``, ``copies`` (rows
     of ``docs`` with this pair), ``n_words``, ``hits`` (start and end of the hit windows, in
     words, end exclusive) and ``items``. The texts are read once and nothing but hits and
-    one row per document is shuffled.
+    one row per document is shuffled. With a benchmark too large to broadcast, the fingerprints
+    of all windows are shuffled too, and the documents once, to compare the words of hits.
     """
     lengths = [r[0] for r in windows.select("length").distinct().orderBy("length").collect()] or [WINDOW]
     table = windows.withColumn("words", word_hashes(F.split("wording", " ")))
     prints = F.coalesce(*(F.when(F.col("length") == n, fingerprint(F.col("words"), F.lit(0), n)) for n in lengths))
     table = (table.select(prints.alias("print"), F.struct("length", "wording", "items").alias("window"))
              .groupBy("print").agg(F.collect_list("window").alias("windows")))
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
-        table = F.broadcast(table)
-
     text = text_of(text_col)
     words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"),
                         normalised_words(text).alias("words"))
@@ -73,15 +79,19 @@ def scan(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col:
     of_length = lambda h, n: F.transform(h, lambda _, i: fingerprint(h, i, n))
     prints = bind(word_hashes(F.col("words")), lambda h: of_length(h, lengths[0]) if len(lengths) == 1 else F.concat(
         *(of_length(h, n) for n in lengths)))
-    looked_up = (words.select("id", "text_hash", "words", F.posexplode_outer(prints).alias("at", "print"))
-                 .join(table, "print", "left")
-                 .filter(F.col("windows").isNotNull() | (F.coalesce("at", F.lit(0)) == 0)))
-    start = F.col("at") % F.size("words")
-    equal = F.filter("windows", lambda w: F.array_join(F.slice("words", start + 1, w["length"]), " ") == w["wording"])
-    found = looked_up.select(
-        "id", "text_hash", F.size("words").alias("n_words"), (F.coalesce("at", F.lit(0)) == 0).alias("first"),
-        F.when(F.col("windows").isNotNull(), F.transform(equal, lambda w: F.struct(
-            start.alias("start"), (start + w["length"]).alias("end"), w["items"].alias("items")))).alias("found"))
+    if (windows.agg(F.sum(F.greatest(F.size("items"), F.lit(1)))).first()[0] or 0) <= MAX_BROADCAST_WINDOWS:
+        looked_up = (words.select("id", "text_hash", "words", F.posexplode_outer(prints).alias("at", "print"))
+                     .join(F.broadcast(table), "print", "left")
+                     .filter(F.col("windows").isNotNull() | (F.coalesce("at", F.lit(0)) == 0)))
+        first, hits = F.coalesce("at", F.lit(0)) == 0, equal_windows(F.col("at"), F.col("windows"))
+    else:
+        places = (words.select("id", "text_hash", F.posexplode(prints).alias("at", "print")).join(table, "print")
+                  .groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_text"))
+                  .agg(F.collect_set(F.struct("at", "windows")).alias("places")))
+        looked_up = words.join(places, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_text")),
+                               "left")
+        first, hits = F.lit(True), F.flatten(F.transform("places", lambda p: equal_windows(p["at"], p["windows"])))
+    found = looked_up.select("id", "text_hash", F.size("words").alias("n_words"), first.alias("first"), hits.alias("found"))
     return (found.groupBy("id", "text_hash")
             .agg(F.sum(F.col("first").cast("long")).alias("copies"), F.max("n_words").cast("long").alias("n_words"),
                  F.flatten(F.collect_set(F.when(F.size("found") > 0, F.col("found")))).alias("found"))

@@ -88,7 +88,9 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert {r.id for r in judged.collect() if not r.kept} == {100, 101}
 
 
-def test_contamination_matches_brute_force(spark, docs, rows, empty):
+@pytest.mark.parametrize("broadcast", [decontaminate.MAX_BROADCAST_WINDOWS, -1])
+def test_contamination_matches_brute_force(spark, docs, rows, empty, monkeypatch, broadcast):
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", broadcast)
     passage = rows[60 + 15 + 5 + 8][1]
     items = [(1, passage.upper()), (2, "one two"), (3, None), (4, "--"), (5, passage + " more"), (None, "no id")]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
