@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.flags import threshold_flag
 from quarry.operators._util import as_list, attach_one_row, safe_div
-from quarry.operators.aggregate import value_counts
+from quarry.operators.aggregate import head_tail, sort_rows, value_counts
 from quarry.operators.inference import levene_and_t_test, proportion_z_test, sample_size_per_arm
 from quarry.operators.windows import ordinal_within_key, time_bucket
 from quarry.session import materialize, scratch_path
@@ -464,3 +464,24 @@ DAILY_SESSIONS_BY_ARM_SQL = """
 SELECT session_date, test_group, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users
 FROM app_sessions WHERE test_group IS NOT NULL GROUP BY session_date, test_group
 """
+
+
+def session_log_edges(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The first and last ``n`` sessions with a start time, in that order, to see where the log
+    begins and whether it breaks off. Equal times are ordered by the other columns, so reruns
+    return the same rows; a log of fewer than ``n`` sessions is at both edges."""
+    started = _sessions(spark, base_dir).where(F.col("session_start_ts").isNotNull())
+    order = ["session_start_ts", *(c for c in SESSION_COLUMNS if c != "session_start_ts")]
+    edges = [head_tail(started, n, order, last).select(F.lit(edge).alias("edge"), *SESSION_COLUMNS)
+             for edge, last in (("first", False), ("last", True))]
+    return sort_rows(edges[0].unionByName(edges[1]), ["edge", *order])
+
+
+SESSION_LOG_EDGES_SQL = """
+WITH s AS (SELECT *, row_number() OVER (ORDER BY session_start_ts, user_id NULLS LAST, session_id NULLS LAST,
+    session_date NULLS LAST, install_date NULLS LAST, session_number NULLS LAST, registration_flag NULLS LAST,
+    page_counter NULLS LAST, region NULLS LAST, device NULLS LAST, test_group NULLS LAST) AS place, count(*) OVER () AS rows
+  FROM app_sessions WHERE session_start_ts IS NOT NULL)
+SELECT 'first' AS edge, * EXCLUDE (place, rows) FROM s WHERE place <= 20
+UNION ALL SELECT 'last', * EXCLUDE (place, rows) FROM s WHERE place > rows - 20
+"""

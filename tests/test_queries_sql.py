@@ -23,6 +23,7 @@ CASES = [
     (ab_test, "history_good_session_rate"), (ab_test, "heaviest_user_sessions"),
     (ab_test, "first_day_arm_balance"), (ab_test, "arm_overlap_users"), (ab_test, "arm_covariate_balance"),
     (ab_test, "good_session_lift"), (ab_test, "session_number_check"), (ab_test, "daily_sessions_by_arm"),
+    (ab_test, "session_log_edges"),
     (games, "games_clean"), (games, "games_null_profile"), (games, "games_distinct_values"),
     (games, "games_copy_count"), (games, "games_row_attrition"), (games, "games_sales_impute"),
     (games, "games_score_bands"), (games, "games_top_platforms"), (games, "games_schema_profile"),
