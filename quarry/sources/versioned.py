@@ -28,9 +28,11 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, root: str, version: str, partition_by: Sequence[str] = ()) -> None:
-    """Append ``df`` as ``version`` of the table at ``root``, then commit it."""
-    if partition_by:
+def write_version(df: DataFrame, root: str, version: str, partition_by: Sequence[str] = (),
+                  clustered: bool = False) -> None:
+    """Append ``df`` as ``version`` of the table at ``root``, then commit it. ``clustered`` says that
+    the rows of a partition are together already, which saves a shuffle."""
+    if partition_by and not clustered:
         # One task holds a whole partition unless it is large, so files don't multiply.
         df = df.hint("rebalance", *partition_by)
     (df.withColumn(VERSION, F.lit(version)).write.mode("append")
@@ -68,7 +70,8 @@ def read_latest(spark: SparkSession, root: str, schema: StructType, per: Sequenc
         # The log names the version, so one without rows counts too and older folders are skipped.
         newest = spark.read.schema(_COMMITS).json(f"{root}/_commits").agg(F.max("version")).first()[0]
         return rows.where(F.col(VERSION) == newest).select(*schema.fieldNames())
-    latest = rows.groupBy(*per).agg(F.max(VERSION).alias(VERSION))
+    # One short row per folder; without the hint the whole table may be shuffled to find its newest rows.
+    latest = F.broadcast(rows.groupBy(*per).agg(F.max(VERSION).alias(VERSION)))
     picked = rows.join(latest, on=[*per, VERSION], how="left_semi")
     return picked.select(*schema.fieldNames())
 

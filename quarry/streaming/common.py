@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_deliveries(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files under ``source`` (a folder or a glob of folders),
-    oldest first, at most ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(source))
+def read_deliveries(spark: SparkSession, source: str, schema: StructType,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files under ``source`` (a folder or a glob of folders), oldest first.
+
+    All files that wait when a run starts are one micro-batch. Each micro-batch reads stored state
+    again and writes a new version of it, so with ``files_per_batch`` files in each a long backlog
+    costs the square of its size."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

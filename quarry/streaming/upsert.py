@@ -1,9 +1,10 @@
 """Merge streamed order deliveries into a table keyed by order_id, latest version wins.
 
 The target is hash-partitioned into buckets of order_id and versioned: each
-micro-batch keeps its latest row per order_id (by loaded_at), reads the latest
-committed version of the buckets it touches, merges, and appends the merged buckets as
-a new committed version. Nothing is rewritten in place, so a stop at any point leaves
+micro-batch reads the latest committed version of the buckets it touches, keeps the
+latest row per order_id (by loaded_at) of both, and appends the merged buckets as a new
+committed version. A run merges all waiting deliveries at once, and rows are shuffled
+once, by bucket. Nothing is rewritten in place, so a stop at any point leaves
 the last committed state readable. The merge is idempotent (the latest loaded_at wins
 whatever the arrival order), so replaying a delivery or resuming after a stop gives
 the same table.
@@ -22,31 +23,29 @@ from quarry.streaming.common import read_deliveries, run_to_completion, touched_
 ORDER_COLUMNS = SCHEMAS["ticket_orders"].fieldNames()
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     """The row with the largest ``version`` per key; rows equal in key and version are
-    identical, so any of them will do. An aggregate, so hot keys combine map-side."""
+    identical, so any of them will do."""
     row = F.struct(*[F.col(c) for c in df.columns])
-    return df.groupBy(key).agg(F.max_by(row, F.col(version)).alias("_row")).select("_row.*")
+    return df.groupBy(*keys).agg(F.max_by(row, F.col(version)).alias("_row")).select("_row.*")
 
 
 def run_order_upsert(spark: SparkSession, source: str, out_dir: str, buckets: int = 64,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Maintain ``out_dir/target``: one row per order_id, its latest delivered version."""
     target_root = f"{out_dir}/target"
     target_schema = StructType([*SCHEMAS["ticket_orders"].fields, StructField("bucket", IntegerType(), True)])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_per_key(batch, "order_id", "loaded_at").withColumn(
-            "bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-        touched = touched_values(incoming, "bucket")
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
+        touched = touched_values(rows, "bucket")
         if not touched:
             return
         current = read_latest(spark, target_root, target_schema, per=["bucket"])
-        merged = incoming
         if current is not None:
-            merged = merged.unionByName(current.where(F.col("bucket").isin(touched)))
-        write_version(latest_per_key(merged, "order_id", "loaded_at"), target_root, new_version(),
-                      partition_by=["bucket"])
+            rows = rows.unionByName(current.where(F.col("bucket").isin(touched)))
+        merged = latest_per_key(rows.repartition("bucket"), ["bucket", "order_id"], "loaded_at")
+        write_version(merged, target_root, new_version(), partition_by=["bucket"], clustered=True)
 
     run_to_completion(read_deliveries(spark, source, SCHEMAS["ticket_orders"], files_per_batch), handle,
                       f"{out_dir}/_checkpoint")

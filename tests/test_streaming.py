@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry.sources.schemas import SCHEMAS
+from quarry.sources.versioned import read_versions
 from quarry.streaming.dedup import run_session_dedup
 from quarry.streaming.rollups import run_ab_daily_monitor, run_ticket_daily_totals
 from quarry.streaming.upsert import run_order_upsert
@@ -77,3 +78,19 @@ def test_upsert_keeps_latest_version_whatever_the_arrival_order(spark, tmp_path)
     assert got == {7: 9.0, 8: 1.0, 9: 2.0}
     replay = run_order_upsert(spark, f"{src}/*", out, buckets=4)
     assert replay.count() == 3
+
+
+def test_upsert_stores_a_backlog_once_and_merges_later_deliveries(spark, tmp_path):
+    schema = SCHEMAS["ticket_orders"]
+    src, out = tmp_path / "in", str(tmp_path / "job")
+    for k in range(4):
+        _deliver(spark, [_order(k, "u1", 0, 1.0, 1), _order(k + 1, "u1", 0, 2.0, 1, loaded_days=1)], schema,
+                 str(src / f"d{k:03d}"))
+    table = run_order_upsert(spark, f"{src}/*", out, buckets=1)
+    assert {r.order_id: r.revenue for r in table.collect()} == {0: 1.0, 1: 2.0, 2: 2.0, 3: 2.0, 4: 2.0}
+    assert read_versions(spark, f"{out}/target", schema).count() == 5
+    _deliver(spark, [_order(0, "u1", 0, 3.0, 1, loaded_days=2), _order(1, "u1", 0, 0.0, 1), _order(9, "u2", 0, 9.0, 1)],
+             schema, str(src / "d004"))
+    table = run_order_upsert(spark, f"{src}/*", out, buckets=1)
+    assert {r.order_id: r.revenue for r in table.collect()} == {0: 3.0, 1: 2.0, 2: 2.0, 3: 2.0, 4: 2.0, 9: 9.0}
+    assert read_versions(spark, f"{out}/target", schema).count() == 5 + 6
