@@ -16,7 +16,7 @@ from quarry.streaming.common import day_filter, read_deliveries, read_if_exists,
 
 
 def run_distinct_rows(spark: SparkSession, source: str, schema: StructType, out_dir: str, day: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Append every new distinct row of the stream to ``out_dir/output`` (partitioned by ``day``)."""
     output_path = f"{out_dir}/output"
     cols = schema.fieldNames()
@@ -35,6 +35,6 @@ def run_distinct_rows(spark: SparkSession, source: str, schema: StructType, out_
     return read_if_exists(spark, output_path, schema).select(*cols)
 
 
-def run_session_dedup(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_session_dedup(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Distinct app sessions from a stream of (possibly repeated) deliveries."""
     return run_distinct_rows(spark, source, SCHEMAS["app_sessions"], out_dir, "session_date", files_per_batch)

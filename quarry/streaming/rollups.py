@@ -25,7 +25,7 @@ from quarry.streaming.common import day_filter, read_deliveries, run_to_completi
 
 def incremental_day_rollup(spark: SparkSession, source: str, source_schema: StructType, out_dir: str,
                            day: str, partial: Callable[[DataFrame], DataFrame],
-                           final: Callable[[DataFrame], DataFrame], files_per_batch: int = 1) -> DataFrame:
+                           final: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None) -> DataFrame:
     """Run a per-day roll-up over the deliveries in ``source``; returns the output table.
 
     ``partial`` reduces one batch (it must keep ``day``); ``final`` turns the partials
@@ -78,7 +78,8 @@ def ticket_final(state: DataFrame) -> DataFrame:
                       F.when(F.col("_values") > 0, F.col("revenue")).alias("revenue"), "created_dt_msk")
 
 
-def run_ticket_daily_totals(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_ticket_daily_totals(spark: SparkSession, source: str, out_dir: str,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Daily orders, distinct buyers, tickets and revenue per currency over streamed
     ticket orders; event time is the order's own date, so late rows update their day."""
     out = incremental_day_rollup(spark, source, SCHEMAS["ticket_orders"], out_dir, "created_dt_msk",
@@ -102,7 +103,8 @@ def session_final(state: DataFrame) -> DataFrame:
                       safe_div(F.col("good_sessions"), F.col("sessions")).alias("good_rate"), "session_date")
 
 
-def run_ab_daily_monitor(spark: SparkSession, source: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_ab_daily_monitor(spark: SparkSession, source: str, out_dir: str,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Per day and arm: distinct sessions, users and good sessions of streamed test
     sessions, current after every batch; repeated deliveries count once."""
     out = incremental_day_rollup(spark, source, SCHEMAS["app_sessions"], out_dir, "session_date",

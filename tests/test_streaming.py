@@ -94,3 +94,14 @@ def test_upsert_stores_a_backlog_once_and_merges_later_deliveries(spark, tmp_pat
     table = run_order_upsert(spark, f"{src}/*", out, buckets=1)
     assert {r.order_id: r.revenue for r in table.collect()} == {0: 3.0, 1: 2.0, 2: 2.0, 3: 2.0, 4: 2.0, 9: 9.0}
     assert read_versions(spark, f"{out}/target", schema).count() == 5 + 6
+
+
+def test_daily_totals_write_the_days_of_a_backlog_once(spark, tmp_path):
+    schema = SCHEMAS["ticket_orders"]
+    src, out = tmp_path / "in", str(tmp_path / "job")
+    for k in range(3):
+        _deliver(spark, [_order(k, f"u{k % 2}", 0, 1.0, 1), _order(k + 10, "u5", 1, 2.0, 2)], schema, str(src / f"d{k:03d}"))
+    result = run_ticket_daily_totals(spark, f"{src}/*", out)
+    assert {(r.created_dt_msk.day, r.orders, r.buyers, r.tickets, r.revenue) for r in result.collect()} == \
+        {(1, 3, 2, 3, 3.0), (2, 3, 1, 6, 6.0)}
+    assert read_versions(spark, f"{out}/output", result.schema).count() == 2
