@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ MAX_OPEN = 8192
 #: A token never reaches over a single blank between two other characters, so texts are cut there
 #: and each different piece is encoded once.
 CUT = re.compile(r"(?<=\S)(?= \S)")
+#: A blank beside other white space. Texts without one can be cut before every blank, which is faster.
+WIDE_BLANK = re.compile(r" (?:\s|(?<=\s ))")
 CHARS_AT_ONCE = 1 << 20
-MAX_KNOWN = 500_000
+MAX_KNOWN = 1_000_000
 #: Bytes of token ids in one batch of results.
 BATCH_BYTES = 16 << 20
 
@@ -40,6 +43,13 @@ BATCH_BYTES = 16 << 20
 Piece = tuple[object, int, bytes, int]
 
 
+def split_at_blanks(text: str) -> list[str]:
+    """Pieces of a text that have the same tokens alone as in the text."""
+    if "\0" in text or WIDE_BLANK.search(text):
+        return CUT.split(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers."""
 
@@ -57,14 +67,14 @@ class Encoder:
         while start < len(text):
             cut = CUT.search(text, start + CHARS_AT_ONCE)
             end = cut.start() if cut else len(text)
-            parts.append(self._encode_pieces(CUT.split(text[start:end])))
+            parts.append(self._encode_pieces(split_at_blanks(text[start:end])))
             start = end
         return b"".join(parts)
 
     def _encode_pieces(self, pieces: list[str]) -> bytes:
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        new = set(pieces).difference(self.known)
         if len(self.known) + len(new) > MAX_KNOWN:
-            self.known, new = {}, list(dict.fromkeys(pieces))
+            self.known, new = {}, set(pieces)
         # Pieces between two cuts have the same tokens in any company, so they are encoded together.
         inner = [p for p in new if p[:1] == " " and not p[-1].isspace()]
         ids = self._ids("".join(inner))
@@ -83,6 +93,12 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks that a worker process runs, so that later ones know the words of earlier ones."""
+    return Encoder(vocabulary)
+
+
 class Packer:
     """Online packing of pieces into windows; finished windows come out as lists of pieces."""
 
@@ -187,7 +203,7 @@ def as_batch(windows: list[list[Piece]], id_type: pa.DataType) -> pa.RecordBatch
 
 def pack_partition(vocabulary, window: int, max_open: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(vocabulary.value), Packer(window, max_open)
+        encoder, packer = shared_encoder(vocabulary.value), Packer(window, max_open)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         done, id_type = [], None
         for batch in batches:

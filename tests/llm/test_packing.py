@@ -78,6 +78,23 @@ def test_texts_without_blanks_and_long_runs_are_safe(spark, vocabulary):
     assert dict(pieces) == {i: len(encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("text", ["one two, three", " one two ", "one  two", "one\n two \tthree", "one\x00 two", "a\x85 b",
+                                  "", " ", "end.\nNext line\n"])
+def test_pieces_have_the_tokens_of_the_whole_text(vocabulary, text):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    encode = lambda t: tokenizer.encode(t, add_special_tokens=False).ids
+    pieces = packing.split_at_blanks(text)
+    assert "".join(pieces) == text
+    assert [i for p in pieces for i in encode(p)] == encode(text)
+
+
+def test_later_tasks_of_a_worker_know_the_words_of_earlier_ones(vocabulary):
+    with open(vocabulary, encoding="utf-8") as file:
+        content = file.read()
+    packing.shared_encoder(content).encode("some words")
+    assert " words" in packing.shared_encoder(content[:1] + content[1:]).known
+
+
 def test_nothing_to_pack(spark, vocabulary):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
 
